@@ -33,3 +33,26 @@ def get_session(master: str | None = None, app_name: str = "joblake", shuffle_pa
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel(os.environ.get("JOBLAKE_LOG_LEVEL", "ERROR"))
     return spark
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in executor Python workers (once per application).
+
+    Stages that run Python on executors (HTML parsing, grouped pandas steps) pickle
+    functions by reference to this package, so the workers need it on their path.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="joblake-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "joblake"), "zip", os.path.dirname(pkg_dir), "joblake")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
