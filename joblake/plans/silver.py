@@ -71,7 +71,7 @@ def current_records(raw: DataFrame, extra_keys=()) -> DataFrame:
 
 
 def standardize(current: DataFrame, aliases: DataFrame, extra_keys=()) -> DataFrame:
-    """Applies the warehouse rules to kept rows (the 24 silver columns plus extras)."""
+    """Applies the warehouse rules to kept rows: the 24 silver columns, plus `raw_<key>` per extra key."""
     df = current.select(
         "job_id", "loaded_at", "scraped_at", "source", "url",
         sql_title_case(F.trim("k_titre")).alias("titre"),
@@ -86,7 +86,7 @@ def standardize(current: DataFrame, aliases: DataFrame, extra_keys=()) -> DataFr
         R.parse_day_month_year(F.col("k_date_limite")).alias("date_limite"),
         R.classify_contract(F.col("k_type_contrat")).alias("type_contrat"),
         R.flag_remote(F.col("k_teletravail")).alias("is_teletravail"),
-        *[F.col(f"k_{k}").alias(k) for k in extra_keys],
+        *[F.col(f"k_{k}").alias(f"raw_{k}") for k in extra_keys],
     )
     df = df.select(
         "*",
@@ -97,11 +97,14 @@ def standardize(current: DataFrame, aliases: DataFrame, extra_keys=()) -> DataFr
         F.lit(None).cast("double").alias("salaire_max_mad"),
     )
     df = join_city_region(df, aliases, "ville_raw", "ville", "region")
-    return df.select(*SILVER_COLUMNS, *extra_keys)
+    return df.select(*SILVER_COLUMNS, *[f"raw_{k}" for k in extra_keys])
 
 
 def build_silver(raw: DataFrame, aliases: DataFrame, extra_keys=()) -> DataFrame:
-    """The 24-column silver table (plus any extra record keys), one row per non-NULL url."""
+    """The 24-column silver table, one row per non-NULL url.
+
+    Each key of `extra_keys` adds the kept raw record's value as text, named `raw_<key>`.
+    """
     return standardize(current_records(raw, extra_keys), aliases, extra_keys)
 
 
