@@ -48,15 +48,23 @@ def checked_city_seed(aliases: DataFrame) -> tuple[DataFrame, bool]:
     return seed, rows <= MAX_BROADCAST_SEED_ROWS
 
 
-def join_city_region(df: DataFrame, aliases: DataFrame, ville_raw: str = "ville_raw",
+class CheckedSeed:
+    """A spelling table already checked for conflicting spellings, with its broadcast decision."""
+
+    def __init__(self, aliases: DataFrame):
+        self.seed, self.small = checked_city_seed(aliases)
+
+
+def join_city_region(df: DataFrame, aliases, ville_raw: str = "ville_raw",
                      city_out: str = "ville", region_out: str = "region") -> DataFrame:
-    """Adds the standard city and its region.
+    """Adds the standard city and its region (`aliases`: the spelling table or a `CheckedSeed`).
 
     A row matches a spelling when its city text, lower-cased and stripped of U+0020
     spaces, equals the lower-cased spelling (no accent folding). A miss keeps the
     trimmed, title-cased text and gets region 'Non précisé'.
     """
-    seed, small = checked_city_seed(aliases)
+    checked = aliases if isinstance(aliases, CheckedSeed) else CheckedSeed(aliases)
+    seed, small = checked.seed, checked.small
     seed = seed.select(F.col("alias_key").alias("__city_key"),
                        F.col("city").alias("__seed_city"), F.col("region").alias("__seed_region"))
     if small:

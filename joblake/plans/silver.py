@@ -56,18 +56,23 @@ def bronze_view(raw: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
+def record_rows(raw: DataFrame, extra_keys=()) -> DataFrame:
+    """Every raw row with its record fields as text (`k_<key>`, and `url`)."""
+    keys = tuple(dict.fromkeys(SILVER_KEYS + tuple(extra_keys)))
+    parsed = raw.select(F.col("id").alias("job_id"), "loaded_at", "scraped_at", "source",
+                        record_fields(F.col("raw_json"), keys).alias("r"))
+    flat = parsed.select("job_id", "loaded_at", "scraped_at", "source",
+                         *[F.col(f"r.{k}").alias(f"k_{k}") for k in keys])
+    return flat.withColumnRenamed("k_url", "url")
+
+
 def current_records(raw: DataFrame, extra_keys=()) -> DataFrame:
     """The kept raw row of every posting URL, with its record fields as text.
 
     Rows with a NULL url are dropped; an empty url is a key like any other.
     `extra_keys` carries further record keys (such as the full text) along.
     """
-    keys = tuple(dict.fromkeys(SILVER_KEYS + tuple(extra_keys)))
-    parsed = raw.select(F.col("id").alias("job_id"), "loaded_at", "scraped_at", "source",
-                        record_fields(F.col("raw_json"), keys).alias("r"))
-    flat = parsed.select("job_id", "loaded_at", "scraped_at", "source",
-                         *[F.col(f"r.{k}").alias(f"k_{k}") for k in keys])
-    return keep_latest_per_url(flat.withColumnRenamed("k_url", "url"))
+    return keep_latest_per_url(record_rows(raw, extra_keys))
 
 
 def standardize(current: DataFrame, aliases: DataFrame, extra_keys=()) -> DataFrame:
