@@ -2,8 +2,9 @@
 
 A text's words are its maximal runs of Unicode letters and digits, lower-cased; its
 shingles are the distinct runs of 5 consecutive words, each hashed to 64 bits on
-the JVM. Identical shingle sets are collapsed to one representative first, so a
-group of copies costs one row. Candidates are representatives that agree on all
+the JVM; MinHash signatures are computed with numpy inside the tasks. Identical
+shingle sets are collapsed to one representative first, so a group of copies costs
+one row. Candidates are representatives that agree on all
 rows of at least one MinHash band; every candidate is then checked with the exact
 Jaccard index of the two shingle sets.
 
@@ -23,12 +24,21 @@ ROWS_PER_BAND = 6
 
 
 def shingle_hashes(text: Column, k: int = SHINGLE_WORDS) -> Column:
-    """Distinct 64-bit hashes of the text's k-word shingles (empty under k words)."""
+    """Distinct 64-bit hashes of the text's k-word shingles (empty under k words).
+
+    The word array is bound as a lambda variable, so it is computed once per row and
+    not once per shingle.
+    """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), 0)
-    n = F.size(words)
-    sh = F.transform(F.sequence(F.lit(1), n - (k - 1)),
-                     lambda i: F.xxhash64(F.array_join(F.slice(words, i, k), " ")))
-    return F.when(n >= k, F.array_distinct(sh)).otherwise(F.array().cast("array<bigint>"))
+    empty = F.array().cast("array<bigint>")
+
+    def of(w):
+        n = F.size(w)
+        sh = F.transform(F.sequence(F.lit(1), n - (k - 1)),
+                         lambda i: F.xxhash64(F.array_join(F.slice(w, i, k), " ")))
+        return F.when(n >= k, F.array_distinct(sh)).otherwise(empty)
+
+    return F.transform(F.array(words), of)[0]
 
 
 def representatives(docs: DataFrame, id_col: str, sh_col: str = "sh") -> tuple[DataFrame, DataFrame]:
@@ -44,18 +54,45 @@ def representatives(docs: DataFrame, id_col: str, sh_col: str = "sh") -> tuple[D
     return reps.select("rep", "sh"), members
 
 
-def minhash_bands(reps: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
-    """(rep, band, key): one key per band, the hash of that band's MinHash values.
+SEED = 20260105
+_CHUNK = 4096
+
+
+def _minhash_batches(k: int, seed: int):
+    """Per representative, the k MinHash values of its shingle set (numpy inside the task).
 
-    MinHash value j of a set is the minimum of xxhash64(shingle, j) over its shingles,
-    computed by one grouped aggregate over the exploded shingles.
+    Hash j of a shingle h is (a_j * h + b_j) mod 2^64 with odd a_j: a fixed random
+    bijection of the 64-bit shingle hashes, evaluated for all j at once.
     """
-    ex = reps.select("rep", F.explode("sh").alias("h"))
-    mins = ex.groupBy("rep").agg(*[F.min(F.xxhash64("h", F.lit(j))).alias(f"m{j}") for j in range(bands * rows)])
-    keys = [F.struct(F.lit(b).alias("band"),
-                     F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"))
-            for b in range(bands)]
-    return mins.select("rep", F.explode(F.array(*keys)).alias("k")).select("rep", "k.band", "k.key")
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        rng = np.random.default_rng(seed)
+        a = rng.integers(1, 2 ** 62, size=k, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        b = rng.integers(0, 2 ** 62, size=k, dtype=np.uint64)
+        for pdf in batches:
+            sigs = []
+            for sh in pdf["sh"]:
+                x = np.asarray(sh, dtype=np.int64).view(np.uint64)
+                best = np.full(k, np.iinfo(np.uint64).max, dtype=np.uint64)
+                for i in range(0, len(x), _CHUNK):
+                    part = x[i:i + _CHUNK]
+                    best = np.minimum(best, (a[:, None] * part[None, :] + b[:, None]).min(axis=1))
+                sigs.append(best.view(np.int64))
+            yield pd.DataFrame({"rep": pdf["rep"], "m": sigs})
+    return run
+
+
+def minhash_bands(reps: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND, seed: int = SEED) -> DataFrame:
+    """(rep, band, key): one key per band, the hash of that band's MinHash values."""
+    from joblake.session import ship_package
+
+    ship_package(reps.sparkSession)
+    sigs = reps.select("rep", "sh").mapInPandas(_minhash_batches(bands * rows, seed), "rep string, m array<bigint>")
+    keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
+                       lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("m", b * rows + 1, rows)).alias("key")))
+    return sigs.select("rep", F.explode(keys).alias("k")).select("rep", "k.band", "k.key")
 
 
 def candidate_pairs(bands: DataFrame) -> DataFrame:

@@ -115,9 +115,12 @@ def skill_cooccurrence(silver: DataFrame, vocabulary=D.SKILLS) -> DataFrame:
         skill_hits(F.col("description"), vocabulary).alias("h"))
     singles = (hits.select(F.explode("h").alias("competence")).groupBy("competence")
                .agg(F.count(F.lit(1)).alias("n")))
-    pairs = hits.select(F.explode(F.flatten(F.transform(
-        "h", lambda a: F.transform(F.filter("h", lambda b: a < b),
-                                   lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))).alias("p"))
+    def pairs_of(h):
+        return F.flatten(F.transform(h, lambda a: F.transform(
+            F.filter(h, lambda b: a < b), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))
+
+    # The skill list is bound as a lambda variable so it is matched once per posting.
+    pairs = hits.select(F.explode(F.transform(F.array("h"), pairs_of)[0]).alias("p"))
     together = pairs.groupBy("p.skill_a", "p.skill_b").agg(F.count(F.lit(1)).alias("together"))
     na = F.broadcast(singles.select(F.col("competence").alias("skill_a"), F.col("n").alias("na")))
     nb = F.broadcast(singles.select(F.col("competence").alias("skill_b"), F.col("n").alias("nb")))

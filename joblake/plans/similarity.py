@@ -26,8 +26,8 @@ def near_duplicate_postings(silver_full: DataFrame, threshold: float = NEAR_DUPL
     Copies with identical shingle sets pair at 1.0; other pairs come from checked
     representative pairs, expanded to their members. Every emitted pair is a result.
     """
-    reps, members = representatives(posting_shingles(silver_full), "url")
-    members = members.persist()
+    reps, members = representatives(posting_shingles(silver_full).checkpoint(), "url")
+    reps, members = reps.checkpoint(), members.checkpoint()
     pairs = similar_pairs(reps, threshold)
     ma = members.select(F.col("id").alias("u"), F.col("rep").alias("a"))
     mb = members.select(F.col("id").alias("v"), F.col("rep").alias("b"))
@@ -40,8 +40,9 @@ def near_duplicate_postings(silver_full: DataFrame, threshold: float = NEAR_DUPL
 
 def repost_clusters(silver_full: DataFrame, threshold: float = REPOST) -> DataFrame:
     """Postings linked (transitively) by shingle Jaccard at least `threshold`, in clusters of two or more."""
-    docs = posting_shingles(silver_full)
+    docs = posting_shingles(silver_full).checkpoint()
     reps, members = representatives(docs, "url")
+    reps, members = reps.checkpoint(), members.checkpoint()
     edges = similar_pairs(reps, threshold).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     comp = connected_components(reps.select(F.col("rep").alias("node")), edges)
     labelled = members.join(comp.withColumnRenamed("node", "rep"), "rep").join(
