@@ -540,3 +540,19 @@ SELECT * FROM (
     {_pct('postings', '(SELECT count(*) FROM gold_jobs)')} AS share FROM c)
 WHERE rank <= 20
 """
+
+
+_STRING_SILVER_COLUMNS = ("source", "url", "titre", "entreprise", "ville", "ville_raw", "region", "type_contrat",
+                          "experience_raw", "niveau_etudes", "secteur", "description")
+
+
+def _fill_rates_sql() -> str:
+    parts = []
+    for c in SILVER_COLUMNS:
+        empty = f"count(*) FILTER (WHERE {c} = '')" if c in _STRING_SILVER_COLUMNS else "0"
+        parts.append(f"SELECT '{c}' AS column_name, count({c}) AS filled, ({empty})::BIGINT AS empty_text, "
+                     f"round(count({c})::DOUBLE / nullif(count(*), 0), 4) AS fill_share FROM silver")
+    return f"WITH silver AS ({SILVER_JOBS_SQL})\n" + "\nUNION ALL ".join(parts)
+
+
+FIELD_FILL_RATES_SQL = _fill_rates_sql()
