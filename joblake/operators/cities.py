@@ -36,14 +36,12 @@ def checked_city_seed(aliases: DataFrame) -> tuple[DataFrame, bool]:
     whether its measured size allows a broadcast join.
     """
     seed = aliases.select(F.lower("alias").alias("alias_key"), "city", "region").distinct()
-    stats = (seed.groupBy("alias_key").agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.count(F.lit(1)).alias("keys"),
-                  F.sum("n").alias("rows"),
-                  F.max("n").alias("max_targets"))).first()
-    if stats is not None and (stats["max_targets"] or 0) > 1:
-        bad = [r["alias_key"] for r in seed.groupBy("alias_key").count()
-               .where("count > 1").orderBy("alias_key").limit(10).collect()]
-        raise CitySeedError(f"city spellings with several targets: {bad}")
+    per_key = seed.groupBy("alias_key").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_key.agg(F.sum("n").alias("rows"),
+                        F.slice(F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.col("alias_key")))), 1, 10)
+                        .alias("bad")).first()
+    if stats is not None and stats["bad"]:
+        raise CitySeedError(f"city spellings with several targets: {stats['bad']}")
     rows = (stats["rows"] or 0) if stats is not None else 0
     return seed, rows <= MAX_BROADCAST_SEED_ROWS
 

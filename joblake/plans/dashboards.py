@@ -267,7 +267,7 @@ def field_fill_rates(silver: DataFrame) -> DataFrame:
 # ---- jobs over a tables folder -------------------------------------------------------------
 
 def _gold(spark: SparkSession, tables_dir: str):
-    silver = silver_from_tables(spark, tables_dir)
+    silver = tables.materialize(silver_from_tables(spark, tables_dir))
     return build_gold_jobs(silver), build_gold_skills(silver)
 
 
@@ -279,7 +279,7 @@ def top_skills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_skills_token_mode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 skills when a skill must stand as its own token."""
-    silver = silver_from_tables(spark, tables_dir)
+    silver = tables.materialize(silver_from_tables(spark, tables_dir))
     return top_skills(build_gold_skills(silver, mode="token"), build_gold_jobs(silver), 20)
 
 

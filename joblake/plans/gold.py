@@ -48,8 +48,8 @@ def build_gold_skills(silver: DataFrame, vocabulary=D.SKILLS, mode: str = "subst
 
 
 def gold_from_tables(spark: SparkSession, tables_dir: str):
-    """(gold_jobs, gold_skills) as lazy plans over the raw and city tables."""
-    silver = silver_from_tables(spark, tables_dir)
+    """(gold_jobs, gold_skills) over the raw and city tables, both built from one stored silver."""
+    silver = tables.materialize(silver_from_tables(spark, tables_dir))
     return build_gold_jobs(silver), build_gold_skills(silver)
 
 

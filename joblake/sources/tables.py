@@ -72,3 +72,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run's outputs."""
     return os.path.join(shared_dir(spark), "joblake", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Stores an intermediate result once so every later branch reads it instead of recomputing it.
+
+    Uses a reliable `checkpoint()` into the folder named by `spark.checkpoint.dir`
+    (which also cuts the lineage); without that setting the result is persisted.
+    """
+    spark = df.sparkSession
+    has_dir = bool(spark.conf.get("spark.checkpoint.dir", None)) or \
+        spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+    if has_dir:
+        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    return df.persist()
