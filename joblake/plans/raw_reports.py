@@ -73,36 +73,54 @@ def filter_tech_offers(raw: DataFrame, keywords=D.TECH_KEYWORDS) -> DataFrame:
 
 # ---- per-url and per-day reports ----------------------------------------------------------
 
+def per_url(raw: DataFrame, *aggs) -> DataFrame:
+    """Aggregates raw rows per non-empty url (`__n` is the row count).
+
+    Rows without a url group under NULL, and that group is dropped after the
+    aggregate; the test also reads `__n`, so the optimizer cannot push it below the
+    record parse, which would parse every record twice.
+    """
+    rows = with_fields(raw, ("url",))
+    key = F.when(non_empty(F.col("url")), F.col("url")).alias("url")
+    out = rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), *aggs)
+    return out.where(F.col("url").isNotNull() | (F.col("__n") < 0))
+
+
 def posting_lifetime(raw: DataFrame) -> DataFrame:
     """Per non-empty url: loads, distinct scrapes, first/last scrape and load, days seen."""
-    rows = with_fields(raw, ("url",)).where(non_empty(F.col("url")))
-    out = rows.groupBy("url").agg(
-        F.count(F.lit(1)).alias("loads"), F.count_distinct("scraped_at").alias("distinct_scrapes"),
-        F.min("scraped_at").alias("first_scraped_at"), F.max("scraped_at").alias("last_scraped_at"),
-        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    out = per_url(raw, F.count_distinct("scraped_at").alias("distinct_scrapes"),
+                  F.min("scraped_at").alias("first_scraped_at"), F.max("scraped_at").alias("last_scraped_at"),
+                  F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    out = out.withColumnRenamed("__n", "loads").select(
+        "url", "loads", "distinct_scrapes", "first_scraped_at", "last_scraped_at", "first_loaded_at",
+        "last_loaded_at")
     secs = F.unix_micros("last_scraped_at") - F.unix_micros("first_scraped_at")
     return out.withColumn("days_seen", F.floor(secs / F.lit(86_400_000_000)).cast("int"))
 
 
 def reload_frequency(raw: DataFrame) -> DataFrame:
     """How many urls were loaded exactly n times, for every n that occurs."""
-    per_url = with_fields(raw, ("url",)).where(non_empty(F.col("url"))).groupBy("url").agg(
-        F.count(F.lit(1)).alias("loads"))
-    return per_url.groupBy("loads").agg(F.count(F.lit(1)).alias("urls")).withColumn(
+    loads = per_url(raw).select(F.col("__n").alias("loads"))
+    return loads.groupBy("loads").agg(F.count(F.lit(1)).alias("urls")).withColumn(
         "rows", F.col("urls") * F.col("loads"))
 
 
 def new_postings_per_day(raw: DataFrame) -> DataFrame:
-    """Per load day: rows, distinct urls, urls seen for the first time, and their running total."""
-    rows = with_fields(raw, ("url",)).withColumn(_UTC_DAY, load_date())
-    per_day = rows.groupBy(_UTC_DAY).agg(
-        F.count(F.lit(1)).alias("rows_loaded"),
-        F.count_distinct(F.when(non_empty(F.col("url")), F.col("url"))).alias("urls_loaded"))
-    first = (rows.where(non_empty(F.col("url"))).groupBy("url").agg(F.min("loaded_at").alias("first_at"))
-             .groupBy(F.to_date("first_at").alias(_UTC_DAY)).agg(F.count(F.lit(1)).alias("new_urls")))
+    """Per load day: rows, distinct urls, urls seen for the first time, and their running total.
+
+    Both results come from one (day, url) aggregate, so records are parsed once and
+    the shuffle of that aggregate is reused by the two branches.
+    """
+    rows = with_fields(raw, ("url",))
+    key = F.when(non_empty(F.col("url")), F.col("url")).alias("url")
+    day_url = rows.groupBy(load_date().alias(_UTC_DAY), key).agg(F.count(F.lit(1)).alias("n"))
+    per_day = day_url.groupBy(_UTC_DAY).agg(F.sum("n").alias("rows_loaded"), F.count("url").alias("urls_loaded"))
+    first = (day_url.where(F.col("url").isNotNull() | (F.col("n") < 0)).groupBy("url")
+             .agg(F.min(_UTC_DAY).alias("first_day"))
+             .groupBy(F.col("first_day").alias(_UTC_DAY)).agg(F.count(F.lit(1)).alias("new_urls")))
     out = per_day.join(first, _UTC_DAY, "left").fillna(0, ["new_urls"])
     w = Window.orderBy(_UTC_DAY).rowsBetween(Window.unboundedPreceding, 0)
-    return out.select(_UTC_DAY, "rows_loaded", "urls_loaded", "new_urls",
+    return out.select(_UTC_DAY, F.col("rows_loaded").cast("bigint").alias("rows_loaded"), "urls_loaded", "new_urls",
                       F.sum("new_urls").over(w).cast("bigint").alias("cumulative_urls"))
 
 
