@@ -27,8 +27,13 @@ def load_date(ts: str = "loaded_at") -> Column:
 
 
 def with_fields(raw: DataFrame, keys, keep=("id", "loaded_at", "scraped_at", "source")) -> DataFrame:
-    rec = raw.select(*keep, record_fields(F.col("raw_json"), keys).alias("__r"))
-    return rec.select(*keep, *[F.col(f"__r.{k}").alias(k) for k in keys])
+    """Raw rows with the given record keys as text columns, each record parsed once.
+
+    The fields come out of `inline` (a generator): filters on them then stay above
+    it, where a filter on a plain projection would be pushed below and parse the
+    record a second time.
+    """
+    return raw.select(*keep, F.inline(F.array(record_fields(F.col("raw_json"), keys))))
 
 
 def non_empty(c: Column) -> Column:
