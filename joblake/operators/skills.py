@@ -27,16 +27,17 @@ def skill_hits(text: Column, vocabulary=D.SKILLS, mode: str = "substring") -> Co
 
     `substring`: the lower-cased skill occurs anywhere in the lower-cased text, so `R`
     matches any letter r. `token`: the occurrence has no letter or digit directly
-    before or after it, so `Java` does not match `JavaScript`.
+    before or after it, so `Java` does not match `JavaScript`. The text is lower-cased
+    once per row (bound as a lambda variable), not once per skill.
     """
-    low = F.lower(text)
     if mode == "substring":
-        hits = [F.when(low.contains(s.lower()), F.lit(s)) for s in vocabulary]
-    elif mode == "token":
-        hits = [F.when(low.contains(s.lower()) & low.rlike(token_pattern(s)), F.lit(s)) for s in vocabulary]
-    else:
-        raise ValueError(f"unknown match mode {mode!r}")
-    return F.array_compact(F.array(*hits))
+        pairs = F.array(*[F.struct(F.lit(s.lower()).alias("n"), F.lit(s).alias("l")) for s in vocabulary])
+        return F.transform(F.array(F.lower(text)), lambda t: F.transform(
+            F.filter(pairs, lambda p: F.contains(t, p["n"])), lambda p: p["l"]))[0]
+    if mode == "token":
+        return F.transform(F.array(F.lower(text)), lambda t: F.array_compact(F.array(*[
+            F.when(t.contains(s.lower()) & t.rlike(token_pattern(s)), F.lit(s)) for s in vocabulary])))[0]
+    raise ValueError(f"unknown match mode {mode!r}")
 
 
 def match_skills(df: DataFrame, text_col: str = "description", vocabulary=D.SKILLS,
