@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from joblake import defaults as D
+from joblake.functions.text import found_terms
 
 
 def to_whole_number(text: Column) -> Column:
@@ -70,11 +71,9 @@ def flag_tech_job(secteur: Column, titre: Column, description: Column,
                   sector_terms=D.TECH_SECTOR_TERMS, title_terms=D.TECH_TITLE_TERMS,
                   teaser_terms=D.TECH_TEASER_TERMS) -> Column:
     """Warehouse tech flag: any listed substring in sector, title or teaser; never NULL."""
-    tests = []
-    for col, terms in ((secteur, sector_terms), (titre, title_terms), (description, teaser_terms)):
-        low = F.lower(col)
-        tests += [low.contains(t) for t in terms]
-    return F.coalesce(reduce(or_, tests), F.lit(False))
+    tests = [F.size(found_terms(col, terms)) > 0
+             for col, terms in ((secteur, sector_terms), (titre, title_terms), (description, teaser_terms))]
+    return reduce(or_, tests)
 
 
 def experience_band(min_years: Column, bands=D.EXPERIENCE_BANDS, unknown: str = D.EXPERIENCE_UNKNOWN) -> Column:

@@ -67,3 +67,13 @@ def matched_labels(lower_text: Column, needles_labels: Iterable[tuple[str, str]]
     """Labels of the needles that occur in the lower-cased text, in vocabulary order."""
     pairs = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(lab).alias("l")) for n, lab in needles_labels])
     return F.transform(F.filter(pairs, lambda p: F.contains(lower_text, p["n"])), lambda p: p["l"])
+
+
+def found_terms(text: Column, terms) -> Column:
+    """The terms (lower-cased) that occur in the lower-cased text, in the given order.
+
+    The text is lower-cased once per row; a NULL text finds nothing.
+    """
+    arr = F.array(*[F.lit(t.lower()) for t in terms])
+    return F.transform(F.array(F.lower(F.coalesce(text, F.lit("")))),
+                       lambda low: F.filter(arr, lambda t: F.contains(low, t)))[0]

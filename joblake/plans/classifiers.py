@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake import defaults as D
+from joblake.functions.text import found_terms
 from joblake.plans.silver import silver_from_tables
 from joblake.plans.silver_reports import majority_label
 from joblake.sources import tables
@@ -30,8 +31,7 @@ def held_out(url: Column, percent: int = HELD_OUT_PERCENT) -> Column:
 
 
 def _hits(text: Column, terms) -> Column:
-    low = F.lower(F.coalesce(text, F.lit("")))
-    return F.size(F.array_compact(F.array(*[F.when(low.contains(t.lower()), F.lit(1)) for t in terms]))).cast("double")
+    return F.size(found_terms(text, terms)).cast("double")
 
 
 # Counts of domain vocabulary found in each field: they let a small labelled set

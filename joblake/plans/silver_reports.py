@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from joblake import defaults as D
 from joblake.functions.rules import extract_salary_text
+from joblake.functions.text import found_terms
 from joblake.operators.skills import skill_hits
 from joblake.plans.dashboards import count_if, ratio, top_k
 from joblake.plans.gold import build_gold_jobs, build_gold_skills
@@ -86,8 +87,7 @@ def skill_vocab_agreement(silver_full: DataFrame, keywords=D.TECH_KEYWORDS, skil
     sk = {s.lower() for s in skills}
     terms = spark.createDataFrame([(t, t in kw, t in sk) for t in sorted(kw | sk)],
                                   "term string, in_keywords boolean, in_skills boolean")
-    low_full = F.lower(F.col(f"raw_{FULL_TEXT}"))
-    kw_hits = F.array_compact(F.array(*[F.when(low_full.contains(t), F.lit(t)) for t in sorted(kw)]))
+    kw_hits = found_terms(F.col(f"raw_{FULL_TEXT}"), sorted(kw))
     by_kw = silver_full.select(F.explode(kw_hits).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("keyword_postings"))
     by_skill = (silver_full.where(F.col("description").isNotNull())
