@@ -56,6 +56,30 @@ def _read_batches(spark: SparkSession, root: str, before: int | None = None) ->
 
 # ---- incremental load into the raw table ----------------------------------------------------
 
+def _id_base(spark: SparkSession, raw_path: str, state_dir: str, batch_id: int) -> int:
+    """The largest id written before micro-batch `batch_id`.
+
+    The raw table's maximum is read once, when the stream first runs, and kept in
+    the state folder; after that each micro-batch records its own maximum, so a
+    trigger never rescans the raw table and a replayed micro-batch gets the same ids.
+    """
+    start = f"{state_dir}/id_start"
+    try:
+        base = spark.read.parquet(start).first()[0]
+    except Exception:
+        base = None
+    if base is None:
+        raw = spark.read.parquet(raw_path).agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()[0]
+        spark.createDataFrame([(int(raw),)], "id bigint").write.mode("overwrite").parquet(start)
+        base = spark.read.parquet(start).first()[0]
+    earlier = _read_batches(spark, f"{state_dir}/max_ids", before=batch_id)
+    if earlier is not None:
+        prev = earlier.agg(F.max("max_id")).first()[0]
+        if prev is not None:
+            base = max(base, prev)
+    return int(base)
+
+
 def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Appends every valid offer of newly landed files to the raw table exactly once.
@@ -77,9 +101,7 @@ def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_di
         rows = batches.convert_for_load(offers.select("file_name", "pos", "record")).persist()
         write_quarantine(rows.where(F.col("reason").isNotNull()).select("file_name", "pos", "url", "reason"),
                          _batch_dir(f"{state_dir}/quarantine_offers", batch_id))
-        earlier = s.read.option("recursiveFileLookup", True).parquet(raw_path).where(
-            ~F.input_file_name().contains(f"ingest_batch_id={batch_id}/"))
-        base = earlier.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        base = _id_base(s, raw_path, state_dir, batch_id)
         accepted = batches.assign_ids(rows.where(F.col("reason").isNull()), F.lit(base))
         staged = accepted.select("file_name", "pos", "id", F.current_timestamp().alias("loaded_at"),
                                  "scraped_at", "source", "url", "raw_json")
@@ -87,6 +109,8 @@ def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_di
         logged = s.read.parquet(_batch_dir(log_root, batch_id))
         logged.select("id", "loaded_at", "scraped_at", "source", "raw_json").write.mode("overwrite").parquet(
             f"{raw_path}/ingest_batch_id={batch_id}")
+        logged.agg(F.max("id").alias("max_id")).write.mode("overwrite").parquet(
+            _batch_dir(f"{state_dir}/max_ids", batch_id))
         rows.unpersist()
         parsed.unpersist()
 
