@@ -14,7 +14,7 @@ from joblake import defaults as D
 from joblake.functions.rules import extract_salary_text
 from joblake.functions.text import found_terms
 from joblake.operators.skills import skill_hits
-from joblake.plans.dashboards import count_if, ratio, top_k
+from joblake.plans.dashboards import ratio, top_k
 from joblake.plans.gold import build_gold_jobs, build_gold_skills
 from joblake.plans.raw_reports import collector_tech_test
 from joblake.plans.silver import silver_from_tables, write_table
