@@ -2,7 +2,6 @@
 
 import json
 
-
 from joblake.plans import batches as B
 from joblake.sources.batches import parse_batch_files, read_landing_folder, readable_batches, unnest_offers
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from joblake.plans.history import build_history, merge_history
 
 

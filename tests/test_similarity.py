@@ -3,7 +3,6 @@
 import itertools
 import re
 
-
 from joblake.operators.graph import connected_components
 from joblake.plans.similarity import company_name_clusters, near_duplicate_postings, repost_clusters
 
