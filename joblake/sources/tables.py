@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_JOBS_COLUMNS = ("id", "loaded_at", "scraped_at", "source", "raw_json")
 BATCH_FILES_COLUMNS = ("file_name", "landed_at", "body")
@@ -88,3 +89,16 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+CITY_SEED_CSV_SCHEMA = "ville_raw STRING, ville_normalisee STRING, region STRING"
+
+
+def read_city_seed(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a city spelling file in CSV form (header `ville_raw,ville_normalisee,region`).
+
+    Returns the same (alias, city, region) shape as the city table; conflicting
+    spellings are rejected when the table is used for a join.
+    """
+    df = spark.read.csv(path, header=True, schema=CITY_SEED_CSV_SCHEMA, encoding="UTF-8")
+    return df.select(F.col("ville_raw").alias("alias"), F.col("ville_normalisee").alias("city"), "region")

@@ -142,3 +142,21 @@ def test_city_join_rejects_conflicting_spellings(spark):
 def test_skill_matching(spark, mode, text, expected):
     got = one(spark, [text], lambda c: skill_hits(c, mode=mode))[0]
     assert sorted(got) == sorted(expected)
+
+
+def test_read_city_seed_csv(spark, scratch):
+    path = f"{scratch}/villes.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("ville_raw,ville_normalisee,region\ncasa,Casablanca,Casablanca-Settat\nsalé,Salé,Rabat-Salé-Kénitra\n")
+    from joblake.sources.tables import read_city_seed
+    rows = spark.createDataFrame([(1, "Salé "), (2, "CASA")], "id int, ville_raw string")
+    got = {r.id: r.ville for r in join_city_region(rows, read_city_seed(spark, path)).collect()}
+    assert got == {1: "Salé", 2: "Casablanca"}
+
+
+def test_union_searches(spark):
+    from joblake.plans.pages import union_searches
+    a = spark.createDataFrame([("data", "u1")], "keyword string, url string")
+    b = spark.createDataFrame([("u1", "java", "x")], "url string, keyword string, titre string")
+    got = sorted((r.keyword, r.url, r.titre) for r in union_searches(a, b).collect())
+    assert got == [("data", "u1", None), ("java", "u1", "x")]
