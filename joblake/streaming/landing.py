@@ -204,32 +204,55 @@ def stream_daily_offer_counts(spark: SparkSession, folder: str, state_dir: str,
 
 # ---- first sighting of each url -------------------------------------------------------------
 
+FIRST_SEEN_SCHEMA = ("url string, first_file string, first_pos int, first_landed_at timestamp, "
+                     "keyword string, titre string")
+
+
+def _first_offer(key, batches, state):
+    """Emits a url's first offer once: nothing if the url was already emitted in an earlier trigger."""
+    import pandas as pd
+
+    if state.exists:
+        return
+    best = None
+    for pdf in batches:
+        top = pdf.sort_values(["first_landed_at", "first_file", "first_pos"], kind="stable").head(1)
+        if best is None or tuple(top.iloc[0][["first_landed_at", "first_file", "first_pos"]]) < \
+                tuple(best.iloc[0][["first_landed_at", "first_file", "first_pos"]]):
+            best = top
+    if best is not None:
+        state.update((True,))
+        yield pd.DataFrame(best)
+
+
 def stream_first_seen_postings(spark: SparkSession, folder: str, state_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Each non-empty url once, from its first offer by (landed_at, file_name, pos).
 
-    Each micro-batch keeps its best offer per url and appends only urls no earlier
-    micro-batch emitted (an anti-join with the emitted set, excluding its own
-    earlier attempt, so a replay rewrites the same rows).
+    A keyed streaming state remembers the urls already emitted, so each trigger
+    costs only its own files; within a trigger the first offer is chosen by
+    (landed_at, file_name, pos). Output goes to an append-only file sink whose
+    checkpoint makes it exactly-once across restarts.
     """
-    sink = f"{state_dir}/sink"
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def handle(files: DataFrame, batch_id: int) -> None:
-        s = files.sparkSession
-        offers = unnest_offers(readable_batches(parse_batch_files(files))).where(
-            F.col("url").isNotNull() & (F.col("url") != ""))
-        w = Window.partitionBy("url").orderBy("landed_at", "file_name", "pos")
-        first = offers.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").select(
-            "url", F.col("file_name").alias("first_file"), F.col("pos").alias("first_pos"),
-            F.col("landed_at").alias("first_landed_at"), "keyword", "titre")
-        seen = _read_batches(s, sink, before=batch_id)
-        if seen is not None:
-            first = first.join(seen.select("url"), "url", "left_anti")
-        first.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
+    from joblake.session import ship_package
 
-    _run(landing_stream(spark, folder, max_files_per_trigger), handle, f"{state_dir}/checkpoint")
-    rows = _read_batches(spark, sink)
-    if rows is None:
-        return spark.createDataFrame(
-            [], "url string, first_file string, first_pos int, first_landed_at timestamp, keyword string, titre string")
-    return rows.drop("batch_id")
+    ship_package(spark)
+    sink = f"{state_dir}/sink"
+    offers = unnest_offers(readable_batches(parse_batch_files(landing_stream(spark, folder, max_files_per_trigger))))
+    rows = offers.where(F.col("url").isNotNull() & (F.col("url") != "")).select(
+        "url", F.col("file_name").alias("first_file"), F.col("pos").alias("first_pos"),
+        F.col("landed_at").alias("first_landed_at"), "keyword", "titre")
+    firsts = rows.groupBy("url").applyInPandasWithState(
+        _first_offer, FIRST_SEEN_SCHEMA, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
+    q = (firsts.writeStream.format("parquet").option("path", sink)
+         .option("checkpointLocation", f"{state_dir}/checkpoint").outputMode("append")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    try:
+        return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(sink)
+    except Exception:
+        return spark.createDataFrame([], FIRST_SEEN_SCHEMA)
