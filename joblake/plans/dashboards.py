@@ -129,6 +129,20 @@ def skill_cooccurrence(silver: DataFrame, vocabulary=D.SKILLS) -> DataFrame:
     return out.select("skill_a", "skill_b", "together", jac.alias("jaccard"))
 
 
+def skills_by_contract(silver: DataFrame, vocabulary=D.SKILLS) -> DataFrame:
+    """Postings per (contract type, skill of the teaser) and the skill's share of that contract's postings.
+
+    Skills are matched on the silver rows that carry the contract type, so the skill
+    table needs no join back to the postings.
+    """
+    rows = silver.where(F.col("description").isNotNull()).select(
+        "type_contrat", F.explode(skill_hits(F.col("description"), vocabulary)).alias("competence"))
+    counts = rows.groupBy("type_contrat", "competence").agg(F.count(F.lit(1)).alias("postings"))
+    per_contract = silver.groupBy("type_contrat").agg(F.count(F.lit(1)).alias("contract_postings"))
+    return counts.join(per_contract, "type_contrat").select(
+        "type_contrat", "competence", "postings", pct(F.col("postings"), F.col("contract_postings")).alias("share"))
+
+
 # ---- postings -----------------------------------------------------------------------------
 
 def top_cities(gold_jobs: DataFrame, k: int = 10) -> DataFrame:
@@ -318,6 +332,11 @@ def weekly_skill_growth_job(spark, tables_dir):
     return weekly_skill_growth(skills)
 
 
+def skills_by_contract_job(spark, tables_dir):
+    """Skill demand per standardized contract type."""
+    return skills_by_contract(silver_from_tables(spark, tables_dir))
+
+
 def skill_cooccurrence_job(spark, tables_dir):
     return skill_cooccurrence(silver_from_tables(spark, tables_dir))
 
@@ -556,3 +575,13 @@ def _fill_rates_sql() -> str:
 
 
 FIELD_FILL_RATES_SQL = _fill_rates_sql()
+
+
+SKILLS_BY_CONTRACT_SQL = f"""
+WITH {_GOLD},
+c AS (SELECT j.type_contrat, s.competence, count(*) AS postings
+      FROM gold_skills s JOIN gold_jobs j USING (job_id) GROUP BY ALL),
+t AS (SELECT type_contrat, count(*) AS n FROM gold_jobs GROUP BY ALL)
+SELECT c.type_contrat, c.competence, c.postings, {_pct('c.postings', 't.n')} AS share
+FROM c JOIN t USING (type_contrat)
+"""
