@@ -2,8 +2,9 @@
 
 New files are picked up oldest first (by modification time, which is when they
 landed). Every job keeps its progress in a checkpoint folder, so a restart resumes
-where it stopped, and every sink write is keyed by the micro-batch id: a replayed
-micro-batch overwrites its own output folder instead of appending twice.
+where it stopped. Sinks are replay-safe: `foreachBatch` writes go to one folder per
+micro-batch id (a replayed micro-batch overwrites its own output instead of
+appending twice), and the first-seen stream uses the exactly-once file sink.
 """
 
 from __future__ import annotations
