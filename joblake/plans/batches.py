@@ -58,9 +58,16 @@ def merge_summary(file_report: DataFrame, source: str = D.SOURCE_NAME) -> DataFr
                       F.current_timestamp().alias("merged_at"))
 
 
+def record_json(df: DataFrame) -> Column:
+    """The offer as JSON text: its written text when carried along, else the parsed record."""
+    if "record_text" in df.columns:
+        return F.coalesce(F.col("record_text"), F.to_json("record"))
+    return F.to_json("record")
+
+
 def write_merged_snapshot(merged: DataFrame, summary: DataFrame, folder: str) -> None:
     """Replaces the merged snapshot (whole records, one JSON object per line) and its summary."""
-    (merged.select("file_name", "pos", F.to_json("record").alias("record"))
+    (merged.select("file_name", "pos", record_json(merged).alias("record"))
      .write.mode("overwrite").parquet(f"{folder}/offres"))
     summary.write.mode("overwrite").json(f"{folder}/meta")
 
@@ -146,7 +153,7 @@ def convert_for_load(offers: DataFrame, default_source: str = D.SOURCE_NAME) ->
     reason = F.when(ts_text.isNotNull() & parsed_ts.isNull(), F.lit("unreadable scraped_at"))
     return offers.select("file_name", "pos", parsed_ts.alias("scraped_at"), source.alias("source"),
                          offer_text(F.col("record"), "url").alias("url"),
-                         F.to_json("record").alias("raw_json"), reason.alias("reason"))
+                         record_json(offers).alias("raw_json"), reason.alias("reason"))
 
 
 def assign_ids(accepted: DataFrame, base_id: Column) -> DataFrame:
@@ -172,7 +179,8 @@ def load_snapshot(merged: DataFrame, raw_path: str, run_dir: str) -> tuple[DataF
     append and the returned rows agree) and then appended. Returns (appended, rejected).
     """
     spark = merged.sparkSession
-    rows = convert_for_load(merged.select("file_name", "pos", "record"))
+    keep = ["file_name", "pos", "record"] + (["record_text"] if "record_text" in merged.columns else [])
+    rows = convert_for_load(merged.select(*keep))
     rows = rows.persist()
     rejected = rows.where(F.col("reason").isNotNull()).select("file_name", "pos", "url", "reason")
     write_quarantine(rejected, f"{run_dir}/rejected")
@@ -215,7 +223,7 @@ def merge_batch_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = _parsed(spark, tables_dir)
     run = tables.new_run_dir(spark, "merge")
     write_quarantine(malformed_batches(parsed), f"{run}/quarantine")
-    merged = merge_offers(unnest_offers(readable_batches(parsed)))
+    merged = merge_offers(unnest_offers(readable_batches(parsed), keep_text=True))
     write_merged_snapshot(merged, merge_summary(merge_file_report(parsed, merged)), f"{run}/snapshot")
     return merged.select("url", "file_name", "pos", "titre", "scraped_at_text")
 

@@ -45,7 +45,7 @@ def parse_batch_files(files: DataFrame) -> DataFrame:
     doc = F.try_parse_json(F.col("body"))
     landed = F.col("landed_at") if "landed_at" in files.columns else F.lit(None).cast("timestamp")
     parsed = files.select("file_name", landed.alias("landed_at"),
-                          is_batch_name(F.col("file_name")).alias("is_batch"), doc.alias("doc"))
+                          is_batch_name(F.col("file_name")).alias("is_batch"), doc.alias("doc"), "body")
     return parsed.select(
         "*",
         F.try_variant_get("doc", "$.meta.keyword", "string").alias("keyword"),
@@ -74,15 +74,30 @@ def has_key(record: Column, key: str) -> Column:
     return F.try_variant_get(record, f"$.{key}", "variant").isNotNull()
 
 
-def unnest_offers(readable: DataFrame) -> DataFrame:
-    """One row per offer: file_name, landed_at, pos, keyword, url, titre, scraped_at_text, record."""
-    rows = readable.select("file_name", "landed_at", "keyword",
-                           F.posexplode("offres").alias("pos", "record"))
+def unnest_offers(readable: DataFrame, keep_text: bool = False) -> DataFrame:
+    """One row per offer: file_name, landed_at, pos, keyword, url, titre, scraped_at_text, record.
+
+    With `keep_text`, also `record_text`: the offer's JSON text with its keys in their
+    written order (the VARIANT keeps keys sorted). It costs a second parse of the body,
+    so only loads that store whole records ask for it.
+    """
+    if keep_text:
+        texts = F.from_json("body", "struct<offres: array<string>>").getField("offres")
+        # If the text parse fails where the VARIANT parse did not, keep the offers without text.
+        texts = F.coalesce(texts, F.transform("offres", lambda o: F.lit(None).cast("string")))
+        rows = readable.select("file_name", "landed_at", "keyword", F.posexplode(
+            F.arrays_zip(F.col("offres").alias("record"), texts.alias("record_text"))).alias("pos", "o"))
+        rows = rows.select("file_name", "landed_at", "keyword", "pos", F.col("o.record").alias("record"),
+                           F.col("o.record_text").alias("record_text"))
+    else:
+        rows = readable.select("file_name", "landed_at", "keyword",
+                               F.posexplode("offres").alias("pos", "record"))
+    extra = ["record_text"] if keep_text else []
     return rows.select("file_name", "landed_at", F.col("pos").cast("int").alias("pos"), "keyword",
                        offer_text(F.col("record"), "url").alias("url"),
                        offer_text(F.col("record"), "titre").alias("titre"),
                        offer_text(F.col("record"), "scraped_at").alias("scraped_at_text"),
-                       "record")
+                       "record", *extra)
 
 
 def read_offer_batches(files: DataFrame) -> DataFrame:

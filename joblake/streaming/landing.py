@@ -97,9 +97,9 @@ def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_di
         s = files.sparkSession
         parsed = parse_batch_files(files).persist()
         write_quarantine(malformed_batches(parsed), _batch_dir(f"{state_dir}/quarantine_files", batch_id))
-        offers = unnest_offers(readable_batches(parsed)).where(
+        offers = unnest_offers(readable_batches(parsed), keep_text=True).where(
             F.col("url").isNotNull() & (F.col("url") != ""))
-        rows = batches.convert_for_load(offers.select("file_name", "pos", "record")).persist()
+        rows = batches.convert_for_load(offers.select("file_name", "pos", "record", "record_text")).persist()
         write_quarantine(rows.where(F.col("reason").isNotNull()).select("file_name", "pos", "url", "reason"),
                          _batch_dir(f"{state_dir}/quarantine_offers", batch_id))
         base = _id_base(s, raw_path, state_dir, batch_id)

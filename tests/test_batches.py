@@ -75,3 +75,15 @@ def test_late_files(spark):
                              ("other.json", dt.datetime(2026, 1, 2), "{}")])
     got = [(r.file_name, r.delay_hours, r.is_late) for r in B.late_batch_files(files).collect()]
     assert got == [("offres_tech_n00_data_science_20260101_0600.json", 25.0, True)]
+
+
+def test_loaded_records_keep_key_order(spark, scratch):
+    raw_path = f"{scratch}/raw"
+    spark.createDataFrame([], "id bigint, loaded_at timestamp, scraped_at timestamp, source string, raw_json string") \
+        .write.parquet(raw_path)
+    body = '{"meta": {}, "offres": [{"url": "a", "zeta": 1, "alpha": "x", "source": null}]}'
+    merged = B.merge_offers(unnest_offers(readable_batches(parse_batch_files(
+        files_df(spark, [("offres_tech_n_k_20260401_0600.json", None, body)]))), keep_text=True))
+    appended, _ = B.load_snapshot(merged, raw_path, f"{scratch}/run")
+    row = spark.read.parquet(raw_path).first()
+    assert row.raw_json == '{"url":"a","zeta":1,"alpha":"x","source":null}' and row.source is None
