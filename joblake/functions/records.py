@@ -47,5 +47,13 @@ def parse_iso_timestamp(text: Column) -> Column:
     Accepts a date with a `T` or space before the time, optional seconds and fraction,
     and an optional `Z` or numeric offset; text without an offset is read as UTC.
     """
-    iso = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
-    return F.when(text.rlike(iso), F.try_to_timestamp(text))
+    iso = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?\z"
+    full = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(Z|[+-]\d{2}:?\d{2})?\z", "$1:00$2")
+    zoned = F.when(full.rlike(r"(Z|[+-]\d{2}:?\d{2})\z"), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(text.rlike(iso), F.try_to_timestamp(zoned))
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

@@ -134,7 +134,7 @@ RUN_NAME_REGEX = r"\Aoffres_tech_.+_.+_([0-9]{8})_([0-9]{4})\.json\z"
 def late_batch_files(files: DataFrame) -> DataFrame:
     """Per batch file: its run time from the name, its landing time and the delay in hours."""
     stamp = F.concat(F.regexp_extract("file_name", RUN_NAME_REGEX, 1), F.regexp_extract("file_name", RUN_NAME_REGEX, 2))
-    run_at = F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmm"))
+    run_at = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMddHHmmX"))
     rows = files.where(F.col("file_name").rlike(RUN_NAME_REGEX)).select("file_name", run_at.alias("run_at"),
                                                                            "landed_at")
     delay = (F.unix_micros("landed_at") - F.unix_micros("run_at")).cast("double") / F.lit(3_600_000_000.0)

@@ -16,6 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joblake.functions.records import utc_day
 from joblake.plans.raw_reports import with_fields
 from joblake.sources import tables
 
@@ -193,7 +194,7 @@ def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_befo
         done = spark.read.parquet(state).first()[0]
     later = raw.where(F.col("loaded_at") >= F.lit(done))
     rows = record_rows(later).where(F.col("url").isNotNull())
-    staged = (standardize(rows, aliases).withColumn("load_day", F.to_date("loaded_at"))
+    staged = (standardize(rows, aliases).withColumn("load_day", utc_day("loaded_at"))
               .withColumn("bucket", url_bucket(F.col("url"), buckets)))
     staged.write.mode("overwrite").partitionBy("load_day").parquet(staged_path)
     staged = spark.read.parquet(staged_path)

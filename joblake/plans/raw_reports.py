@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joblake import defaults as D
-from joblake.functions.records import record_fields, record_map
+from joblake.functions.records import record_fields, record_map, utc_day
 from joblake.functions.rules import extract_salary_text, parse_day_month_year
 from joblake.functions.text import bind_lower, matched_labels
 from joblake.operators.cities import city_seed_conflicts, collector_city, join_city_region
@@ -22,8 +22,8 @@ _UTC_DAY = "load_date"
 
 
 def load_date(ts: str = "loaded_at") -> Column:
-    """UTC calendar day of a timestamp (sessions run in UTC)."""
-    return F.to_date(F.col(ts))
+    """UTC calendar day of a timestamp."""
+    return utc_day(ts)
 
 
 def with_fields(raw: DataFrame, keys, keep=("id", "loaded_at", "scraped_at", "source")) -> DataFrame:

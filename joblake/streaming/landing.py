@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joblake import defaults as D
-from joblake.functions.records import parse_iso_timestamp
+from joblake.functions.records import parse_iso_timestamp, utc_day
 from joblake.operators.skills import skill_hits
 from joblake.plans import batches
 from joblake.sources.batches import (
@@ -182,7 +182,7 @@ def stream_daily_offer_counts(spark: SparkSession, folder: str, state_dir: str,
     offers = parsed.select("file_name", "keyword", F.explode("offres").alias("record")).select(
         "file_name", "keyword", offer_text(F.col("record"), "url").alias("url"),
         parse_iso_timestamp(offer_text(F.col("record"), "scraped_at")).alias("ts"))
-    dated = offers.where(F.col("ts").isNotNull()).withColumn("scrape_date", F.to_date("ts"))
+    dated = offers.where(F.col("ts").isNotNull()).withColumn("scrape_date", utc_day("ts"))
     counts = dated.groupBy("keyword", "scrape_date", "url", "file_name").agg(F.count(F.lit(1)).alias("offers"))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
