@@ -97,7 +97,7 @@ def merge_history(stored: DataFrame, all_rows: DataFrame, new_rows: DataFrame) -
 
 def posting_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the history from rows loaded before 2026-04-01, stores it, then merges the later rows."""
-    cutoff = F.lit("2026-04-01 00:00:00").cast("timestamp")
+    cutoff = F.lit("2026-04-01T00:00:00Z").cast("timestamp")
     raw = tables.raw_jobs(spark, tables_dir)
     rows = history_rows(raw)
     early = history_rows(raw.where(F.col("loaded_at") < cutoff))
@@ -202,7 +202,7 @@ def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_befo
     plan = staged.groupBy("load_day").agg(F.array_sort(F.collect_set("bucket")).alias("b")).orderBy("load_day")
     for day, touched in [(r[0], r[1]) for r in plan.collect()]:
         merge_into_silver(table, staged.where(F.col("load_day") == F.lit(day)).drop("load_day"), buckets, touched)
-        end = F.date_add(F.lit(day), 1).cast("timestamp")
+        end = F.concat(F.date_add(F.lit(day), 1).cast("string"), F.lit("T00:00:00Z")).cast("timestamp")
         spark.range(1).select(end.alias("merged_through")).write.mode("append").parquet(state)
     return spark.read.parquet(table).drop("bucket")
 
@@ -210,7 +210,7 @@ def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_befo
 def silver_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = tables.new_run_dir(spark, "silver-upsert")
     out = incremental_silver(tables.raw_jobs(spark, tables_dir), tables.city_aliases(spark, tables_dir), root,
-                             "2026-04-01 00:00:00")
+                             "2026-04-01T00:00:00Z")
     return out.select(*UPSERT_COLUMNS)
 
 
