@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joblake.operators.graph import connected_components
 from joblake.operators.similarity import representatives, shingle_hashes, similar_pairs
 from joblake.plans.silver import silver_from_tables
+from joblake.sources.tables import materialize as tables_materialize
 
 FULL_TEXT = "raw_description_complete"
 NEAR_DUPLICATE = 0.9
@@ -54,6 +55,24 @@ def repost_clusters(silver_full: DataFrame, threshold: float = REPOST) -> DataFr
                       "first_published")
 
 
+def repost_cadence(clusters: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per repost cluster: postings, distinct publication days and the gaps between consecutive days.
+
+    Gaps are taken over each cluster's distinct publication days, so the window
+    holds at most one row per calendar day however many reposts a cluster has.
+    """
+    dated = clusters.join(silver.select("url", "date_publication"), "url")
+    days = dated.where(F.col("date_publication").isNotNull()).select("cluster_id", "date_publication").distinct()
+    w = Window.partitionBy("cluster_id").orderBy("date_publication")
+    gaps = days.select("cluster_id", F.datediff("date_publication", F.lag("date_publication").over(w)).alias("gap"))
+    per = gaps.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("publication_days"), F.min("gap").alias("min_gap_days"),
+        F.avg("gap").alias("avg_gap_days"), F.max("gap").alias("max_gap_days"))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("postings"))
+    out = sizes.join(per, "cluster_id", "left").fillna(0, ["publication_days"])
+    return out.select("cluster_id", "postings", "publication_days", "min_gap_days", "avg_gap_days", "max_gap_days")
+
+
 # ---- company names ------------------------------------------------------------------------------
 
 # Legal-form and filler words dropped from company names before comparing them.
@@ -129,5 +148,11 @@ def repost_clusters_job(spark, tables_dir):
     return repost_clusters(silver_from_tables(spark, tables_dir, ("description_complete",)))
 
 
+def repost_cadence_job(spark, tables_dir):
+    """How often each repost cluster is published again, in days."""
+    silver = tables_materialize(silver_from_tables(spark, tables_dir, ("description_complete",)))
+    return repost_cadence(repost_clusters(silver), silver)
+
+
 def company_name_clusters_job(spark, tables_dir):
     return company_name_clusters(silver_from_tables(spark, tables_dir))

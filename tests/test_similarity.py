@@ -70,3 +70,17 @@ def test_company_name_clusters(spark):
     assert got["Groupe Zellige Finance Maroc"][0] == "zelige finance"
     assert got["Ocp"] == ("ocp", 1, 1) and got["OCP Group"] == ("ocp", 1, 1)
     assert None not in got and "" not in got
+
+
+def test_repost_cadence(spark):
+    import datetime as dt
+
+    from joblake.plans.similarity import repost_cadence
+    clusters = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "a"), ("d", "a"), ("x", "x"), ("y", "x")],
+                                     "url string, cluster_id string")
+    d = dt.date
+    silver_rows = spark.createDataFrame([("a", d(2026, 1, 1)), ("b", d(2026, 1, 8)), ("c", d(2026, 1, 8)),
+                                         ("d", d(2026, 1, 22)), ("x", None), ("y", None)],
+                                        "url string, date_publication date")
+    got = {r.cluster_id: tuple(r)[1:] for r in repost_cadence(clusters, silver_rows).collect()}
+    assert got == {"a": (4, 3, 7, 10.5, 14), "x": (2, 0, None, None, None)}
