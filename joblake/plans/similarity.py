@@ -138,6 +138,32 @@ def company_name_clusters(silver: DataFrame, min_chars: int = MIN_LINK_CHARS) ->
     return keyed.join(sizes, "cluster").select("entreprise", "cluster_key", "cluster_names", "postings")
 
 
+def employer_skill_profile(silver: DataFrame, k: int = 5) -> DataFrame:
+    """Per employer cluster: postings, tech share, and its k most requested teaser skills.
+
+    Spellings are grouped as in `company_name_clusters`; skills are counted per
+    (cluster, skill), ranked within the cluster, and only the k best are gathered.
+    """
+    from joblake.operators.skills import skill_hits
+
+    clusters = company_name_clusters(silver).select("entreprise", "cluster_key")
+    rows = silver.join(clusters, "entreprise")
+    stats = rows.groupBy("cluster_key").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.round(100.0 * F.count_if(F.coalesce(F.col("is_tech_job"), F.lit(False))) / F.count(F.lit(1)), 2)
+        .alias("tech_share"))
+    skills = (rows.where(F.col("description").isNotNull())
+              .select("cluster_key", F.explode(skill_hits(F.col("description"))).alias("competence"))
+              .groupBy("cluster_key", "competence").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("cluster_key").orderBy(F.col("n").desc(), F.col("competence").asc())
+    top = (skills.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
+           .groupBy("cluster_key").agg(F.array_sort(F.collect_list(F.struct("r", "competence"))).alias("t")))
+    out = stats.join(top, "cluster_key", "left")
+    return out.select("cluster_key", "postings", "tech_share",
+                      F.coalesce(F.transform("t", lambda x: x["competence"]), F.array().cast("array<string>"))
+                      .alias("top_skills"))
+
+
 # ---- jobs over a tables folder -------------------------------------------------------------
 
 def near_duplicate_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,5 +180,10 @@ def repost_cadence_job(spark, tables_dir):
     return repost_cadence(repost_clusters(silver), silver)
 
 
+def employer_skill_profile_job(spark, tables_dir):
+    """Postings, tech share and top skills of each employer, spellings grouped."""
+    return employer_skill_profile(tables_materialize(silver_from_tables(spark, tables_dir)))
+
+
 def company_name_clusters_job(spark, tables_dir):
     return company_name_clusters(silver_from_tables(spark, tables_dir))

@@ -84,3 +84,14 @@ def test_repost_cadence(spark):
                                         "url string, date_publication date")
     got = {r.cluster_id: tuple(r)[1:] for r in repost_cadence(clusters, silver_rows).collect()}
     assert got == {"a": (4, 3, 7, 10.5, 14), "x": (2, 0, None, None, None)}
+
+
+def test_employer_skill_profile(spark):
+    from joblake.plans.similarity import employer_skill_profile
+    # Made-up employers and teasers.
+    rows = [("Atlas Digital", "Python et SQL", True), ("ATLAS DIGITAL SA", "SQL, Docker", True),
+            ("Atlas Digitale", "Excel", False), ("Noria", None, False)]
+    df = spark.createDataFrame(rows, "entreprise string, description string, is_tech_job boolean")
+    got = {r.cluster_key: (r.postings, r.tech_share, r.top_skills) for r in employer_skill_profile(df).collect()}
+    assert got["atlas digital"] == (3, 66.67, ["SQL", "Docker", "Excel", "Python", "R"])
+    assert got["noria"] == (1, 0.0, [])
