@@ -32,3 +32,11 @@ def test_raw_report_reads_only_needed_columns(spark, sf0001):
 def test_top_skills_limits_before_ranking(spark, sf0001):
     p = plan(dashboards.top_skills_job(spark, sf0001))
     assert "TakeOrderedAndProject" in p or "Limit" in p
+
+
+def test_records_are_parsed_once(spark, sf0001):
+    from joblake.plans import raw_reports as rr
+
+    for df in (silver.silver_from_tables(spark, sf0001), rr.filter_tech_offers_job(spark, sf0001),
+               rr.posting_lifetime_job(spark, sf0001)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
