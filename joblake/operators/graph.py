@@ -1,10 +1,10 @@
-"""Connected components of an edge list, as iterated DataFrame joins.
+"""Connected components of an edge list by large-star and small-star steps.
 
-Every node starts labelled with itself; each round a node takes the smallest label
-among itself and its neighbours. Rounds repeat until no label changes (at most the
-graph's diameter plus one). Each round's labels are checkpointed to the folder named
-by `spark.checkpoint.dir`, cutting the lineage so a lost executor recomputes one
-round, not the whole loop.
+A large-star step links each node's larger neighbours to the smallest node around it, a small-star
+step links its smaller neighbours to the smallest of them. Both keep the components, and alternating
+them turns every component into a star around its smallest node in a number of rounds that grows with the
+logarithm of the component's size, long chains included. Each step's edges are checkpointed to the folder
+named by `spark.checkpoint.dir`, so a lost executor repeats one step and joins can split hot nodes.
 """
 
 from __future__ import annotations
@@ -12,22 +12,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joblake.sources.tables import materialize
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def _least(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("hi").agg(F.min("lo").alias("least")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    least = _least(edges).withColumnRenamed("hi", "lo")
+    return materialize(edges.join(least, "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = _least(edges)
+    moved = edges.join(least, "hi").where("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return materialize(moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct())
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(hi, lo): every node of `edges (src, dst)` but the smallest of its component, with that smallest node."""
+    edges = materialize(edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+    before, state = None, _state(edges)
+    while state != before:
+        edges = _small_star(_large_star(edges))
+        before, state = state, _state(edges)
+    return edges
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """(node, component): component is the smallest node of its connected component.
 
     `nodes` has one column `node`; `edges` has columns `src` and `dst` (any direction).
     """
-    spark = nodes.sparkSession
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct().checkpoint()
-    while True:
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    stars = component_stars(edges).withColumnRenamed("hi", node)
+    return nodes.select(node).distinct().join(stars, node, "left").select(node, F.coalesce("lo", node).alias("component"))
