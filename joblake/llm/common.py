@@ -11,6 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -142,3 +143,9 @@ class TextEncoder:
             if full or len(part) > _MEMO_CHARS:
                 del self.memo[part]
         return out
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_text: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that they share the words it remembers."""
+    return TextEncoder(tokenizer_text)

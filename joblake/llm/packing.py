@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import TextEncoder, documents, text_slices, tokenizer_json
+from joblake.llm.common import documents, text_encoder, text_slices, tokenizer_json
 from joblake.session import ship_package
 from joblake.sources.tables import materialize
 
@@ -44,7 +44,7 @@ def tokenize(docs: DataFrame, tokenizer_text: str, end_id: int = END_ID) -> Data
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer.value)
+        encoder = text_encoder(tokenizer.value)
         kind = _id_type(encoder.tokenizer.get_vocab_size())
         for part in text_slices(batches):
             ids = [np.append(np.frombuffer(encoder.encode(x.as_py()), "<u4"), np.uint32(end_id)).astype(kind)

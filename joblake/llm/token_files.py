@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import TextEncoder, documents, text_slices, tokenizer_json
+from joblake.llm.common import documents, text_encoder, text_slices, tokenizer_json
 from joblake.session import ship_package
 from joblake.sources.tables import new_run_dir
 
@@ -147,7 +147,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_text: str, end_id:
         writer = None
         for batch in text_slices(batches):
             if writer is None:
-                encoder = TextEncoder(tokenizer.value)
+                encoder = text_encoder(tokenizer.value)
                 size = encoder.tokenizer.get_vocab_size()
                 writer = IdFileWriter(system.open_output_stream(path), max(size - 1, end_id, 1).bit_length())
                 writer.__enter__()
