@@ -1,8 +1,8 @@
 """License notices in texts: fixed phrases, and lines that contain most words of a notice template.
 
 The template search is an exact set-similarity join between the lines of all texts and the templates. A line matches if it has
-at least MIN_CONTAINMENT of a template's distinct words. Words are ordered by how many lines of the corpus have them, the rarest
-first. If a line and a template share enough words, they share one among the first few of each (prefix filter),
+at least MIN_CONTAINMENT of a template's distinct words. Words are ordered by how many lines of the corpus have them, the
+rarest first; lines with too few of the templates' words for any template aren't counted. If a line and a template share enough words, they share one among the first few of each (prefix filter),
 the line has enough of the templates' words in all (length filter), and enough words follow the shared one in both
 (positional filter). Only pairs that pass are compared in full. Words in no template can't be shared, so lines are cut
 down to the others before any join. All steps are DataFrame expressions.
@@ -14,6 +14,7 @@ empty result.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from joblake.llm.common import documents, join_checked
 from joblake.sources.tables import materialize
 
-_GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"  # characters that are in no word
-WORD = f"[^{_GAP}]+"
+_LETTER = r"[\p{Alnum}[^\p{ASCII}]]"
+WORD = f"{_LETTER}+"
 #: Phrases that name a license, and its label.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 MIN_CONTAINMENT = 0.8
@@ -47,12 +48,9 @@ TEMPLATES = (
 )
 
 
-def _phrase(words: str) -> str:
-    return f"[{_GAP}]+".join(words.split())
-
-
 def _places(phrases) -> str:
-    return f"(?<![^{_GAP}])(?:{'|'.join(map(_phrase, phrases))})(?![^{_GAP}])"
+    gap = r"[\p{ASCII}&&[^\p{Alnum}]]+"
+    return f"(?<!{_LETTER})(?:{'|'.join(gap.join(p.split()) for p in phrases)})(?!{_LETTER})"
 
 
 def n_words(text: Column) -> Column:
@@ -65,48 +63,48 @@ def with_phrases(docs: DataFrame) -> DataFrame:
     first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(f"(?i){any_}")) - 1)
     last = F.regexp_extract(text, f"(?is)^(.*){any_}", 1)
     names = [F.when(F.regexp_like(text, F.lit(f"(?i){_places([p])}")), F.lit(label)) for p, label in PHRASES.items()]
-    counted = docs.withColumns({"n_words": n_words(text), "n_base": F.regexp_count(text, F.lit(f"(?i){any_}")).cast("bigint")})
+    longest, lower = {max(p.split(), key=len) for p in PHRASES}, F.lower(text)
+    possible = reduce(Column.__or__, [lower.contains(w) for w in sorted(longest)])  # spares most texts the search
+    n_base = F.when(possible, F.regexp_count(text, F.lit(f"(?i){any_}"))).otherwise(0).cast("bigint")
+    counted = docs.withColumns({"n_words": n_words(text), "n_base": n_base})
     some = F.col("n_base") > 0
     return counted.withColumns({
         "first_word": F.when(some, n_words(first)), "last_word": F.when(some, n_words(last)),
         "base_names": F.when(some, F.array_compact(F.array(*names))).otherwise(F.array().cast("array<string>"))})
 
 
-def lines_by_known_words(docs: DataFrame, words: list[str]) -> Column:
-    """By line of the text, those of `words` that it has, in their order."""
-    known = F.array(*map(F.lit, words))
-    return F.transform(F.split(F.lower("text"), "\n"),
-                       lambda line: F.array_intersect(known, F.regexp_extract_all(line, F.lit(WORD), F.lit(0))))
-
-
 def template_matches(docs: DataFrame, templates=TEMPLATES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(doc_id, text_hash, names, containment): labels of all templates that lines of a text contain, and the best share."""
-    spark = docs.sparkSession
-    table = spark.createDataFrame(list(enumerate(templates)), "template int, notice struct<label: string, text: string>")
-    table = table.select("template", "notice.label", F.array_distinct(
-        F.regexp_extract_all(F.lower("notice.text"), F.lit(WORD), F.lit(0))).alias("words"))
-    words = sorted({w for r in table.collect() for w in r.words})
-    found = docs.select(F.explode(F.flatten(lines_by_known_words(docs, words))).alias("word"))
-    times = {r[0]: r[1] for r in found.groupBy("word").count().collect()}
-    words.sort(key=lambda w: (times.get(w, 0), w))
-
-    order = F.array(*map(F.lit, words))
-    needed = F.ceil(F.size("words") * min_containment - 1e-9).cast("int")
-    table = table.withColumns({"words": F.array_intersect(order, "words"), "needed": needed})
-    least = min(math.ceil(len(r.words) * min_containment - 1e-9) for r in table.collect())
-    index = table.select("template", "label", F.col("words").alias("notice"), "needed", F.posexplode("words").alias("at", "word")) \
-        .where(F.col("at") <= F.size("notice") - F.col("needed"))
-
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(
-        lines_by_known_words(docs, words), lambda w: F.size(w) >= least).alias("lines")).where(F.size("lines") > 0)
-    lines = lines.select("doc_id", "text_hash", F.explode(F.array_distinct("lines")).alias("line"))
-    lines = lines.select("*", F.posexplode("line").alias("line_at", "word")).where(F.col("line_at") <= F.size("line") - least)
-    rest = F.least(F.size("line") - F.col("line_at"), F.size("notice") - F.col("at"))
+    def distinct_words(text):
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+
+    table = docs.sparkSession.createDataFrame(
+        [(i, label, text) for i, (label, text) in enumerate(templates)], "template int, label string, text string")
+    notices = table.select("template", "label", distinct_words("text").alias("notice")).collect()
+    needed = {r.template: math.ceil(len(r.notice) * min_containment - 1e-9) for r in notices}
+    least, known = min(needed.values()), sorted({w for r in notices for w in r.notice})
+
+    # Lines with too few words of any template go before anything else is done with them.
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.select("doc_id", "text_hash", F.explode(F.array(
+        F.array_intersect(F.array(*map(F.lit, known)), distinct_words("line")))).alias("line")).where(F.size("line") >= least)
+    lines = materialize(lines)
+    times = dict(lines.select(F.explode("line").alias("word")).groupBy("word").count().collect())
+    order = sorted(known, key=lambda w: (times.get(w, 0), w))
+    place = {w: i for i, w in enumerate(order)}
+
+    index = docs.sparkSession.createDataFrame(
+        [(r.label, notice, needed[r.template], at, word) for r in notices
+         for notice in [sorted(r.notice, key=place.get)] for at, word in enumerate(notice[:len(notice) - needed[r.template] + 1])],
+        "label string, notice array<string>, needed int, at int, word string")
+    ordered = lines.withColumn("line", F.array_intersect(F.array(*map(F.lit, order)), "line"))
+    prefixes = ordered.select("*", F.posexplode("line").alias("line_at", "word"))
+    after = F.least(F.size("line") - F.col("line_at"), F.size("notice") - F.col("at"))
     shared = F.size(F.array_intersect("line", "notice"))
-    return lines.join(F.broadcast(index), "word").where(
-        (F.size("line") >= F.col("needed")) & (F.col("line_at") <= F.size("line") - F.col("needed")) & (rest + F.least(
-            "line_at", "at") >= F.col("needed"))).where(shared >= F.col("needed")).groupBy("doc_id", "text_hash").agg(
-        F.collect_set("label").alias("names"), F.max(shared / F.size("notice")).alias("containment"))
+    return prefixes.join(F.broadcast(index), "word").where(
+        (F.size("line") >= F.col("needed")) & (F.col("line_at") <= F.size("line") - F.col("needed"))
+        & (F.least("line_at", "at") + after >= F.col("needed"))).where(shared >= F.col("needed")).groupBy(
+        "doc_id", "text_hash").agg(F.collect_set("label").alias("names"), F.max(shared / F.size("notice")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
