@@ -19,13 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joblake.session import ship_package
 from joblake.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
+BATCH_ROWS = 1000
 #: Rows up to which the smaller side of a join is sent to every executor.
 MAX_BROADCAST_ROWS = 200_000
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Makes the package importable on executors and lets at most BATCH_ROWS rows travel to Python at once.
+
+    The session's default of 10,000 rows a batch suits short rows; texts of that many documents can fill an executor.
+    """
+    ship_package(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from joblake.llm.common import documents, join_checked
-from joblake.session import ship_package
+from joblake.llm.common import documents, join_checked, prepare_workers
 from joblake.sources.tables import materialize
 
 PRIMES = (2_147_483_647, 2_147_483_629)
@@ -70,6 +69,10 @@ def fingerprint(text: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
+#: Keeps Spark from moving the function into a join's filter as well, where it would run a second time.
+fingerprint_once = fingerprint.asNondeterministic()
+
+
 def _unequal_groups(docs: DataFrame, groups: DataFrame, fingerprinted) -> DataFrame:
     """Fingerprint groups whose texts differ somewhere.
 
@@ -83,9 +86,9 @@ def _unequal_groups(docs: DataFrame, groups: DataFrame, fingerprinted) -> DataFr
         F.min(chunk).alias("a"), F.max(chunk).alias("b")).where("a != b").select("print", "length").distinct()
 
 
-def mark_duplicates(docs: DataFrame, fingerprint_of=fingerprint) -> DataFrame:
+def mark_duplicates(docs: DataFrame, fingerprint_of=fingerprint_once) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256), one row per input row."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def fingerprinted(d):
         return d.withColumns({"print": fingerprint_of("text"), "length": F.octet_length("text")})

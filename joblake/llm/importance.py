@@ -20,8 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, in_fold, text_slices
-from joblake.session import ship_package
+from joblake.llm.common import documents, in_fold, prepare_workers, text_slices
 from joblake.sources.tables import materialize, read_table
 
 BUCKETS = 1 << 15
@@ -49,7 +48,7 @@ def _hashed(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def count_buckets(texts: DataFrame) -> np.ndarray:
     """Occurrences by bucket over all texts; each task sends one row a bucket."""
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, dtype=np.int64)
@@ -71,7 +70,7 @@ def with_log_importance(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for part in text_slices(batches):
             of, bucket = _hashed(part.column("text"))
             sums = np.bincount(of, weights[bucket.astype(np.int64)], part.num_rows)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sums)], ["doc_id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sums, pa.float64())], ["doc_id", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, log_weight double")

@@ -22,8 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, in_fold, text_slices
-from joblake.session import ship_package
+from joblake.llm.common import documents, in_fold, prepare_workers, text_slices
 from joblake.sources.tables import materialize
 
 PIECES_FILE = "piece_bpe_32k.model"
@@ -154,7 +153,7 @@ def learn(labelled: DataFrame, vocab: list[str], documents_each: int = TRAIN_DOC
 
     Of each language, about `documents_each` documents are used, those first by a hash of doc_id.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     langs = sorted(sizes)
@@ -200,7 +199,7 @@ def _count_pieces(vocab: list[str], langs: list[str], rates: np.ndarray):
 
 def predict(docs: DataFrame, vocab: list[str], langs: list[str], rates: np.ndarray) -> DataFrame:
     """`docs (doc_id, text, ...)` without text, with lang_pred and score, the language's share of the likelihood."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

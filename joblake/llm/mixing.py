@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, join_checked
-from joblake.session import ship_package
+from joblake.llm.common import documents, join_checked, prepare_workers
 from joblake.sources.tables import materialize
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -99,7 +98,7 @@ def _rounded(max_copies: int):
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """(doc_id, size, source_size, target, copies, taken), one row per input row."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # empty: no source
     rows = materialize(docs.select("doc_id", key.alias("source_key"), n_words(F.col("text")).alias("size")))
     cells = materialize(rows.groupBy("source_key", "size").agg(F.count("*").alias("n")))

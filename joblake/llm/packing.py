@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, text_encoder, text_slices, tokenizer_json
-from joblake.session import ship_package
+from joblake.llm.common import documents, prepare_workers, text_encoder, text_slices, tokenizer_json
 from joblake.sources.tables import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -40,7 +39,7 @@ _FIRST_SHARD_SEQUENCE = 1 << 62
 
 def tokenize(docs: DataFrame, tokenizer_text: str, end_id: int = END_ID) -> DataFrame:
     """(doc_id, n, ids): each document's ids in as few bytes as the vocabulary needs, two or four each."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

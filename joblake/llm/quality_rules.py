@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
-from joblake.llm.common import documents, join_checked
-from joblake.session import ship_package
+from joblake.llm.common import documents, join_checked, prepare_workers
 from joblake.sources.tables import materialize
 
 MIN_WORDS = 50
@@ -68,12 +67,16 @@ def _counts(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(table[:, i]) for i in range(len(COUNTS))], names=list(COUNTS))
 
 
+#: Keeps Spark from moving the function into a filter as well, where it would run a second time.
+_counts_once = _counts.asNondeterministic()
+
+
 def with_counts(docs: DataFrame, into: str = "rule_counts") -> DataFrame:
     """`docs` with a struct of COUNTS and `base_failed`."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     n, again = F.col(f"{into}.n_words"), F.col(f"{into}.n_repeat_words")
     failed = (n < MIN_WORDS) | (again > n * MAX_REPEATED_SHARE)
-    return docs.withColumn(into, _counts("text")).withColumn(into, F.col(into).withField("base_failed", failed))
+    return docs.withColumn(into, _counts_once("text")).withColumn(into, F.col(into).withField("base_failed", failed))
 
 
 def host_verdicts(judged: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:

@@ -28,9 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, join_checked, text_slices
+from joblake.llm.common import documents, join_checked, prepare_workers, text_slices
 from joblake.operators.graph import component_stars
-from joblake.session import ship_package
 from joblake.sources.tables import materialize
 
 SHINGLE_WORDS = 3
@@ -84,7 +83,7 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, bits): the fingerprint as a signed 64-bit integer."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

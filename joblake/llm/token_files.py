@@ -27,8 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, text_encoder, text_slices, tokenizer_json
-from joblake.session import ship_package
+from joblake.llm.common import documents, prepare_workers, text_encoder, text_slices, tokenizer_json
 from joblake.sources.tables import new_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -135,7 +134,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_text: str, end_id:
     all files before it.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     tokenizer = spark.sparkContext.broadcast(tokenizer_text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, in_fold, text_slices
-from joblake.session import ship_package
+from joblake.llm.common import documents, in_fold, prepare_workers, text_slices
 from joblake.sources.tables import materialize, read_table
 
 #: About so many labelled documents are learned from.
@@ -40,11 +39,11 @@ SUBSTITUTES = ("013457@$", "oieastas")
 
 def _folding() -> dict[int, str]:
     table = {i: " " for i in range(128) if not chr(i).isalnum()}
-    for i in range(0xFF01, 0xFF5F):  # full-width forms
-        table[i] = chr(i - 0xFEE0).lower()
     table |= {i: "" for i in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)}  # invisible
     for seen, meant in (LOOKALIKES, SUBSTITUTES):
         table |= {ord(a): b for a, b in zip(seen, meant, strict=True)}
+    for i in range(0xFF01, 0xFF5F):  # full-width forms
+        table[i] = table.get(i - 0xFEE0, chr(i - 0xFEE0))
     return table
 
 
@@ -184,7 +183,7 @@ def _with_density(docs: DataFrame, weights: dict[str, float], exceptions: list[s
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str] = ()) -> DataFrame:
     """(doc_id, held_out, score, predicted); `labels` has (doc_id, toxic). Labels of the held-out fold aren't used."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     held_out = in_fold(F.col("doc_id"), FOLDS, HELD_OUT_FOLD)
     known = labels.where(~held_out & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     share = min(1.0, TRAIN_DOCUMENTS / max(known.count(), 1))
