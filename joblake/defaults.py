@@ -11,11 +11,6 @@ from __future__ import annotations
 SOURCE_NAME = "emplois.example"
 SITE_ROOT = "https://emplois.example"
 
-# Search keywords the collector runs every day, 5 result pages each.
-SEARCH_KEYWORDS = (
-    "cloud", "data", "devops", "développeur", "informatique", "ingenieur", "java", "python",
-)
-
 # Collector's tech keywords: an offer is tech when one occurs in its lower-cased text.
 TECH_KEYWORDS = (
     "data engineer", "data scientist", "big data", "machine learning", "ia", "intelligence artificielle",

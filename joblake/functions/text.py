@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they stay inside whole-stage code generat
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -77,3 +79,12 @@ def found_terms(text: Column, terms) -> Column:
     arr = F.array(*[F.lit(t.lower()) for t in terms])
     return F.transform(F.array(F.lower(F.coalesce(text, F.lit("")))),
                        lambda low: F.filter(arr, lambda t: F.contains(low, t)))[0]
+
+
+_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+_DIGIT_VALUES = "".join(str(unicodedata.decimal(c)) for c in _DIGITS)
+
+
+def ascii_digits(text: Column) -> Column:
+    """The text with the decimal digits of all scripts written as 0 to 9."""
+    return F.translate(text, _DIGITS, _DIGIT_VALUES)

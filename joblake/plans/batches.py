@@ -59,10 +59,8 @@ def merge_summary(file_report: DataFrame, source: str = D.SOURCE_NAME) -> DataFr
 
 
 def record_json(df: DataFrame) -> Column:
-    """The offer as JSON text: its written text when carried along, else the parsed record."""
-    if "record_text" in df.columns:
-        return F.coalesce(F.col("record_text"), F.to_json("record"))
-    return F.to_json("record")
+    """The offer as JSON text: as its file has it when carried along, else from the parsed record."""
+    return F.col("record_text") if "record_text" in df.columns else F.to_json("record")
 
 
 def write_merged_snapshot(merged: DataFrame, summary: DataFrame, folder: str) -> None:
@@ -82,7 +80,7 @@ def validate_batch_files(parsed: DataFrame) -> DataFrame:
         (F.count_if(non_empty(F.col("url"))) - F.count_distinct(F.when(non_empty(F.col("url")), F.col("url"))))
         .alias("duplicate_url"))
     status = (F.when(~F.col("is_batch"), F.lit("ignored"))
-              .when(F.col("doc").isNull(), F.lit("malformed"))
+              .when(~F.col("is_json"), F.lit("malformed"))
               .when(F.col("offres").isNull(), F.lit("no_offres"))
               .otherwise(F.lit("ok")))
     files = parsed.select("file_name", status.alias("status"),
@@ -120,8 +118,8 @@ def keyword_overlap(offers: DataFrame) -> DataFrame:
                                     lambda b: F.struct(a.alias("keyword_a"), b.alias("keyword_b")))))).alias("p"))
     shared = pairs.groupBy("p.keyword_a", "p.keyword_b").agg(F.count(F.lit(1)).alias("shared_urls"))
     sizes = url_kw.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
-    a = F.broadcast(sizes.select(F.col("keyword").alias("keyword_a"), F.col("n").alias("na")))
-    b = F.broadcast(sizes.select(F.col("keyword").alias("keyword_b"), F.col("n").alias("nb")))
+    a = sizes.select(F.col("keyword").alias("keyword_a"), F.col("n").alias("na"))
+    b = sizes.select(F.col("keyword").alias("keyword_b"), F.col("n").alias("nb"))
     out = shared.join(a, "keyword_a").join(b, "keyword_b")
     jac = ratio(F.col("shared_urls"), F.col("na") + F.col("nb") - F.col("shared_urls"))
     return out.select("keyword_a", "keyword_b", "shared_urls", jac.alias("jaccard"))
@@ -223,7 +221,7 @@ def merge_batch_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = _parsed(spark, tables_dir)
     run = tables.new_run_dir(spark, "merge")
     write_quarantine(malformed_batches(parsed), f"{run}/quarantine")
-    merged = merge_offers(unnest_offers(readable_batches(parsed), keep_text=True))
+    merged = merge_offers(unnest_offers(readable_batches(parsed)))
     write_merged_snapshot(merged, merge_summary(merge_file_report(parsed, merged)), f"{run}/snapshot")
     return merged.select("url", "file_name", "pos", "titre", "scraped_at_text")
 

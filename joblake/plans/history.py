@@ -16,7 +16,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joblake.functions.records import utc_day
 from joblake.plans.raw_reports import with_fields
 from joblake.sources import tables
 
@@ -164,47 +163,38 @@ def merge_into_silver(stored_path: str, incoming: DataFrame, buckets: int = SILV
         # At most `buckets` values: the touched buckets prune the stored table at planning time.
         touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     if touched:
-        stored = spark.read.parquet(stored_path).where(F.col("bucket").isin(touched))
+        stored = spark.read.schema(incoming.schema).parquet(stored_path).where(F.col("bucket").isin(touched))
         _write_buckets(keep_latest_per_url(stored.unionByName(incoming)), stored_path)
 
 
 def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_before: str,
                        buckets: int = SILVER_BUCKETS) -> DataFrame:
-    """Builds silver from rows loaded before `start_before`, then merges later rows day by day.
+    """Builds silver from rows loaded before `start_before` once, and merges the rows loaded since the last run.
 
-    Later rows are standardized once into a staged table (with their load day); every
-    daily batch then reads its day from it. The last merged load time is stored beside
-    the table after every batch, so a restart continues with the next day.
+    The largest load time merged so far is stored beside the table after each merge. The next run starts from
+    that time itself, as more rows may have been loaded in the same instant; merging a row again changes nothing.
     """
     from joblake.operators.cities import CheckedSeed
     from joblake.plans.silver import build_silver, record_rows, standardize
 
     spark = raw.sparkSession
     aliases = aliases if isinstance(aliases, CheckedSeed) else CheckedSeed(aliases)
-    table, state, staged_path = f"{root}/silver_jobs", f"{root}/_state", f"{root}/_staged"
+    table, state = f"{root}/silver_jobs", f"{root}/_state"
     cutoff = F.lit(start_before).cast("timestamp")
-    try:
-        done = spark.read.parquet(state).agg(F.max("merged_through")).first()[0]
-    except Exception:
-        done = None
-    if done is None:
-        first = build_silver(raw.where(F.col("loaded_at") < cutoff), aliases)
+    first = build_silver(raw.where(F.col("loaded_at") < cutoff), aliases)
+    if not tables.path_exists(spark, state):
         _write_buckets(first.withColumn("bucket", url_bucket(F.col("url"), buckets)), table)
         spark.range(1).select(cutoff.alias("merged_through")).write.mode("overwrite").parquet(state)
-        done = spark.read.parquet(state).first()[0]
-    later = raw.where(F.col("loaded_at") >= F.lit(done))
-    rows = record_rows(later).where(F.col("url").isNotNull())
-    staged = (standardize(rows, aliases).withColumn("load_day", utc_day("loaded_at"))
-              .withColumn("bucket", url_bucket(F.col("url"), buckets)))
-    staged.write.mode("overwrite").partitionBy("load_day").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    # One row per load day with the buckets it touches (days x buckets values at most).
-    plan = staged.groupBy("load_day").agg(F.array_sort(F.collect_set("bucket")).alias("b")).orderBy("load_day")
-    for day, touched in [(r[0], r[1]) for r in plan.collect()]:
-        merge_into_silver(table, staged.where(F.col("load_day") == F.lit(day)).drop("load_day"), buckets, touched)
-        end = F.concat(F.date_add(F.lit(day), 1).cast("string"), F.lit("T00:00:00Z")).cast("timestamp")
-        spark.range(1).select(end.alias("merged_through")).write.mode("append").parquet(state)
-    return spark.read.parquet(table).drop("bucket")
+    done = spark.read.parquet(state).agg(F.max("merged_through")).scalar()
+    later = raw.where(F.col("loaded_at") >= done)
+    newest = later.agg(F.max("loaded_at").alias("merged_through")).where("merged_through IS NOT NULL")
+    newest = tables.materialize(newest)
+    if not newest.isEmpty():
+        until = newest.select("merged_through").scalar()
+        rows = record_rows(later.where(F.col("loaded_at") <= until)).where(F.col("url").isNotNull())
+        merge_into_silver(table, tables.materialize(standardize(rows, aliases)), buckets)
+        newest.write.mode("append").parquet(state)
+    return spark.read.schema(first.schema).parquet(table)  # given, as a table without rows has no file to tell it
 
 
 def silver_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

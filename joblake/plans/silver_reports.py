@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from joblake import defaults as D
 from joblake.functions.rules import extract_salary_text
-from joblake.functions.text import found_terms
+from joblake.functions.text import ascii_digits, found_terms
 from joblake.operators.skills import skill_hits
 from joblake.plans.dashboards import ratio, top_k
 from joblake.plans.gold import build_gold_jobs, build_gold_skills
@@ -34,7 +34,7 @@ def salary_amounts(silver_full: DataFrame) -> DataFrame:
     text = extract_salary_text(F.col(f"raw_{FULL_TEXT}"))
     rows = silver_full.select("job_id", "url", text.alias("salaire_texte"), "description")
     rows = rows.where(F.col("salaire_texte").isNotNull())
-    amount = F.regexp_replace("salaire_texte", r"[^0-9]", "").try_cast("bigint")
+    amount = F.regexp_replace(ascii_digits(F.col("salaire_texte")), r"[^0-9]", "").try_cast("bigint")
     return rows.select("job_id", "url", "salaire_texte", amount.alias("salaire_mad"), "description")
 
 

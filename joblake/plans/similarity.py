@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,8 +84,7 @@ MIN_LINK_CHARS = 6
 def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base letter plus combining marks, and that letter."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x2000):
-        ch = chr(cp)
+    for ch in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
         if base != ch and len(base) == 1:
             src.append(ch)

@@ -2,17 +2,21 @@
 
 A batch file is one JSON document `{"meta": {...}, "offres": [offer, ...]}`. Files
 arrive either as a folder (read whole-file with `wholetext`) or as rows of
-(file_name, body); both go through the same parser. Each body is parsed once into
-a VARIANT; offers are unnested with their array position, which records the
-order the collector wrote them in. Unknown offer keys survive in `record`.
+(file_name, body); both go through the same parser. A body of any size is validated as
+a whole and cut into its offers' original texts; offers are unnested with their array position,
+which records the order the collector wrote them in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake import defaults as D
+from joblake.session import ship_package
 
 # Whole-name, case-sensitive form of the batch glob `offres_tech_*.json`.
 BATCH_NAME_REGEX = r"\Aoffres_tech_.*\.json\z"
@@ -36,31 +40,45 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = D.BATCH_FI
                      F.col("value").alias("body"))
 
 
+PARSED_COLUMNS = "is_json boolean, keyword string, offres array<struct<text: string, unique_keys: string>>"
+
+
+def _parse_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from joblake.functions.batch_json import split_batch
+
+    kind = pa.list_(pa.struct([("text", pa.string()), ("unique_keys", pa.string())]))
+    for batch in batches:
+        for i in range(batch.num_rows):  # one file at a time, as a body may be large
+            row = batch.slice(i, 1)
+            body = row.column("body")[0].as_py() if row.column("is_batch")[0].as_py() else None
+            is_json, keyword, offers = split_batch(body) if body is not None else (False, None, None)
+            offers = offers and [{"text": t, "unique_keys": u} for t, u in offers]
+            yield pa.RecordBatch.from_arrays(
+                [*(row.column(c) for c in ("file_name", "landed_at", "is_batch")), pa.array([is_json]),
+                 pa.array([keyword], pa.string()), pa.array([offers], kind)],
+                ["file_name", "landed_at", "is_batch", "is_json", "keyword", "offres"])
+
+
 def parse_batch_files(files: DataFrame) -> DataFrame:
-    """Per file: name, landing time, whether it is a batch, its parsed document.
+    """Per file: name, landing time, whether it is a batch, and its contents.
 
-    Columns: file_name, landed_at, is_batch, doc (VARIANT, NULL when not valid JSON),
-    keyword, offres (array of VARIANT, NULL when missing, null or not an array).
+    Columns: file_name, landed_at, is_batch, is_json (false for other files and invalid JSON), keyword,
+    offres (the offers' original texts, NULL when missing, null or not an array).
     """
-    doc = F.try_parse_json(F.col("body"))
+    ship_package(files.sparkSession)
     landed = F.col("landed_at") if "landed_at" in files.columns else F.lit(None).cast("timestamp")
-    parsed = files.select("file_name", landed.alias("landed_at"),
-                          is_batch_name(F.col("file_name")).alias("is_batch"), doc.alias("doc"), "body")
-    return parsed.select(
-        "*",
-        F.try_variant_get("doc", "$.meta.keyword", "string").alias("keyword"),
-        F.try_variant_get("doc", "$.offres", "array<variant>").alias("offres"),
-    )
+    named = files.select("file_name", landed.alias("landed_at"), is_batch_name(F.col("file_name")).alias("is_batch"), "body")
+    return named.mapInArrow(_parse_bodies, f"file_name string, landed_at timestamp, is_batch boolean, {PARSED_COLUMNS}")
 
 
 def readable_batches(parsed: DataFrame) -> DataFrame:
     """Files that are read: a batch name and a valid JSON body."""
-    return parsed.where(F.col("is_batch") & F.col("doc").isNotNull())
+    return parsed.where(F.col("is_batch") & F.col("is_json"))
 
 
 def malformed_batches(parsed: DataFrame) -> DataFrame:
     """Batch-named files whose body is not valid JSON: (file_name, reason)."""
-    return parsed.where(F.col("is_batch") & F.col("doc").isNull()).select(
+    return parsed.where(F.col("is_batch") & ~F.col("is_json")).select(
         "file_name", F.lit("malformed JSON").alias("reason"))
 
 
@@ -74,30 +92,18 @@ def has_key(record: Column, key: str) -> Column:
     return F.try_variant_get(record, f"$.{key}", "variant").isNotNull()
 
 
-def unnest_offers(readable: DataFrame, keep_text: bool = False) -> DataFrame:
-    """One row per offer: file_name, landed_at, pos, keyword, url, titre, scraped_at_text, record.
+def unnest_offers(readable: DataFrame) -> DataFrame:
+    """One row per offer: file_name, landed_at, pos, keyword, url, titre, scraped_at_text, record, record_text.
 
-    With `keep_text`, also `record_text`: the offer's JSON text with its keys in their
-    written order (the VARIANT keeps keys sorted). It costs a second parse of the body,
-    so only loads that store whole records ask for it.
+    `record_text` is the offer exactly as the file has it; `record` is its parsed form, for reading single keys.
     """
-    if keep_text:
-        texts = F.from_json("body", "struct<offres: array<string>>").getField("offres")
-        # If the text parse fails where the VARIANT parse did not, keep the offers without text.
-        texts = F.coalesce(texts, F.transform("offres", lambda o: F.lit(None).cast("string")))
-        rows = readable.select("file_name", "landed_at", "keyword", F.posexplode(
-            F.arrays_zip(F.col("offres").alias("record"), texts.alias("record_text"))).alias("pos", "o"))
-        rows = rows.select("file_name", "landed_at", "keyword", "pos", F.col("o.record").alias("record"),
-                           F.col("o.record_text").alias("record_text"))
-    else:
-        rows = readable.select("file_name", "landed_at", "keyword",
-                               F.posexplode("offres").alias("pos", "record"))
-    extra = ["record_text"] if keep_text else []
+    rows = readable.select("file_name", "landed_at", "keyword", F.posexplode("offres").alias("pos", "offer"))
+    rows = rows.withColumn("record", F.try_parse_json(F.coalesce("offer.unique_keys", "offer.text")))
     return rows.select("file_name", "landed_at", F.col("pos").cast("int").alias("pos"), "keyword",
                        offer_text(F.col("record"), "url").alias("url"),
                        offer_text(F.col("record"), "titre").alias("titre"),
                        offer_text(F.col("record"), "scraped_at").alias("scraped_at_text"),
-                       "record", *extra)
+                       "record", F.col("offer.text").alias("record_text"))
 
 
 def read_offer_batches(files: DataFrame) -> DataFrame:

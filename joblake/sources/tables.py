@@ -78,17 +78,39 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Stores an intermediate result once so every later branch reads it instead of recomputing it.
 
-    Uses a reliable `checkpoint()` into the folder named by `spark.checkpoint.dir`
-    (which also cuts the lineage); without that setting the result is persisted.
+    Uses a reliable `checkpoint()` into the folder named by `spark.checkpoint.dir`, which also cuts the
+    lineage, so losing an executor loses no result.
     """
-    spark = df.sparkSession
-    has_dir = bool(spark.conf.get("spark.checkpoint.dir", None)) or \
-        spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
-    if has_dir:
-        if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df.persist()
+    context = df.sparkSession.sparkContext
+    if context._jsc.sc().getCheckpointDir().isEmpty():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """(file system, path) for a path in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, found = _hadoop_path(spark, path)
+    return system.exists(found)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder has finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def move_into_table(spark: SparkSession, source: str, table: str) -> None:
+    """Moves the Parquet files of a written folder beside those of a table. Repeating it moves what is left."""
+    system, folder = _hadoop_path(spark, source)
+    target = _hadoop_path(spark, table)[1]
+    for status in system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "part-*")):
+        file = status.getPath()
+        if not system.rename(file, spark._jvm.org.apache.hadoop.fs.Path(target, file.getName())):
+            raise RuntimeError(f"{file} could not be moved to {table}")
 
 
 CITY_SEED_CSV_SCHEMA = "ville_raw STRING, ville_normalisee STRING, region STRING"

@@ -19,6 +19,7 @@ from joblake.plans import batches
 from joblake.sources.batches import (
     malformed_batches, offer_text, parse_batch_files, readable_batches, unnest_offers, write_quarantine,
 )
+from joblake.sources.tables import is_written, move_into_table, path_exists
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,10 +49,9 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def _read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """Rows written by earlier micro-batches (all, or those with a lower batch id)."""
-    try:
-        df = spark.read.option("basePath", root).parquet(root)
-    except Exception:
+    if not path_exists(spark, root):
         return None
+    df = spark.read.option("basePath", root).parquet(root)
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
@@ -65,14 +65,10 @@ def _id_base(spark: SparkSession, raw_path: str, state_dir: str, batch_id: int)
     trigger never rescans the raw table and a replayed micro-batch gets the same ids.
     """
     start = f"{state_dir}/id_start"
-    try:
-        base = spark.read.parquet(start).first()[0]
-    except Exception:
-        base = None
-    if base is None:
+    if not is_written(spark, start):
         raw = spark.read.parquet(raw_path).agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()[0]
         spark.createDataFrame([(int(raw),)], "id bigint").write.mode("overwrite").parquet(start)
-        base = spark.read.parquet(start).first()[0]
+    base = spark.read.parquet(start).first()[0]
     earlier = _read_batches(spark, f"{state_dir}/max_ids", before=batch_id)
     if earlier is not None:
         prev = earlier.agg(F.max("max_id")).first()[0]
@@ -86,10 +82,10 @@ def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_di
     """Appends every valid offer of newly landed files to the raw table exactly once.
 
     Offers need a non-empty url; those with an unreadable scraped_at and malformed
-    files go to quarantine folders. Raw rows of micro-batch n are written to
-    `raw_path/ingest_batch_id=n`, ids continuing above every id written before it,
-    and a log (file_name, pos, id, url, scraped_at, source) goes to the state folder.
-    Returns the whole log.
+    files go to quarantine folders. A micro-batch's raw rows are written once to the state
+    folder, ids continuing above every id written before, and their files then moved beside
+    those of the raw table. A repeated micro-batch moves only what is left. A log
+    (file_name, pos, id, url, scraped_at, source) stays in the state folder. Returns the whole log.
     """
     log_root = f"{state_dir}/log"
 
@@ -97,7 +93,7 @@ def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_di
         s = files.sparkSession
         parsed = parse_batch_files(files).persist()
         write_quarantine(malformed_batches(parsed), _batch_dir(f"{state_dir}/quarantine_files", batch_id))
-        offers = unnest_offers(readable_batches(parsed), keep_text=True).where(
+        offers = unnest_offers(readable_batches(parsed)).where(
             F.col("url").isNotNull() & (F.col("url") != ""))
         rows = batches.convert_for_load(offers.select("file_name", "pos", "record", "record_text")).persist()
         write_quarantine(rows.where(F.col("reason").isNotNull()).select("file_name", "pos", "url", "reason"),
@@ -106,10 +102,13 @@ def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_di
         accepted = batches.assign_ids(rows.where(F.col("reason").isNull()), F.lit(base))
         staged = accepted.select("file_name", "pos", "id", F.current_timestamp().alias("loaded_at"),
                                  "scraped_at", "source", "url", "raw_json")
-        staged.write.mode("overwrite").parquet(_batch_dir(log_root, batch_id))
-        logged = s.read.parquet(_batch_dir(log_root, batch_id))
-        logged.select("id", "loaded_at", "scraped_at", "source", "raw_json").write.mode("overwrite").parquet(
-            f"{raw_path}/ingest_batch_id={batch_id}")
+        log, added = _batch_dir(log_root, batch_id), _batch_dir(f"{state_dir}/added", batch_id)
+        if not is_written(s, log):
+            staged.write.mode("overwrite").parquet(log)
+        logged = s.read.parquet(log)
+        if not is_written(s, added):
+            logged.select("id", "loaded_at", "scraped_at", "source", "raw_json").write.mode("overwrite").parquet(added)
+        move_into_table(s, added, raw_path)
         logged.agg(F.max("id").alias("max_id")).write.mode("overwrite").parquet(
             _batch_dir(f"{state_dir}/max_ids", batch_id))
         rows.unpersist()
@@ -130,13 +129,17 @@ def stream_skill_counts(spark: SparkSession, folder: str, state_dir: str,
 
     A stateful streaming aggregation keeps a count per (skill, url) in the state
     store; each trigger writes the keys it changed, keyed by batch id. The report
-    takes each key's latest count.
+    takes each key's latest count. Malformed files are listed in `state_dir/quarantine_files`.
     """
+    def set_aside(landed: DataFrame, batch_id: int) -> None:
+        write_quarantine(malformed_batches(parse_batch_files(landed)), _batch_dir(f"{state_dir}/quarantine_files", batch_id))
+
+    _run(landing_stream(spark, folder, max_files_per_trigger), set_aside, f"{state_dir}/quarantine_checkpoint")
     sink = f"{state_dir}/sink"
     files = landing_stream(spark, folder, max_files_per_trigger)
-    parsed = parse_batch_files(files).where(F.col("is_batch") & F.col("doc").isNotNull())
-    offers = parsed.select(F.explode("offres").alias("record")).select(
-        offer_text(F.col("record"), "url").alias("url"),
+    parsed = readable_batches(parse_batch_files(files))
+    offers = unnest_offers(parsed).select(
+        "url",
         offer_text(F.col("record"), "description").alias("description"))
     matches = offers.select("url", F.explode(skill_hits(F.col("description"), vocabulary)).alias("competence"))
     counts = matches.groupBy("competence", "url").agg(F.count(F.lit(1)).alias("offers"))
@@ -178,10 +181,9 @@ def stream_daily_offer_counts(spark: SparkSession, folder: str, state_dir: str,
     """
     sink = f"{state_dir}/sink"
     files = landing_stream(spark, folder, max_files_per_trigger)
-    parsed = parse_batch_files(files).where(F.col("is_batch") & F.col("doc").isNotNull())
-    offers = parsed.select("file_name", "keyword", F.explode("offres").alias("record")).select(
-        "file_name", "keyword", offer_text(F.col("record"), "url").alias("url"),
-        parse_iso_timestamp(offer_text(F.col("record"), "scraped_at")).alias("ts"))
+    parsed = readable_batches(parse_batch_files(files))
+    offers = unnest_offers(parsed).select(
+        "file_name", "keyword", "url", parse_iso_timestamp(F.col("scraped_at_text")).alias("ts"))
     dated = offers.where(F.col("ts").isNotNull()).withColumn("scrape_date", utc_day("ts"))
     counts = dated.groupBy("keyword", "scrape_date", "url", "file_name").agg(F.count(F.lit(1)).alias("offers"))
 
@@ -253,7 +255,6 @@ def stream_first_seen_postings(spark: SparkSession, folder: str, state_dir: str,
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    try:
-        return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(sink)
-    except Exception:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], FIRST_SEEN_SCHEMA)
+    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(sink)

@@ -83,7 +83,7 @@ def test_loaded_records_keep_key_order(spark, scratch):
         .write.parquet(raw_path)
     body = '{"meta": {}, "offres": [{"url": "a", "zeta": 1, "alpha": "x", "source": null}]}'
     merged = B.merge_offers(unnest_offers(readable_batches(parse_batch_files(
-        files_df(spark, [("offres_tech_n_k_20260401_0600.json", None, body)]))), keep_text=True))
+        files_df(spark, [("offres_tech_n_k_20260401_0600.json", None, body)])))))
     appended, _ = B.load_snapshot(merged, raw_path, f"{scratch}/run")
     row = spark.read.parquet(raw_path).first()
-    assert row.raw_json == '{"url":"a","zeta":1,"alpha":"x","source":null}' and row.source is None
+    assert row.raw_json == '{"url": "a", "zeta": 1, "alpha": "x", "source": null}' and row.source is None

@@ -49,7 +49,7 @@ def test_ingest_exactly_once_across_restarts(spark, sf001, scratch, landed):
                         & (ts.isNull() | parse_iso_timestamp(ts).isNotNull()))
     key = lambda df: sorted((r.file_name, r.pos) for r in df.select("file_name", "pos").collect())
     assert key(first) == key(want) == key(again)
-    raw = spark.read.option("recursiveFileLookup", True).parquet(raw_path)
+    raw = spark.read.parquet(raw_path)
     assert raw.count() == tables.raw_jobs(spark, sf001).count() + want.count()
     assert raw.select("id").distinct().count() == raw.count()
 
