@@ -156,8 +156,8 @@ def top_cities(gold_jobs: DataFrame, k: int = 10) -> DataFrame:
 def share_by(gold_jobs: DataFrame, key: str, extra=()) -> DataFrame:
     """Postings per value of one column with their share of all postings."""
     aggs = [F.count(F.lit(1)).alias("postings"), *extra]
-    counts = gold_jobs.groupBy(key).agg(*aggs)
-    return counts.withColumn("share", pct(F.col("postings"), row_count(gold_jobs)))
+    counts = gold_jobs.groupBy(key).agg(*aggs)  # the total is that of the groups, so postings are read once
+    return counts.withColumn("share", pct(F.col("postings"), F.sum("postings").over(Window.partitionBy())))
 
 
 def contract_mix(gold_jobs: DataFrame) -> DataFrame:
@@ -285,6 +285,11 @@ def _gold(spark: SparkSession, tables_dir: str):
     return build_gold_jobs(silver), build_gold_skills(silver)
 
 
+def _gold_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold jobs for reports that read them once: not stored, so only the report's columns are built."""
+    return build_gold_jobs(silver_from_tables(spark, tables_dir))
+
+
 def top_skills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most requested skills (flagship report)."""
     jobs, skills = _gold(spark, tables_dir)
@@ -298,18 +303,15 @@ def top_skills_token_mode_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def top_cities_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return top_cities(jobs, 10)
+    return top_cities(_gold_jobs(spark, tables_dir), 10)
 
 
 def contract_mix_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return contract_mix(jobs)
+    return contract_mix(_gold_jobs(spark, tables_dir))
 
 
 def education_mix_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return education_mix(jobs)
+    return education_mix(_gold_jobs(spark, tables_dir))
 
 
 def top_skills_by_region_job(spark, tables_dir):
@@ -318,8 +320,7 @@ def top_skills_by_region_job(spark, tables_dir):
 
 
 def monthly_trend_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return monthly_trend(jobs)
+    return monthly_trend(_gold_jobs(spark, tables_dir))
 
 
 def skills_monthly_trend_job(spark, tables_dir):
@@ -347,33 +348,27 @@ def skills_by_city_job(spark, tables_dir):
 
 
 def company_hiring_leaderboard_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return company_hiring_leaderboard(jobs, 50)
+    return company_hiring_leaderboard(_gold_jobs(spark, tables_dir), 50)
 
 
 def remote_share_by_region_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return remote_share_by_region(jobs)
+    return remote_share_by_region(_gold_jobs(spark, tables_dir))
 
 
 def experience_by_contract_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return experience_by_contract(jobs)
+    return experience_by_contract(_gold_jobs(spark, tables_dir))
 
 
 def openings_by_sector_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return openings_by_sector(jobs)
+    return openings_by_sector(_gold_jobs(spark, tables_dir))
 
 
 def open_postings_by_day_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return open_postings_by_day(jobs)
+    return open_postings_by_day(_gold_jobs(spark, tables_dir))
 
 
 def rolling_7day_postings_job(spark, tables_dir):
-    jobs, _ = _gold(spark, tables_dir)
-    return rolling_7day_postings(jobs)
+    return rolling_7day_postings(_gold_jobs(spark, tables_dir))
 
 
 def kpi_overview_job(spark, tables_dir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from joblake import defaults as D
 from joblake.functions.rules import experience_band
 from joblake.operators.skills import add_skill_demand, match_skills
-from joblake.plans.silver import SILVER_JOBS_SQL, silver_from_tables, write_table
+from joblake.plans.silver import SILVER_JOBS_SQL, silver_from_tables
 from joblake.sources import tables
 
 GOLD_JOBS_COLUMNS = (
@@ -54,15 +54,15 @@ def gold_from_tables(spark: SparkSession, tables_dir: str):
 
 
 def build_gold_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds gold jobs, stores it in a fresh folder (replacing any previous table) and reads it back."""
+    """Builds gold jobs, replaces the stored table and reads it back."""
     gold_jobs, _ = gold_from_tables(spark, tables_dir)
-    return write_table(gold_jobs, tables.new_run_dir(spark, "gold") + "/gold_jobs")
+    return tables.replace_table(gold_jobs, tables.layer_dir(spark, "gold_jobs"))
 
 
 def build_gold_skills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds gold skills, stores it in a fresh folder and reads it back."""
+    """Builds gold skills, replaces the stored table and reads it back."""
     _, gold_skills = gold_from_tables(spark, tables_dir)
-    return write_table(gold_skills, tables.new_run_dir(spark, "gold") + "/gold_skills")
+    return tables.replace_table(gold_skills, tables.layer_dir(spark, "gold_skills"))
 
 
 # ---- reference SQL (DuckDB) for the tests ----------------------------------------------------

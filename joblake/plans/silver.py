@@ -131,9 +131,9 @@ def bronze_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_silver_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds silver from the raw table, stores it in a fresh folder and reads it back."""
+    """Builds silver from the raw table, replaces the stored table and reads it back."""
     silver = silver_from_tables(spark, tables_dir)
-    return write_table(silver, tables.new_run_dir(spark, "silver") + "/silver_jobs")
+    return tables.replace_table(silver, tables.layer_dir(spark, "silver_jobs"))
 
 
 def join_city_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ never re-joined from the raw table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -148,27 +150,31 @@ LAYERS = ("bronze", "silver", "gold_jobs", "gold_skills")
 
 
 def refresh_layers(raw: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
-    """Rebuilds silver and gold under `root`, each stored and read back before the next uses it.
+    """Rebuilds silver and gold as the next version under `root` and returns each layer's row count.
 
-    Bronze is a temporary view (lenient casts). Tables go to their own namespaces
-    (`root/silver`, `root/gold`); the manifest of layer paths and counts is written
-    last, so a refresh that fails midway leaves the previous manifest and tables as they were.
+    Each table is stored and read back before the next uses it. All of them become current together once the last is
+    written, so a refresh that fails leaves the previous tables in place. Bronze is a view (lenient casts).
     """
     from joblake.plans.silver import bronze_view, build_silver
-    spark = raw.sparkSession
+    spark, version = raw.sparkSession, uuid.uuid4().hex[:12]
     bronze = bronze_view(raw, strict=False)
     bronze.createOrReplaceTempView("bronze_jobs")
-    silver = write_table(build_silver(raw, aliases), f"{root}/silver/silver_jobs")
-    gold_jobs = write_table(build_gold_jobs(silver), f"{root}/gold/gold_jobs")
-    gold_skills = write_table(build_gold_skills(silver), f"{root}/gold/gold_skills")
-    counts = spark.createDataFrame([
-        ("bronze", spark.table("bronze_jobs").count(), "view:bronze_jobs"),
-        ("silver", silver.count(), f"{root}/silver/silver_jobs"),
-        ("gold_jobs", gold_jobs.count(), f"{root}/gold/gold_jobs"),
-        ("gold_skills", gold_skills.count(), f"{root}/gold/gold_skills"),
-    ], "layer string, row_count bigint, path string")
-    counts.write.mode("overwrite").parquet(f"{root}/_manifest")
-    return spark.read.parquet(f"{root}/_manifest").select("layer", "row_count")
+    silver = write_table(build_silver(raw, aliases), f"{root}/{version}/silver")
+    gold_jobs = write_table(build_gold_jobs(silver), f"{root}/{version}/gold_jobs")
+    gold_skills = write_table(build_gold_skills(silver), f"{root}/{version}/gold_skills")
+    counts = spark.createDataFrame(list(zip(LAYERS, [t.count() for t in (bronze, silver, gold_jobs, gold_skills)])),
+                                   "layer string, row_count bigint")
+    counts.write.parquet(f"{root}/{version}/counts")
+    tables.publish(spark, root, version)
+    return spark.read.parquet(f"{root}/{version}/counts")
+
+
+def stored_layers(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The current silver, gold_jobs and gold_skills under `root`, for the reports to read."""
+    folder = tables.current_version(spark, root)
+    if folder is None:
+        raise FileNotFoundError(f"no refresh has finished under {root}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in LAYERS[1:]}
 
 
 def check_layer_invariants(silver: DataFrame, gold_jobs: DataFrame, gold_skills: DataFrame) -> DataFrame:
@@ -225,18 +231,16 @@ def reviewer_agreement_job(spark, tables_dir):
     return reviewer_agreement(tables.posting_labels(spark, tables_dir))
 
 
-def refresh_layers_job(spark, tables_dir):
-    root = tables.new_run_dir(spark, "layers")
-    return refresh_layers(tables.raw_jobs(spark, tables_dir), tables.city_aliases(spark, tables_dir), root)
+def refresh_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the stored layers from the raw table."""
+    return refresh_layers(tables.raw_jobs(spark, tables_dir), tables.city_aliases(spark, tables_dir),
+                          tables.layer_dir(spark, "warehouse"))
 
 
-def check_layer_invariants_job(spark, tables_dir):
+def check_layer_invariants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refreshes the layers, then checks the stored tables."""
-    root = tables.new_run_dir(spark, "layers")
-    refresh_layers(tables.raw_jobs(spark, tables_dir), tables.city_aliases(spark, tables_dir), root)
-    read = spark.read.parquet
-    return check_layer_invariants(read(f"{root}/silver/silver_jobs"), read(f"{root}/gold/gold_jobs"),
-                                  read(f"{root}/gold/gold_skills"))
+    refresh_layers_job(spark, tables_dir)
+    return check_layer_invariants(**stored_layers(spark, tables.layer_dir(spark, "warehouse")))
 
 
 # ---- reference SQL (DuckDB) for the tests ----------------------------------------------------

@@ -7,6 +7,7 @@ Readers select the columns they need so the scan reads only those.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,39 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "joblake", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def publish(spark: SparkSession, root: str, version: str) -> None:
+    """Makes the written folder `root/version` the current one, in a single step.
+
+    Versions are never changed or removed here, so readers of an earlier one can finish, and a version that was
+    written in part is never seen. Earlier versions may be deleted once nobody reads them.
+    """
+    system, marker = _hadoop_path(spark, f"{root}/_versions/{time.time_ns():020d}-{version}")
+    if not system.createNewFile(marker):
+        raise RuntimeError(f"{marker} exists")
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder published last under `root`, or None."""
+    system, markers = _hadoop_path(spark, f"{root}/_versions")
+    if not system.exists(markers):
+        return None
+    newest = max(status.getPath().getName() for status in system.listStatus(markers))
+    return f"{root}/{newest.split('-', 1)[1]}"
+
+
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Stores `df` as the next version of the table at `root`, makes it current and returns it read back."""
+    version = uuid.uuid4().hex[:12]
+    df.write.parquet(f"{root}/{version}")
+    publish(df.sparkSession, root, version)
+    return df.sparkSession.read.parquet(f"{root}/{version}")
+
+
+def layer_dir(spark: SparkSession, name: str) -> str:
+    """The lasting place of a table or group of tables under the shared folder."""
+    return os.path.join(shared_dir(spark), "joblake", "layers", name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Stores an intermediate result once so every later branch reads it instead of recomputing it.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from joblake.functions.batch_json import split_batch
 from joblake.functions.text import ascii_digits
 from joblake.operators.graph import connected_components
-from joblake.plans import history, silver
+from joblake.plans import dashboards, history, silver, silver_reports
 from joblake.plans.similarity import company_norm
 from joblake.sources import tables
 from joblake.sources.batches import malformed_batches, parse_batch_files, read_offer_batches
@@ -92,6 +92,25 @@ def test_incremental_silver_takes_rows_of_the_same_day(spark, sf0001, scratch):
     assert run(4) == sorted((r.url, r.job_id) for r in whole.collect())
 
 
+def test_a_failed_refresh_leaves_the_layers_readable(spark, sf0001, scratch, monkeypatch):
+    aliases, rows = tables.city_aliases(spark, sf0001), [(1, 6, "a", "java"), (2, 6, "b", "b")]
+    with pytest.raises(FileNotFoundError):
+        silver_reports.stored_layers(spark, scratch)
+    silver_reports.refresh_layers(raw_rows(spark, rows[:1]), aliases, scratch)
+    with monkeypatch.context() as broken:
+        broken.setattr(silver_reports, "build_gold_skills", lambda silver: silver.select(F.raise_error(F.lit("lost"))))
+        with pytest.raises(PySparkException):
+            silver_reports.refresh_layers(raw_rows(spark, rows), aliases, scratch)
+    assert silver_reports.stored_layers(spark, scratch)["silver"].count() == 1
+    silver_reports.refresh_layers(raw_rows(spark, rows), aliases, scratch)
+    assert silver_reports.stored_layers(spark, scratch)["gold_jobs"].count() == 2
+
+
+def test_reports_that_read_postings_once_scan_them_once(spark, sf0001):
+    plan = dashboards.contract_mix_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("raw_jobs.parquet") == 1
+
+
 def test_bronze_view_fails_on_openings_that_are_no_number(spark, sf001):
     with pytest.raises(PySparkException, match="nb_postes is not numeric"):
         silver.bronze_view_job(spark, sf001).write.format("noop").mode("overwrite").save()
