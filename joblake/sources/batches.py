@@ -9,14 +9,19 @@ which records the order the collector wrote them in.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake import defaults as D
 from joblake.session import ship_package
+from joblake.sources.tables import materialize
 
 # Whole-name, case-sensitive form of the batch glob `offres_tech_*.json`.
 BATCH_NAME_REGEX = r"\Aoffres_tech_.*\.json\z"
@@ -115,3 +120,31 @@ def write_quarantine(df: DataFrame, path: str) -> str:
     """Lists rejected items (with their reason) in a quarantine table that loads skip."""
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_batch_files(offers: DataFrame, folder: str) -> DataFrame:
+    """Lands `offers (file_name, pos, record, meta)` as one UTF-8 JSON file each and returns (file_name, offers).
+
+    Offers are written as they stream by in order, so a file may be larger than memory. A file appears under its name
+    once it's complete; a repeated task replaces it by the same content.
+    """
+    ship_package(offers.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for name, own in groupby(rows, key=itemgetter("file_name")):
+            n, hidden = 0, f"{root}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(hidden) as out:
+                for n, row in enumerate(own, 1):
+                    start = f'{{"meta": {row["meta"]}, "offres": [' if n == 1 else ", "
+                    out.write((start + row["record"]).encode())
+                out.write(b"]}")
+            system.move(hidden, f"{root}/{name}")
+            yield pa.RecordBatch.from_pylist([{"file_name": name, "offers": n}])
+
+    system, root = fs.FileSystem.from_uri(folder)
+    system.create_dir(root)
+    ordered = offers.select("file_name", "pos", "record", "meta").repartition("file_name").sortWithinPartitions(
+        "file_name", "pos")
+    return materialize(ordered.mapInArrow(run, "file_name string, offers bigint"))

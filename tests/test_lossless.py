@@ -11,9 +11,10 @@ from joblake.functions.batch_json import split_batch
 from joblake.functions.text import ascii_digits
 from joblake.operators.graph import connected_components
 from joblake.plans import dashboards, history, silver, silver_reports
+from joblake.plans.daily import daily_run
 from joblake.plans.similarity import company_norm
 from joblake.sources import tables
-from joblake.sources.batches import malformed_batches, parse_batch_files, read_offer_batches
+from joblake.sources.batches import malformed_batches, parse_batch_files, read_landing_folder, read_offer_batches
 from joblake.streaming import landing
 
 NAME = "offres_tech_n_data_20260101_06{:02}.json"
@@ -126,3 +127,22 @@ def test_components_of_a_long_chain(spark):
     edges = nodes.where("node % 200 != 0").select(F.col("node").alias("src"), (F.col("node") - 1).alias("dst"))
     found = connected_components(nodes, edges).groupBy("component").count()
     assert sorted(map(tuple, found.collect())) == [(0, 200), (200, 200), (400, 200)]
+
+
+def test_the_daily_run_lands_files_and_reports_on_each_step(spark, sf0001, scratch):
+    raw_path = f"{scratch}/raw"
+    tables.raw_jobs(spark, sf0001).write.parquet(raw_path)
+    before = spark.read.parquet(raw_path).count()
+    appended = daily_run(tables.listing_pages(spark, sf0001), tables.detail_pages(spark, sf0001),
+                         tables.batch_files(spark, sf0001), raw_path, f"{scratch}/run")
+
+    def read(name):
+        return spark.read.parquet(f"{scratch}/run/{name}")
+
+    landed = parse_batch_files(read_landing_folder(spark, f"{scratch}/run/landed"))
+    held = {r.file_name: r.n for r in landed.select("file_name", F.size("offres").alias("n")).collect()}
+    assert held and held == {r.file_name: r.offers for r in read("manifest").collect()}
+    report = read("load_report").first()
+    assert (report.inserted, report.total_after) == (appended.count(), before + appended.count())
+    assert read("file_report").where(F.col("file_name").isin(list(held))).count() == len(held)
+    assert read("malformed_files").count() == malformed_batches(parse_batch_files(tables.batch_files(spark, sf0001))).count()
