@@ -15,6 +15,7 @@ from joblake import defaults as D
 from joblake.functions.records import parse_iso_timestamp
 from joblake.operators.dedup import keep_first
 from joblake.plans.dashboards import ratio
+from joblake.plans.raw_reports import with_fields
 from joblake.sources import tables
 from joblake.sources.batches import (
     has_key, malformed_batches, offer_text, parse_batch_files, readable_batches, unnest_offers,
@@ -125,6 +126,28 @@ def keyword_overlap(offers: DataFrame) -> DataFrame:
     return out.select("keyword_a", "keyword_b", "shared_urls", jac.alias("jaccard"))
 
 
+def reconcile_landed_with_raw(landed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per url found in landed offers or raw records: copies and latest scrape on each side, and a status.
+
+    The status is missing (never loaded), raw_only (no landed copy left), stale (a later version has landed) or current.
+    """
+    offers = landed.where(non_empty(F.col("url"))).groupBy("url").agg(
+        F.count(F.lit(1)).alias("landed_copies"), F.max(parse_iso_timestamp(F.col("scraped_at_text"))).alias("last_landed_scrape"))
+    loaded = with_fields(raw, ["url"], keep=("scraped_at",)).where(non_empty(F.col("url"))).groupBy("url").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.max("scraped_at").alias("last_raw_scrape"))
+    both = offers.join(loaded, "url", "full").fillna(0, ["landed_copies", "raw_rows"])
+    older = F.col("last_raw_scrape").isNull() | (F.col("last_raw_scrape") < F.col("last_landed_scrape"))
+    status = (F.when(F.col("raw_rows") == 0, "missing").when(F.col("landed_copies") == 0, "raw_only")
+              .when(F.col("last_landed_scrape").isNotNull() & older, "stale").otherwise("current"))
+    return both.select("url", status.alias("status"), "landed_copies", "raw_rows", "last_landed_scrape", "last_raw_scrape")
+
+
+def reconcile_landed_with_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed offers that the raw table lacks or has only in an older version."""
+    offers = unnest_offers(readable_batches(parse_batch_files(tables.batch_files(spark, tables_dir))))
+    return reconcile_landed_with_raw(offers, tables.raw_jobs(spark, tables_dir))
+
+
 # Batch name with the run's date and minute as its last two parts.
 RUN_NAME_REGEX = r"\Aoffres_tech_.+_.+_([0-9]{8})_([0-9]{4})\.json\z"
 

@@ -55,6 +55,22 @@ def salary_by_skill(salaried: DataFrame, vocabulary=D.SKILLS) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY salaire_mad)").cast("bigint").alias("median_mad"))
 
 
+def salary_trend_by_skill(silver_full: DataFrame, vocabulary=D.SKILLS) -> DataFrame:
+    """Per publication month and skill: its postings, those that state a salary, and their lower median amount.
+
+    Months without any salary for a skill are left out.
+    """
+    text = extract_salary_text(F.col(f"raw_{FULL_TEXT}"))
+    rows = silver_full.where(F.col("description").isNotNull() & F.col("date_publication").isNotNull()).select(
+        F.trunc("date_publication", "month").alias("mois_publication"), text.alias("salaire_texte"),
+        F.explode(skill_hits(F.col("description"), vocabulary)).alias("competence"))
+    amount = F.regexp_replace(ascii_digits(F.col("salaire_texte")), r"[^0-9]", "").try_cast("bigint")
+    return rows.withColumn("salaire_mad", amount).groupBy("mois_publication", "competence").agg(
+        F.count(F.lit(1)).alias("postings"), F.count("salaire_texte").alias("salaried_postings"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY salaire_mad)").cast("bigint").alias("median_mad")
+    ).where("salaried_postings > 0")
+
+
 # ---- titles and texts -----------------------------------------------------------------------
 
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -231,6 +247,11 @@ def reviewer_agreement_job(spark, tables_dir):
     return reviewer_agreement(tables.posting_labels(spark, tables_dir))
 
 
+def salary_trend_by_skill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay beside demand, by skill and month."""
+    return salary_trend_by_skill(_silver_full(spark, tables_dir))
+
+
 def refresh_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds the stored layers from the raw table."""
     return refresh_layers(tables.raw_jobs(spark, tables_dir), tables.city_aliases(spark, tables_dir),

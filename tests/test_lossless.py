@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from joblake.functions.batch_json import split_batch
 from joblake.functions.text import ascii_digits
 from joblake.operators.graph import connected_components
-from joblake.plans import dashboards, history, silver, silver_reports
+from joblake.plans import batches, dashboards, history, silver, silver_reports
 from joblake.plans.daily import daily_run
 from joblake.plans.similarity import company_norm
 from joblake.sources import tables
@@ -146,3 +146,25 @@ def test_the_daily_run_lands_files_and_reports_on_each_step(spark, sf0001, scrat
     assert (report.inserted, report.total_after) == (appended.count(), before + appended.count())
     assert read("file_report").where(F.col("file_name").isin(list(held))).count() == len(held)
     assert read("malformed_files").count() == malformed_batches(parse_batch_files(tables.batch_files(spark, sf0001))).count()
+
+
+def test_reconcile_finds_missing_and_stale_offers(spark):
+    def offer(url, hour):
+        return json.dumps({"url": url, "scraped_at": f"2026-03-01T{hour:02}:00:00"})
+
+    landed = read_offer_batches(files(spark, ['{"offres":[' + ",".join([
+        offer("a", 5), offer("a", 7), offer("b", 9), offer("c", 6), offer("", 6), '{"url": "e", "scraped_at": "hier"}']) + "]}"]))
+    raw = raw_rows(spark, [(1, 6, "a", "x"), (2, 6, "c", "x"), (3, 6, "d", "x"), (4, 6, "e", "x"), (5, 6, None, "x")])
+    found = {r.url: (r.status, r.landed_copies, r.raw_rows) for r in batches.reconcile_landed_with_raw(landed, raw).collect()}
+    assert found == {"a": ("stale", 2, 1), "b": ("missing", 1, 0), "c": ("current", 1, 1), "d": ("raw_only", 0, 1),
+                     "e": ("current", 1, 1)}
+
+
+def test_salary_trend_counts_postings_with_and_without_salary(spark):
+    day = dt.date(2026, 3, 9)
+    rows = [("java sql", day, "salaire 9000 DH"), ("java", day, "salaire 7000 DH"), ("java", day, None), ("sql", None, "5000 DH"),
+            (None, day, "5000 DH"), ("docker", day, "")]
+    silver_full = spark.createDataFrame(rows, f"description string, date_publication date, raw_{silver_reports.FULL_TEXT} string")
+    found = silver_reports.salary_trend_by_skill(silver_full, ("java", "sql", "docker")).collect()
+    month = dt.date(2026, 3, 1)
+    assert sorted(map(tuple, found)) == [(month, "java", 3, 2, 7000), (month, "sql", 1, 1, 9000)]
