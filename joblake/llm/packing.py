@@ -107,8 +107,11 @@ class Bm25Index:
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         self.n, self.rarity = len(texts), rarity
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        keys, times = np.unique(np.concatenate(texts).astype(np.int64) * self.n + np.repeat(np.arange(self.n), lengths),
-                                return_counts=True)
+        kind = np.int32 if len(rarity) * self.n < 1 << 31 else np.int64
+        keys = np.concatenate(texts).astype(kind)
+        keys *= self.n
+        keys += np.repeat(np.arange(self.n, dtype=kind), lengths)
+        keys, times = np.unique(keys, return_counts=True)
         tokens, self.docs = keys // self.n, keys % self.n
         self.first = np.searchsorted(tokens, np.arange(len(rarity) + 1))
         self.weights = rarity[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.docs] / mean_length))
