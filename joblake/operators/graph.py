@@ -3,7 +3,7 @@
 A large-star step links each node's larger neighbours to the smallest node around it, a small-star
 step links its smaller neighbours to the smallest of them. Both keep the components, and alternating
 them turns every component into a star around its smallest node in a number of rounds that grows with the
-logarithm of the component's size, long chains included. Each step's edges are checkpointed to the folder
+logarithm of the component's size, long chains included. Each step's edges are written to the folder
 named by `spark.checkpoint.dir`, so a lost executor repeats one step and joins can split hot nodes.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joblake.sources.tables import materialize
+from joblake.sources.tables import store_step
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -20,24 +20,24 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def _least(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("hi").agg(F.min("lo").alias("least")))
+    return store_step(edges.groupBy("hi").agg(F.min("lo").alias("least")), "least-neighbours")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     least = _least(edges).withColumnRenamed("hi", "lo")
-    return materialize(edges.join(least, "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo")).distinct())
+    return store_step(edges.join(least, "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo")).distinct(), "large-star")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = _least(edges)
     moved = edges.join(least, "hi").where("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-    return materialize(moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct())
+    return store_step(moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct(), "small-star")
 
 
 def component_stars(edges: DataFrame) -> DataFrame:
     """(hi, lo): every node of `edges (src, dst)` but the smallest of its component, with that smallest node."""
-    edges = materialize(edges.where("src != dst").select(
-        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+    edges = store_step(edges.where("src != dst").select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct(), "edges")
     before, state = None, _state(edges)
     while state != before:
         edges = _small_star(_large_star(edges))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joblake.operators.graph import connected_components
-from joblake.operators.similarity import representatives, shingle_hashes, similar_pairs
+from joblake.operators.similarity import representatives, shingle_hashes, similar_groups, similar_pairs
 from joblake.plans.silver import silver_from_tables
-from joblake.sources.tables import materialize as tables_materialize
+from joblake.sources.tables import materialize
 
 FULL_TEXT = "raw_description_complete"
 NEAR_DUPLICATE = 0.9
@@ -28,9 +28,8 @@ def near_duplicate_postings(silver_full: DataFrame, threshold: float = NEAR_DUPL
     Copies with identical shingle sets pair at 1.0; other pairs come from checked
     representative pairs, expanded to their members. Every emitted pair is a result.
     """
-    reps, members = representatives(posting_shingles(silver_full).checkpoint(), "url")
-    reps, members = reps.checkpoint(), members.checkpoint()
-    pairs = similar_pairs(reps, threshold)
+    reps, members = representatives(materialize(posting_shingles(silver_full)), "url")
+    pairs = similar_pairs(materialize(reps), threshold)
     ma = members.select(F.col("id").alias("u"), F.col("rep").alias("a"))
     mb = members.select(F.col("id").alias("v"), F.col("rep").alias("b"))
     across = pairs.join(ma, "a").join(mb, "b").select("u", "v", "similarity")
@@ -42,11 +41,9 @@ def near_duplicate_postings(silver_full: DataFrame, threshold: float = NEAR_DUPL
 
 def repost_clusters(silver_full: DataFrame, threshold: float = REPOST) -> DataFrame:
     """Postings linked (transitively) by shingle Jaccard at least `threshold`, in clusters of two or more."""
-    docs = posting_shingles(silver_full).checkpoint()
+    docs = materialize(posting_shingles(silver_full))
     reps, members = representatives(docs, "url")
-    reps, members = reps.checkpoint(), members.checkpoint()
-    edges = similar_pairs(reps, threshold).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    comp = connected_components(reps.select(F.col("rep").alias("node")), edges)
+    comp = similar_groups(materialize(reps), threshold)
     labelled = members.join(comp.withColumnRenamed("node", "rep"), "rep").join(
         docs.select(F.col("url").alias("id"), "date_publication"), "id")
     stats = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"),
@@ -108,8 +105,8 @@ def company_norm(name: Column, stop=COMPANY_STOP_TOKENS) -> Column:
 def company_name_clusters(silver: DataFrame, min_chars: int = MIN_LINK_CHARS) -> DataFrame:
     """Spellings of one employer grouped by normalized name and one-character edits.
 
-    Names link when their norms are equal or one insertion, deletion or substitution
-    apart, both norms having at least `min_chars` characters. Edits are found through
+    Names link when their norms are equal, however short, or one insertion, deletion or substitution
+    apart if both norms have at least `min_chars` characters. Edits are found through
     deletion variants: norms that share (position, remainder) differ only at that
     position, so they form a clique and a star to the group's smallest norm keeps the
     same components; a remainder equal to another norm is an insertion/deletion edge.
@@ -127,15 +124,10 @@ def company_name_clusters(silver: DataFrame, min_chars: int = MIN_LINK_CHARS) ->
     indel = variants.join(linkable.select(F.col("norm").alias("rem")), "rem").select(
         F.col("norm").alias("src"), F.col("rem").alias("dst"))
     comp = connected_components(linkable.select(F.col("norm").alias("node")), subst.unionByName(indel))
-    linked = names.join(comp.select(F.col("node").alias("norm"), F.col("component").alias("cluster_key")),
-                        "norm", "left")
-    # A name whose norm is too short links to nothing: it is a cluster of its own.
-    solo = F.col("cluster_key").isNull()
-    keyed = linked.withColumn("cluster", F.when(solo, F.concat(F.lit("\u0000"), F.col("entreprise")))
-                              .otherwise(F.col("cluster_key")))
-    keyed = keyed.withColumn("cluster_key", F.coalesce("cluster_key", "norm"))
-    sizes = keyed.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_names"))
-    return keyed.join(sizes, "cluster").select("entreprise", "cluster_key", "cluster_names", "postings")
+    linked = names.join(comp.select(F.col("node").alias("norm"), "component"), "norm", "left").withColumn(
+        "cluster_key", F.coalesce("component", "norm"))
+    sizes = linked.groupBy("cluster_key").agg(F.count(F.lit(1)).alias("cluster_names"))
+    return linked.join(sizes, "cluster_key").select("entreprise", "cluster_key", "cluster_names", "postings")
 
 
 def employer_skill_profile(silver: DataFrame, k: int = 5) -> DataFrame:
@@ -176,13 +168,13 @@ def repost_clusters_job(spark, tables_dir):
 
 def repost_cadence_job(spark, tables_dir):
     """How often each repost cluster is published again, in days."""
-    silver = tables_materialize(silver_from_tables(spark, tables_dir, ("description_complete",)))
+    silver = materialize(silver_from_tables(spark, tables_dir, ("description_complete",)))
     return repost_cadence(repost_clusters(silver), silver)
 
 
 def employer_skill_profile_job(spark, tables_dir):
     """Postings, tech share and top skills of each employer, spellings grouped."""
-    return employer_skill_profile(tables_materialize(silver_from_tables(spark, tables_dir)))
+    return employer_skill_profile(materialize(silver_from_tables(spark, tables_dir)))
 
 
 def company_name_clusters_job(spark, tables_dir):

@@ -121,6 +121,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_step(df: DataFrame, name: str) -> DataFrame:
+    """Writes one step of an iteration as Parquet to the shared folder and reads it back.
+
+    A checkpoint keeps the planner's size estimate, which each join of a loop squares until planning itself takes all
+    memory. A written table has its true size, which also lets Spark broadcast it when it is small.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str) -> tuple:
     """(file system, path) for a path in any store that Spark reads."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)

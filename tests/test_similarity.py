@@ -51,6 +51,40 @@ def test_repost_clusters_are_components(spark):
     assert got["a"][0] == min(u for u in got if got[u][0] == got["a"][0])
 
 
+def test_templated_texts_match_brute_force(spark):
+    """Made-up notices from three templates, each with its own reference number, and texts that drift step by step."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from joblake.operators.similarity import shingle_hashes, similar_groups, similar_pairs
+
+    rng, found = random.Random(7), {}
+    for t in range(3):
+        words = [f"w{rng.randrange(400)}" for _ in range(70)]
+        for i in range(60):
+            found[f"t{t}-{i:03d}"] = " ".join(words[:30] + [f"ref{t}x{i}"] + words[30:])
+    words = [f"d{i}" for i in range(60)]
+    for i in range(40):
+        words[i] = f"new{i}"
+        found[f"drift-{i:03d}"] = " ".join(words)
+    sh = {u: shingles(t) for u, t in found.items()}
+    reps = spark.createDataFrame(list(found.items()), "rep string, text string").select(
+        "rep", shingle_hashes(F.col("text")).alias("sh")).checkpoint()
+    for threshold in (0.8, 0.9):
+        want = {(a, b) for a, b in itertools.combinations(sorted(sh), 2)
+                if len(sh[a] & sh[b]) >= threshold * len(sh[a] | sh[b])}
+        assert {(r.a, r.b) for r in similar_pairs(reps, threshold).collect()} == want
+        root = {u: u for u in sh}
+        for _ in sh:
+            before = dict(root)
+            for a, b in want:
+                root[a] = root[b] = min(root[a], root[b])
+            if root == before:
+                break
+        assert {r.node: r.component for r in similar_groups(reps, threshold).collect()} == root
+
+
 def test_connected_components(spark):
     nodes = spark.createDataFrame([(str(i),) for i in range(10)], "node string")
     edges = spark.createDataFrame([("1", "2"), ("2", "3"), ("5", "4"), ("7", "7")], "src string, dst string")
@@ -68,7 +102,7 @@ def test_company_name_clusters(spark):
     assert got["Atlas Digitel"][0] == "atlas digital"
     assert got["Zelige Finance"] == got["Zellige Finance"][:2] + (1,)
     assert got["Groupe Zellige Finance Maroc"][0] == "zelige finance"
-    assert got["Ocp"] == ("ocp", 1, 1) and got["OCP Group"] == ("ocp", 1, 1)
+    assert got["Ocp"] == ("ocp", 2, 1) and got["OCP Group"] == ("ocp", 2, 1)
     assert None not in got and "" not in got
 
 
