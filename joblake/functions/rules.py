@@ -21,16 +21,6 @@ def to_whole_number(text: Column) -> Column:
     return text.try_cast("decimal(38,0)").try_cast("bigint")
 
 
-def to_whole_number_strict(text: Column, what: str = "nb_postes") -> Column:
-    """Strict number: like `to_whole_number`, but a non-numeric value fails the query."""
-    lenient = to_whole_number(text)
-    return F.when(text.isNull(), F.lit(None).cast("bigint")).when(
-        lenient.isNotNull(), lenient
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"{what} is not numeric: "), text)).cast("bigint")
-    )
-
-
 def parse_day_month_year(text: Column) -> Column:
     """Day/month/four-digit-year date; one or two digits for day and month; else NULL."""
     return F.when(text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "d/M/yyyy"))

@@ -39,20 +39,18 @@ SILVER_KEYS = (
 )
 
 
-def bronze_view(raw: DataFrame, strict: bool = True) -> DataFrame:
+def bronze_view(raw: DataFrame) -> DataFrame:
     """Typed 18-column view over the raw table, one row per raw row.
 
-    `nb_postes` is cast strictly (a non-numeric value fails the query) unless
-    `strict=False`, which makes such a value NULL.
+    An `nb_postes` that is no number is NULL, as in silver, and so is a `raw_json` that is no valid JSON.
     """
     keys = [k for k, _ in BRONZE_TEXT_KEYS] + ["nb_postes"]
     rec = raw.select("*", record_fields(F.col("raw_json"), keys).alias("r"))
-    cast = R.to_whole_number_strict if strict else R.to_whole_number
     return rec.select(
         F.col("id").alias("job_id"), "loaded_at", "scraped_at", "source",
         *[F.col(f"r.{k}").alias(name) for k, name in BRONZE_TEXT_KEYS],
-        cast(F.col("r.nb_postes")).alias("nb_postes"),
-        F.parse_json("raw_json").alias("raw_json"),
+        R.to_whole_number(F.col("r.nb_postes")).alias("nb_postes"),
+        F.try_parse_json("raw_json").alias("raw_json"),
     )
 
 
@@ -126,8 +124,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 # ---- jobs over a tables folder -------------------------------------------------------------
 
 def bronze_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed view of the raw table (strict `nb_postes`)."""
-    return bronze_view(tables.raw_jobs(spark, tables_dir), strict=True)
+    """Typed view of the raw table."""
+    return bronze_view(tables.raw_jobs(spark, tables_dir))
 
 
 def build_silver_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,11 +169,11 @@ def refresh_layers(raw: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
     """Rebuilds silver and gold as the next version under `root` and returns each layer's row count.
 
     Each table is stored and read back before the next uses it. All of them become current together once the last is
-    written, so a refresh that fails leaves the previous tables in place. Bronze is a view (lenient casts).
+    written, so a refresh that fails leaves the previous tables in place. Bronze is a view.
     """
     from joblake.plans.silver import bronze_view, build_silver
     spark, version = raw.sparkSession, uuid.uuid4().hex[:12]
-    bronze = bronze_view(raw, strict=False)
+    bronze = bronze_view(raw)
     bronze.createOrReplaceTempView("bronze_jobs")
     silver = write_table(build_silver(raw, aliases), f"{root}/{version}/silver")
     gold_jobs = write_table(build_gold_jobs(silver), f"{root}/{version}/gold_jobs")
@@ -266,7 +266,7 @@ def check_layer_invariants_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---- reference SQL (DuckDB) for the tests ----------------------------------------------------
 
-def _silver_with_full_text_sql() -> str:
+def silver_with_full_text_sql() -> str:
     from joblake.plans.silver import SILVER_JOBS_SQL
     return (f"(SELECT s.*, json_extract_string(r.raw_json, '$.description_complete') AS full_text, "
             f"json_extract_string(r.raw_json, '$.titre') AS raw_titre, "
@@ -281,7 +281,7 @@ def _salary_sql() -> str:
 
 SALARY_AMOUNTS_SQL = f"""
 SELECT job_id, url, t AS salaire_texte, TRY_CAST(regexp_replace(t, '[^0-9]', '', 'g') AS BIGINT) AS salaire_mad
-FROM (SELECT job_id, url, {_salary_sql()} AS t FROM {_silver_with_full_text_sql()}) WHERE t IS NOT NULL
+FROM (SELECT job_id, url, {_salary_sql()} AS t FROM {silver_with_full_text_sql()}) WHERE t IS NOT NULL
 """
 
 
@@ -320,7 +320,7 @@ def _vocab_sql() -> str:
     vals = ", ".join("('" + t.replace("'", "''") + f"', {str(t in kw).upper()}, {str(t in sk).upper()})" for t in terms)
     return f"""
 WITH terms AS (SELECT * FROM (VALUES {vals}) AS v(term, in_keywords, in_skills)),
-s AS {_silver_with_full_text_sql()},
+s AS {silver_with_full_text_sql()},
 gs AS ({GOLD_SKILLS_SQL})
 SELECT term, in_keywords, in_skills,
   CASE WHEN in_keywords THEN (SELECT count(*) FROM s WHERE contains(lower(s.full_text), terms.term)) END AS keyword_postings,
@@ -335,7 +335,7 @@ SKILL_VOCAB_AGREEMENT_SQL = _vocab_sql()
 def _classifier_sql() -> str:
     kws = " OR ".join("contains(t, '" + k.replace("'", "''") + "')" for k in D.TECH_KEYWORDS)
     return f"""
-WITH s AS {_silver_with_full_text_sql()},
+WITH s AS {silver_with_full_text_sql()},
 c AS (SELECT url, is_tech_job AS silver_tech,
         ({kws}) AS collector_tech
       FROM (SELECT *, lower(concat_ws(' ', coalesce(raw_titre, ''), coalesce(raw_description, ''),

@@ -112,9 +112,14 @@ def test_reports_that_read_postings_once_scan_them_once(spark, sf0001):
     assert plan.count("raw_jobs.parquet") == 1
 
 
-def test_bronze_view_fails_on_openings_that_are_no_number(spark, sf001):
-    with pytest.raises(PySparkException, match="nb_postes is not numeric"):
-        silver.bronze_view_job(spark, sf001).write.format("noop").mode("overwrite").save()
+def test_bronze_view_has_null_for_openings_that_are_no_number(spark):
+    # Made-up records, the last one cut short.
+    records = ['{"nb_postes": "2 postes"}', '{"nb_postes": "2.5"}', '{"nb_postes": ""}', '{"nb_postes": 4}', '{"nb_postes"']
+    rows = spark.createDataFrame([(i, None, None, "s", r) for i, r in enumerate(records)],
+                                 "id bigint, loaded_at timestamp, scraped_at timestamp, source string, raw_json string")
+    view = silver.bronze_view(rows)
+    assert len(view.columns) == 18
+    assert [r.nb_postes for r in view.orderBy("job_id").select("nb_postes").collect()] == [None, 3, None, 4, None]
 
 
 def test_digits_and_accents_of_all_scripts(spark):

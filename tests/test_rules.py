@@ -64,12 +64,6 @@ def test_openings(spark):
     assert one(spark, ["3", "2 postes", "2.5", None, "-2.5"], R.to_whole_number) == [3, None, 3, None, -3]
 
 
-def test_strict_openings_fails_on_text(spark):
-    df = spark.createDataFrame([("3",), ("2 postes",)], "x string")
-    with pytest.raises(Exception):
-        df.select(R.to_whole_number_strict(F.col("x"))).collect()
-
-
 def test_dates(spark):
     got = one(spark, ["05/04/2026", "31/02/2026", "2026-04-05", "5/4/2026", "05/04/26", None], R.parse_day_month_year)
     d = dt.date(2026, 4, 5)
