@@ -113,21 +113,22 @@ def train_family_classifier(silver: DataFrame, labels: DataFrame, model_dir: str
     docs = docs.join(family_labels(labels), "url", "left").withColumn("held_out", held_out(F.col("url")))
     docs = docs.persist()
     train = docs.where(F.col("family").isNotNull() & ~F.col("held_out")).persist()
-    indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").setHandleInvalid("keep")
+    indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     lr = LogisticRegression(maxIter=100, regParam=0.1, family="multinomial", standardization=False)
-    fitted = Pipeline(stages=_features() + [indexer, lr]).fit(train)
-    classes = fitted.stages[-2].labels
-    back = IndexToString(inputCol="prediction", outputCol="job_family_pred", labels=classes)
-    scored = back.transform(fitted.transform(docs.withColumn("family", F.coalesce("family", F.lit(classes[0])))))
+    names = IndexToString(inputCol="prediction", outputCol="job_family_pred", labels=indexer.labels)
+    fitted = Pipeline(stages=_features() + [lr, names]).fit(indexer.transform(train))
+    scored = fitted.transform(docs)
     scored = scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
-    scored = scored.select("url", "job_family_pred", "confidence", "held_out",
-                           F.when(F.col("held_out"), F.col("family")).alias("label_family")).persist()
+    scored = scored.select("url", "job_family_pred", "confidence", "held_out").persist()
     labelled = docs.select("url", F.col("family").alias("true_family"))
     test = scored.join(labelled, "url").where(F.col("held_out") & F.col("true_family").isNotNull())
     per_class = test.groupBy(F.col("true_family").alias("metric")).agg(
         F.avg((F.col("job_family_pred") == F.col("true_family")).cast("double")).alias("value"))
-    overall = spark.createDataFrame([("heldout_accuracy", _accuracy(
-        test, "job_family_pred", "true_family"))], "metric string, value double")
+    tech = test.select((F.col("job_family_pred") != "non_tech").alias("pred"), (F.col("true_family") != "non_tech").alias("label"))
+    overall = spark.createDataFrame(
+        [("heldout_accuracy", _accuracy(test, "job_family_pred", "true_family")),
+         ("heldout_accuracy_tech_or_not", _accuracy(tech, "pred", "label")),
+         ("heldout_rows", float(test.count()))], "metric string, value double")
     fitted.write().overwrite().save(f"{model_dir}/model")
     overall.unionByName(per_class.select(F.concat(F.lit("heldout_accuracy_"), "metric").alias("metric"), "value")) \
         .write.mode("overwrite").parquet(f"{model_dir}/metrics")
