@@ -89,6 +89,10 @@ _RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u20
 _PLAIN_WORD = re.compile(f" [{_LETTER}]+")
 _SECTION_CHARS = 1 << 20
 _SECTION_END = re.compile("(?<=[A-Za-z])(?= [A-Za-z])")
+#: A-Z as a-z and white space as spaces, which some tokenizers do themselves.
+_FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\r\x0b\x0c", b"abcdefghijklmnopqrstuvwxyz     ")
+#: Accents written apart; with some of them only the small letter has a joined form, so those texts aren't folded.
+_ACCENT = re.compile("[\u0300-\u036f]")
 _MEMO_CHARS = 40
 _MEMO_ENTRIES = 300_000
 
@@ -106,7 +110,8 @@ class TextEncoder:
 
     The tokenizers split a text into words and marks before they merge letters, so a text has the ids
     of its parts one after another. Parts end only where every such split has a boundary. Texts with
-    rare kinds of white space go to the tokenizer whole.
+    rare kinds of white space go to the tokenizer whole. Where the tokenizer ignores case and kinds of white space,
+    so do the remembered words.
     """
 
     def __init__(self, tokenizer_text: str):
@@ -115,6 +120,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_text)
         self.tokenizer.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str("A\n\tB") == "a b"
         self.memo: dict[str, bytes] = {}
         tokens = sorted((i, t) for t, i in self.tokenizer.get_vocab().items())
         #: By id: whether the token opens a word that follows a space, and whether it closes a word.
@@ -144,6 +151,8 @@ class TextEncoder:
             return b""
         if _RARE_SPACE.search(text):
             return self._ids([text])[0]
+        if self.folds and (text.isascii() or not _ACCENT.search(text)):
+            text = text.encode().translate(_FOLD).decode()
         return b"".join(map(self._section, _sections(text)))
 
     def _section(self, text: str) -> bytes:
