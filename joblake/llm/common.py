@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -88,6 +88,7 @@ _PART = re.compile(f"[{_SPACE}]*+(?:[{_LETTER}]++(?![^\\x00-\\x7f])|[{_MARK}]++[
 _RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f\u3000\ufeff]")
 _PLAIN_WORD = re.compile(f" [{_LETTER}]+")
 _SECTION_CHARS = 1 << 20
+_GROUP_CHARS = 1 << 18
 _SECTION_END = re.compile("(?<=[A-Za-z])(?= [A-Za-z])")
 #: A-Z as a-z and white space as spaces, which some tokenizers do themselves.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\r\x0b\x0c", b"abcdefghijklmnopqrstuvwxyz     ")
@@ -147,24 +148,41 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if _RARE_SPACE.search(text):
-            return self._ids([text])[0]
-        if self.folds and (text.isascii() or not _ACCENT.search(text)):
-            text = text.encode().translate(_FOLD).decode()
-        return b"".join(map(self._section, _sections(text)))
-
-    def _section(self, text: str) -> bytes:
-        parts = _PART.findall(text)
-        new = set(parts).difference(self.memo)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text. New words of neighbouring texts are encoded together."""
+        found, group, size = [], [], 0
+        for text in texts:
+            own: list[bytes] = []
+            found.append(own)
+            if not text:
+                continue
+            if _RARE_SPACE.search(text):
+                own.append(self._ids([text])[0])
+                continue
+            if self.folds and (text.isascii() or not _ACCENT.search(text)):
+                text = text.encode().translate(_FOLD).decode()
+            for section in _sections(text):
+                group.append((own, section))
+                size += len(section)
+                if size >= _GROUP_CHARS:
+                    self._encode_group(group)
+                    group, size = [], 0
+        self._encode_group(group)
+        return [b"".join(own) for own in found]
+
+    def _encode_group(self, group: list[tuple[list[bytes], str]]) -> None:
+        """Appends each section's ids to the list beside it."""
+        split = [_PART.findall(section) for _, section in group]
+        new = set().union(*split).difference(self.memo)
         self._remember(new)
-        out = b"".join(map(self.memo.__getitem__, parts))
+        for (own, _), parts in zip(group, split):
+            own.append(b"".join(map(self.memo.__getitem__, parts)))
         full = len(self.memo) > _MEMO_ENTRIES
         for part in new:
             if full or len(part) > _MEMO_CHARS:
                 del self.memo[part]
-        return out
 
 
 @lru_cache(maxsize=1)

@@ -46,8 +46,8 @@ def tokenize(docs: DataFrame, tokenizer_text: str, end_id: int = END_ID) -> Data
         encoder = text_encoder(tokenizer.value)
         kind = _id_type(encoder.tokenizer.get_vocab_size())
         for part in text_slices(batches):
-            ids = [np.append(np.frombuffer(encoder.encode(x.as_py()), "<u4"), np.uint32(end_id)).astype(kind)
-                   for x in part.column("text")]
+            ids = [np.append(np.frombuffer(x, "<u4"), np.uint32(end_id)).astype(kind)
+                   for x in encoder.encode_all(part.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
                                               pa.array([x.tobytes() for x in ids], pa.binary())], ["doc_id", "n", "ids"])
 

@@ -150,9 +150,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_text: str, end_id:
                 size = encoder.tokenizer.get_vocab_size()
                 writer = IdFileWriter(system.open_output_stream(path), max(size - 1, end_id, 1).bit_length())
                 writer.__enter__()
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.frombuffer(encoder.encode(text.as_py()), dtype="<u4")
-                writer.add(doc_id, np.append(ids, np.uint32(end_id)))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(batch.column("text").to_pylist())):
+                writer.add(doc_id, np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(end_id)))
         if writer is not None:
             writer.__exit__(None)
             yield pa.RecordBatch.from_pylist([{"part": part, "path": os.path.basename(path), "n_ids": writer.n_ids,

@@ -172,9 +172,8 @@ def test_encoder_gives_the_tokenizers_ids(texts, name):
     odd = ["a  b\n\n  c \t d ", "İstanbul ΟΔΟΣ. é ' s 't", "<|endoftext|> hi", "\x1c a\x1c", "it's we'll don't.1a2 aя яa",
            "éx á! x²y naïvé", "Ｆull ẞß a_b", "a  b", "word " * 300_000,
            "J\u030cA I\u0307x T\u0308\nH\u0331e", "THE\nThe\tthe\r\nDON'T 'S ÉTÉ\x0bÀ I'M", "Don't\n\n 'RE"]
-    for text in [t for t in texts if t] + odd:
-        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
-        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(texts + odd, encoder.encode_all(texts + odd), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
