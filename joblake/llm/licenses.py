@@ -1,11 +1,13 @@
-"""License notices in texts: fixed phrases, and lines that contain most words of a notice template.
+"""License notices in texts: fixed phrases, and passages that contain most words of a notice template.
 
-The template search is an exact set-similarity join between the lines of all texts and the templates. A line matches if it has
-at least MIN_CONTAINMENT of a template's distinct words. Words are ordered by how many lines of the corpus have them, the
-rarest first; lines with too few of the templates' words for any template aren't counted. If a line and a template share enough words, they share one among the first few of each (prefix filter),
-the line has enough of the templates' words in all (length filter), and enough words follow the shared one in both
-(positional filter). Only pairs that pass are compared in full. Words in no template can't be shared, so lines are cut
-down to the others before any join. All steps are DataFrame expressions.
+A text matches a template if some run of consecutive words, a quarter longer than the template, has at least MIN_CONTAINMENT
+of the template's distinct words. Line breaks and marks don't count, so notices may be wrapped or stand in comments, and
+words scattered over a long text are no notice.
+
+The search is an exact set-similarity join. Texts are cut into overlapping blocks that hold every such run whole. A template's
+words are ordered by how many texts of the corpus have them, the rarest first; a run with enough of them has one of the first
+few (prefix filter), so only blocks with such a word are joined with the template. Blocks with enough of its words are then
+compared run by run. All steps are DataFrame expressions.
 
 A null text has no words and no labels. Rows alike in doc_id and text share their result; an empty table gives an
 empty result.
@@ -73,44 +75,45 @@ def with_phrases(docs: DataFrame) -> DataFrame:
         "base_names": F.when(some, F.array_compact(F.array(*names))).otherwise(F.array().cast("array<string>"))})
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
 def template_matches(docs: DataFrame, templates=TEMPLATES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """(doc_id, text_hash, names, containment): labels of all templates that lines of a text contain, and the best share."""
-    def distinct_words(text):
-        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
-
-    table = docs.sparkSession.createDataFrame(
-        [(i, label, text) for i, (label, text) in enumerate(templates)], "template int, label string, text string")
-    notices = table.select("template", "label", distinct_words("text").alias("notice")).collect()
-    needed = {r.template: math.ceil(len(r.notice) * min_containment - 1e-9) for r in notices}
-    least, known = min(needed.values()), sorted({w for r in notices for w in r.notice})
-
-    # Lines with too few words of any template go before anything else is done with them.
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.select("doc_id", "text_hash", F.explode(F.array(
-        F.array_intersect(F.array(*map(F.lit, known)), distinct_words("line")))).alias("line")).where(F.size("line") >= least)
-    lines = materialize(lines)
-    times = dict(lines.select(F.explode("line").alias("word")).groupBy("word").count().collect())
-    order = sorted(known, key=lambda w: (times.get(w, 0), w))
-    place = {w: i for i, w in enumerate(order)}
-
-    index = docs.sparkSession.createDataFrame(
-        [(r.label, notice, needed[r.template], at, word) for r in notices
-         for notice in [sorted(r.notice, key=place.get)] for at, word in enumerate(notice[:len(notice) - needed[r.template] + 1])],
-        "label string, notice array<string>, needed int, at int, word string")
-    ordered = lines.withColumn("line", F.array_intersect(F.array(*map(F.lit, order)), "line"))
-    prefixes = ordered.select("*", F.posexplode("line").alias("line_at", "word"))
-    after = F.least(F.size("line") - F.col("line_at"), F.size("notice") - F.col("at"))
-    shared = F.size(F.array_intersect("line", "notice"))
-    return prefixes.join(F.broadcast(index), "word").where(
-        (F.size("line") >= F.col("needed")) & (F.col("line_at") <= F.size("line") - F.col("needed"))
-        & (F.least("line_at", "at") + after >= F.col("needed"))).where(shared >= F.col("needed")).groupBy(
-        "doc_id", "text_hash").agg(F.collect_set("label").alias("names"), F.max(shared / F.size("notice")).alias("containment"))
+    """(doc_id, text_hash, names, containment): labels of all templates that passages of a text contain, and the best share."""
+    table = docs.sparkSession.createDataFrame(list(templates), "label string, text string")
+    notices = [(label, list(dict.fromkeys(words)), math.ceil(len(words) / min_containment))
+               for label, words in table.select("label", _words(F.col("text"))).collect()]
+    needed = [math.ceil(len(notice) * min_containment - 1e-9) for _, notice, _ in notices]
+    known, longest = sorted({w for _, notice, _ in notices for w in notice}), max(run for *_, run in notices)
+
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
+    times = dict(texts.select(F.explode(F.array_intersect(F.array(*map(F.lit, known)), "words")).alias("word")).groupBy(
+        "word").count().collect())
+    ordered = [sorted(notice, key=lambda w: (times.get(w, 0), w)) for _, notice, _ in notices]
+    index = [(label, notice, run, least, word) for (label, _, run), notice, least in zip(notices, ordered, needed)
+             for word in notice[:len(notice) - least + 1]]
+    rare = F.array(*map(F.lit, sorted({word for *_, word in index})))
+    index = docs.sparkSession.createDataFrame(index, "label string, notice array<string>, run int, needed int, word string")
+
+    # Every run starts among the first `longest` words of one block and ends in the same block.
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(longest))
+    blocks = texts.select("doc_id", "text_hash", F.explode(F.transform(
+        starts, lambda at: F.slice("words", at + 1, 2 * longest - 1))).alias("block"))
+    shared = F.array_intersect("notice", "block")
+    pairs = blocks.select("*", F.explode(F.array_intersect(rare, "block")).alias("word")).join(F.broadcast(index), "word").where(
+        (F.size(shared) >= F.col("needed")) & (F.get(shared, F.lit(0)) == F.col("word")))  # each pair once
+    runs = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("run") + 1, F.lit(1)))
+    best = F.array_max(F.transform(runs, lambda at: F.size(F.array_intersect("notice", F.slice("block", at, F.col("run"))))))
+    return pairs.select("*", F.explode(F.array(best)).alias("best")).where(F.col("best") >= F.col("needed")).groupBy(
+        "doc_id", "text_hash").agg(F.collect_set("label").alias("names"),
+                                   F.max(F.col("best") / F.size("notice")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score), one row per input row.
 
-    score is 1 where a phrase names a license, else the best template's share of words in one line.
+    score is 1 where a phrase names a license, else the best template's share of words in one passage.
     """
     matches = materialize(template_matches(docs))
     matches = matches.withColumn("doc_key", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).drop("doc_id")

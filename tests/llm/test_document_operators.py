@@ -1,6 +1,7 @@
 """The corpus operators against brute force and exact round trips, on small documents made up for the tests."""
 
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -240,6 +241,16 @@ def test_license_templates_match_brute_force(spark):
     assert found[len(texts) - 2].base_labels == "apache" and found[len(texts) - 1].n_base == 0
 
 
+@pytest.mark.parametrize("width", [20, 40, 72])
+def test_wrapped_license_notices_are_found(spark, width):
+    filler = "some other words stand here " * 30
+    texts = [filler + "\n" + textwrap.fill(t, width, initial_indent=" * ", subsequent_indent=" * ") + "\n" + filler
+             for _, t in licenses.TEMPLATES]
+    found = rows_by_id(licenses.scan_licenses(frame(spark, texts)))
+    for i, (label, _) in enumerate(licenses.TEMPLATES):
+        assert label in found[i].labels.split(",") and found[i].score == 1
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.judge_documents, quality_rules.keep_good_documents, exact_dedup.mark_duplicates,
     exact_dedup.drop_duplicates, simhash.near_duplicates, simhash.keep_one_of_each_group, mixing.mix_documents,
