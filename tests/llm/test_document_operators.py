@@ -251,6 +251,11 @@ def test_wrapped_license_notices_are_found(spark, width):
         assert label in found[i].labels.split(",") and found[i].score == 1
 
 
+def test_words_scattered_over_a_long_line_are_no_notice(spark):
+    texts = [" ".join(f"{w} " + "other " * 9 for w in t.split()) for _, t in licenses.TEMPLATES]
+    assert {(r.labels, r.score) for r in licenses.scan_licenses(frame(spark, texts)).collect()} == {("", 0.0)}
+
+
 @pytest.mark.parametrize("operator", [
     quality_rules.judge_documents, quality_rules.keep_good_documents, exact_dedup.mark_duplicates,
     exact_dedup.drop_duplicates, simhash.near_duplicates, simhash.keep_one_of_each_group, mixing.mix_documents,
