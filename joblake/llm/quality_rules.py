@@ -1,7 +1,7 @@
 """Quality rules for documents, with a verdict on each host from its documents' rule failures.
 
-Each text gets word, symbol and repetition counts and passes or fails fixed rules. Failures are added up
-by host (the `source` column). A host's failure rate is shrunk towards that of all hosts with a beta
+Each text gets word, symbol and repetition counts and passes or fails fixed rules. A text that fails any is rejected. Failures
+are also added up by host (the `source` column). A host's failure rate is shrunk towards that of all hosts with a beta
 prior fitted to their rates, so a host with few documents isn't judged on chance. Documents of hosts
 whose shrunk rate is above the limit are rejected too.
 
@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,7 +26,6 @@ from joblake.sources.tables import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-#: Limits that count towards a host's failures only.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_REPEATED_LINES_PER_WORD = 0.05
 MAX_HOST_FAILURE_RATE = 0.5
@@ -95,21 +94,28 @@ def host_verdicts(judged: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE) ->
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, COUNTS..., base_failed, host_failure_rate, kept), one row per input row."""
+    """(doc_id, COUNTS..., base_failed, host_failure_rate, kept), one row per input row.
+
+    base_failed tells of the rules for words alone; kept also needs the limits on symbols and repeated lines, and a good host.
+    """
     counted = with_counts(docs.select("doc_id", F.col("source").alias("host"), "text"))
     counted = materialize(counted.select("doc_id", "host", "rule_counts.*"))
     rated = join_checked(counted, host_verdicts(_failures(counted)).select("host", "failure_rate", "host_rejected"),
                          ["host"])
-    kept = ~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))
+    kept = ~_failed() & ~F.coalesce("host_rejected", F.lit(False))
     return rated.select("doc_id", *COUNTS, "base_failed", F.col("failure_rate").alias("host_failure_rate"),
                         kept.alias("kept"))
 
 
+def _failed(counts: str = "") -> Column:
+    """Whether a text breaks any rule; `counts` is what stands before the names of its counts."""
+    n = F.col(f"{counts}n_words")
+    return F.col(f"{counts}base_failed") | (F.col(f"{counts}n_symbols") > n * MAX_SYMBOLS_PER_WORD) | \
+        (F.col(f"{counts}n_dup_lines") > n * MAX_REPEATED_LINES_PER_WORD)
+
+
 def _failures(counted: DataFrame) -> DataFrame:
-    n = F.col("n_words")
-    failed = F.col("base_failed") | (F.col("n_symbols") > n * MAX_SYMBOLS_PER_WORD) | \
-        (F.col("n_dup_lines") > n * MAX_REPEATED_LINES_PER_WORD)
-    return counted.select("host", failed.alias("failed"))
+    return counted.select("host", _failed().alias("failed"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
@@ -119,7 +125,7 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """
     counted = with_counts(docs.select(F.col("source").alias("host"), "text")).select("host", "rule_counts.*")
     bad = materialize(host_verdicts(_failures(counted)).where("host_rejected").select(F.col("host").alias("source")))
-    passed = with_counts(docs, "__rules").where(~F.col("__rules.base_failed")).drop("__rules")
+    passed = with_counts(docs, "__rules").where(~_failed("__rules.")).drop("__rules")
     return join_checked(passed, bad, ["source"], "left_anti").select(docs.columns)
 
 

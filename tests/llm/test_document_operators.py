@@ -64,6 +64,16 @@ def test_hosts_with_many_failures_lose_their_documents(spark):
     assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == kept
 
 
+def test_documents_over_a_limit_go_though_their_host_is_good(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    bad = [good + " #" * 10, good + "\nline" * 6]
+    docs = spark.createDataFrame([(i, t, None, "host", 0, "") for i, t in enumerate([*bad, *[good] * 20])], SCHEMA)
+    judged = quality_rules.judge_documents(docs)
+    assert judged.where("base_failed").count() == 0
+    assert {r.doc_id for r in judged.where("kept").collect()} == {*range(2, 22)}
+    assert {r.doc_id for r in quality_rules.keep_good_documents(docs).collect()} == {*range(2, 22)}
+
+
 def weak(text):
     """A fingerprint under which all texts of a length collide."""
     return F.length(text).cast("bigint") * 0
