@@ -111,7 +111,7 @@ class TextEncoder:
 
     The tokenizers split a text into words and marks before they merge letters, so a text has the ids
     of its parts one after another. Parts end only where every such split has a boundary. Texts with
-    rare kinds of white space go to the tokenizer whole. Where the tokenizer ignores case and kinds of white space,
+    rare kinds of white space or with special tokens go to the tokenizer whole. Where the tokenizer ignores case and kinds of white space,
     so do the remembered words.
     """
 
@@ -120,7 +120,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_text)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Tokens such as <|endoftext|>, which the tokenizer takes out of a text first; in any case, as words may be folded.
+        self.added = re.compile("|".join(added), re.IGNORECASE) if added else None
         normalizer = self.tokenizer.normalizer
         self.folds = normalizer is not None and normalizer.normalize_str("A\n\tB") == "a b"
         self.memo: dict[str, bytes] = {}
@@ -158,7 +160,7 @@ class TextEncoder:
             found.append(own)
             if not text:
                 continue
-            if _RARE_SPACE.search(text):
+            if _RARE_SPACE.search(text) or self.added and self.added.search(text):
                 own.append(self._ids([text])[0])
                 continue
             if self.folds and (text.isascii() or not _ACCENT.search(text)):

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from tokenizers import Tokenizer
 
 from joblake.llm import exact_dedup, licenses, mixing, packing, quality_rules, simhash, token_files
 from joblake.llm.common import TextEncoder, tokenizer_json
@@ -179,12 +180,12 @@ def test_source_targets_reshare_what_exceeds_three_times_a_source():
 
 @pytest.mark.parametrize("name", [token_files.TOKENIZER_FILE, packing.TOKENIZER_FILE])
 def test_encoder_gives_the_tokenizers_ids(texts, name):
-    encoder = TextEncoder(tokenizer_json(None, name))
-    odd = ["a  b\n\n  c \t d ", "İstanbul ΟΔΟΣ. é ' s 't", "<|endoftext|> hi", "\x1c a\x1c", "it's we'll don't.1a2 aя яa",
+    encoder, plain = TextEncoder(tokenizer_json(None, name)), Tokenizer.from_str(tokenizer_json(None, name))
+    odd = ["a <|endoftext|> hi", "<|startoftext|>Two words<|endoftext|>", "A <|EndOfText|> b", "x<|endoftext|", "a  b\n\n  c \t d ", "İstanbul ΟΔΟΣ. é ' s 't", "<|endoftext|> hi", "\x1c a\x1c", "it's we'll don't.1a2 aя яa",
            "éx á! x²y naïvé", "Ｆull ẞß a_b", "a  b", "word " * 300_000,
            "J\u030cA I\u0307x T\u0308\nH\u0331e", "THE\nThe\tthe\r\nDON'T 'S ÉTÉ\x0bÀ I'M", "Don't\n\n 'RE"]
     for text, ids in zip(texts + odd, encoder.encode_all(texts + odd), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
