@@ -28,7 +28,6 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 WINDOW = 2048
 SHARD_DOCUMENTS = 4000
-QUERY_TOKENS = 16
 NEIGHBOURS = 64
 K1, B = 1.2, 0.75
 
@@ -101,8 +100,15 @@ def _documents_with_token(rest: DataFrame) -> np.ndarray:
     return out
 
 
+def bm25_weights(rarity: np.ndarray, times: np.ndarray, length: np.ndarray | int, mean_length: float) -> np.ndarray:
+    return rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_length))
+
+
 class Bm25Index:
-    """Postings of a shard's token lists, each with its BM25 weight."""
+    """Postings of a shard's token lists, each with its BM25 weight.
+
+    Tokens that more than an eighth of the documents have get a row of weights by document, which is faster to add up.
+    """
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean_length: float):
         self.n, self.rarity = len(texts), rarity
@@ -114,15 +120,24 @@ class Bm25Index:
         keys, times = np.unique(keys, return_counts=True)
         tokens, self.docs = keys // self.n, keys % self.n
         self.first = np.searchsorted(tokens, np.arange(len(rarity) + 1))
-        self.weights = rarity[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[self.docs] / mean_length))
+        self.weights = bm25_weights(rarity[tokens], times, lengths[self.docs], mean_length)
+        common = np.flatnonzero(np.diff(self.first) > self.n / 8)
+        self.row = np.full(len(rarity), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.n), np.float32)
+        inside = self.row[tokens] >= 0
+        self.rows[self.row[tokens[inside]], self.docs[inside]] = self.weights[inside]
 
     def scores(self, text: np.ndarray) -> np.ndarray:
-        """By document, for the rarest tokens of `text`."""
+        """By document, over all distinct tokens of `text`."""
         tokens = np.unique(text)
-        if len(tokens) > QUERY_TOKENS:
-            tokens = tokens[np.argpartition(-self.rarity[tokens], QUERY_TOKENS)[:QUERY_TOKENS]]
-        at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in tokens])
-        return np.bincount(self.docs[at], self.weights[at], self.n)
+        row = self.row[tokens]
+        chosen = np.zeros(len(self.rows), np.float32)
+        chosen[row[row >= 0]] = 1
+        first, end = self.first[tokens[row < 0]], self.first[tokens[row < 0] + 1]
+        size = end - first
+        at = np.arange(size.sum()) + np.repeat(end - np.cumsum(size), size)
+        return np.bincount(self.docs[at], self.weights[at], self.n) + chosen @ self.rows
 
 
 def fill_windows(texts: list[np.ndarray], index: Bm25Index, window: int) -> Iterator[list[tuple[int, int, int]]]:

@@ -231,6 +231,17 @@ def test_packing_uses_every_token_once(spark, texts):
     assert filled.sum().max() <= 128 and (filled.sum() < 128).sum() <= 5
 
 
+def test_neighbours_are_scored_by_all_tokens():
+    rng = np.random.default_rng(4)
+    made = [np.minimum(rng.geometric(0.02, rng.integers(1, 300)), 499) for _ in range(60)]
+    rarity, mean = rng.random(500) + 0.1, 150.0
+    index = packing.Bm25Index(made, rarity, mean)
+    for text in made[:10]:
+        want = [sum(packing.bm25_weights(rarity[t], (other == t).sum(), len(other), mean) for t in set(text.tolist()))
+                for other in made]
+        assert np.allclose(index.scores(text), want, rtol=1e-4)
+
+
 def test_license_templates_match_brute_force(spark):
     lines = [t for _, t in licenses.TEMPLATES]
     rng = random.Random(2)
