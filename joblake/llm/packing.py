@@ -4,7 +4,8 @@ Documents are tokenized and end with an end id. Stretches of a full window are s
 is left of each document is packed by retrieval. The leftovers are dealt over shards of bounded size, each with an inverted BM25
 index of its tokens, weighted by how rare each token is in the whole corpus. The longest unused leftover of a shard is a
 seed: the index returns its unused neighbours, the best first, and those that fit fill its window. The best that doesn't fit is cut to
-fill the window exactly; the rest of it is used later. So only a shard's last sequence needs padding.
+fill the window exactly; the rest of it is used later. A window takes equal texts only once, unless nothing else is left in
+the shard. So only a shard's last sequence needs padding.
 
 A null or empty text is its end id alone. Rows that repeat a doc_id, as a mix of documents has, are packed one by one. An
 empty table gives an empty result.
@@ -144,13 +145,16 @@ def fill_windows(texts: list[np.ndarray], index: Bm25Index, window: int) -> Iter
     """Sequences as lists of (document, start, end), which use every token once."""
     begin, length = np.zeros(len(texts), np.int64), np.fromiter(map(len, texts), np.int64, len(texts))
     order, at = np.argsort(-length, kind="stable"), 0
-    left = length > 0
+    left, numbers = length > 0, {}
+    same = np.array([numbers.setdefault(x.tobytes(), len(numbers)) for x in texts])
+    free = left.copy()  # left, and equal to no text of the current sequence
 
     def take(doc: int, room: int) -> tuple[int, int, int]:
         a = int(begin[doc])
         b = int(min(length[doc], a + room))
         begin[doc] = b
         left[doc] = b < length[doc]
+        free[same == same[doc]] = False
         return doc, a, b
 
     while True:
@@ -160,18 +164,21 @@ def fill_windows(texts: list[np.ndarray], index: Bm25Index, window: int) -> Iter
             return
         seed = int(order[at])
         scores = index.scores(texts[seed])
+        free[:] = left
         sequence = [take(seed, window)]
         room = window - (sequence[0][2] - sequence[0][1])
         while room and left.any():
-            near = np.where(left, scores, -1.0)
+            if not free.any():
+                free[:] = left
+            near = np.where(free, scores, -1.0)
             best = np.argpartition(-near, NEIGHBOURS)[:NEIGHBOURS] if len(near) > NEIGHBOURS else np.arange(len(near))
             best = best[np.lexsort((best, -near[best]))]
-            best = best[left[best]].tolist()
+            best = best[free[best]].tolist()
             for doc in best:
-                if length[doc] - begin[doc] <= room:
+                if free[doc] and length[doc] - begin[doc] <= room:
                     sequence.append(take(doc, room))
                     room = window - sum(b - a for _, a, b in sequence)
-            cut = next((doc for doc in best if left[doc]), None)
+            cut = next((doc for doc in best if free[doc]), None)
             if room and cut is not None:
                 sequence.append(take(cut, room))
                 room = 0

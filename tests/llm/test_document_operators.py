@@ -242,6 +242,15 @@ def test_neighbours_are_scored_by_all_tokens():
         assert np.allclose(index.scores(text), want, rtol=1e-4)
 
 
+def test_windows_take_copies_of_a_document_once(spark):
+    rng = random.Random(8)
+    made = [" ".join(rng.choices(["tree", "house", "river", "stone", "cloud", "field"], k=30)) for _ in range(80)]
+    docs = frame(spark, made * 3, [*range(80)] * 3)
+    pieces = packing.pack_documents(docs, tokenizer_json(None, packing.TOKENIZER_FILE), window=128)
+    times = [r["count"] for r in pieces.groupBy("sequence_id", "doc_id").count().collect()]
+    assert sum(n > 1 for n in times) <= 3
+
+
 def test_license_templates_match_brute_force(spark):
     lines = [t for _, t in licenses.TEMPLATES]
     rng = random.Random(2)
