@@ -1,8 +1,10 @@
 """Packing documents into training sequences beside lexically related ones.
 
 Documents are tokenized and end with an end id. Stretches of a full window are sequences of their own; what
-is left of each document is packed by retrieval. The leftovers are dealt over shards of bounded size, each with an inverted BM25
-index of its tokens, weighted by how rare each token is in the whole corpus. The longest unused leftover of a shard is a
+is left of each document is packed by retrieval. The leftovers are dealt over shards of about equal size by content, so that
+related ones meet far more often than by chance: a tree, learned from a sample, halves them again and again along the direction in
+which their BM25 weights (projected to a few dimensions) differ most. Large groups of like texts are halved as well. Each shard has
+an inverted BM25 index of its tokens, weighted by how rare each token is in the whole corpus. The longest unused leftover of a shard is a
 seed: the index returns its unused neighbours, the best first, and those that fit fill its window. The best that doesn't fit is cut to
 fill the window exactly; the rest of it is used later. A window takes equal texts only once, unless nothing else is left in
 the shard. So only a shard's last sequence needs padding.
@@ -14,6 +16,7 @@ empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -21,6 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from joblake.llm.common import documents, prepare_workers, text_encoder, text_slices, tokenizer_json
 from joblake.sources.tables import materialize
@@ -30,6 +34,9 @@ END_ID = 1
 WINDOW = 2048
 SHARD_DOCUMENTS = 4000
 NEIGHBOURS = 64
+DIMENSIONS = 64
+#: Documents a shard from which the tree is learned.
+SHARD_SAMPLE = 16
 K1, B = 1.2, 0.75
 
 PIECE = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -105,6 +112,70 @@ def bm25_weights(rarity: np.ndarray, times: np.ndarray, length: np.ndarray | int
     return rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_length))
 
 
+@lru_cache(maxsize=1)
+def _signs(n_tokens: int) -> np.ndarray:
+    return np.random.default_rng(0).choice(np.array([-1, 1], np.float32), (n_tokens, DIMENSIONS))
+
+
+def content_points(texts: list[np.ndarray], places: np.ndarray, rarity: np.ndarray, mean_length: float) -> np.ndarray:
+    """A point for each text, near those of texts that share many rare tokens.
+
+    The last coordinate is tiny and comes from `places` (any 64-bit numbers), so that equal texts can be told apart.
+    """
+    out, signs = np.zeros((len(texts), DIMENSIONS + 1), np.float32), _signs(len(rarity))
+    for row, text in zip(out, texts):
+        tokens, times = np.unique(text, return_counts=True)
+        own = bm25_weights(rarity[tokens], times, len(text), mean_length).astype(np.float32) @ signs[tokens]
+        row[:-1] = own / (np.linalg.norm(own) or 1)
+    out[:, -1] = places / 2.0 ** 63 * 1e-3
+    return out
+
+
+def split_tree(points: np.ndarray, leaves: int) -> tuple | None:
+    """Nested (axis, cut, leaves below the cut, tree below, tree above); None is a leaf."""
+    if leaves == 1 or len(points) < 2:
+        return None
+    axis = np.linalg.eigh(np.cov(points.T.astype(np.float64)))[1][:, -1]
+    axis[-1] += 1e-3
+    along, below = points @ axis, leaves // 2
+    cut = np.quantile(along, below / leaves)
+    return (axis, cut, below, split_tree(points[along < cut], below), split_tree(points[along >= cut], leaves - below))
+
+
+def leaf_numbers(points: np.ndarray, tree: tuple | None, first: int = 0) -> np.ndarray:
+    out = np.full(len(points), first, np.int64)
+    if tree is not None and len(points):
+        axis, cut, below, low, high = tree
+        under = points @ axis < cut
+        out[under] = leaf_numbers(points[under], low, first)
+        out[~under] = leaf_numbers(points[~under], high, first + below)
+    return out
+
+
+def _with_shards(rest: DataFrame, n_shards: int, sample_every: int, rarity: np.ndarray, mean_length: float) -> DataFrame:
+    if n_shards == 1:
+        return rest.withColumn("shard", F.lit(0).cast("bigint"))
+
+    def points(n: pa.Array, ids: pa.Array, place: pa.Array) -> np.ndarray:
+        texts = [_unpacked(x, k) for x, k in zip(ids.to_pylist(), n.to_pylist())]
+        return content_points(texts, place.to_numpy(zero_copy_only=False), rarity, mean_length)
+
+    @arrow_udf("binary")
+    def point(n: pa.Array, ids: pa.Array, place: pa.Array) -> pa.Array:
+        return pa.array([x.tobytes() for x in points(n, ids, place)], pa.binary())
+
+    # The row's number parts rows that are alike in all columns.
+    placed = rest.withColumn("place", F.xxhash64("doc_id", "ids", F.monotonically_increasing_id()))
+    sample = placed.where(F.pmod("place", F.lit(sample_every)) == 0).select(point("n", "ids", "place")).collect()
+    tree = split_tree(np.frombuffer(b"".join(sorted(bytes(x) for x, in sample)), np.float32).reshape(-1, DIMENSIONS + 1), n_shards)
+
+    @arrow_udf("bigint")
+    def shard(n: pa.Array, ids: pa.Array, place: pa.Array) -> pa.Array:
+        return pa.array(leaf_numbers(points(n, ids, place), tree))
+
+    return placed.withColumn("shard", shard("n", "ids", "place")).drop("place")
+
+
 class Bm25Index:
     """Postings of a shard's token lists, each with its BM25 weight.
 
@@ -212,8 +283,8 @@ def pack_documents(docs: DataFrame, tokenizer_text: str, end_id: int = END_ID, w
         return pd.DataFrame({"doc_id": own["doc_id"].array, "start": own["start"].array + np.array(a),
                              "doc_tokens": own["doc_tokens"].array, "sequence_id": sequence_id, "offset": offset, "ids": ids})
 
-    shard = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(n_shards))
-    packed = rest.withColumn("shard", shard).groupBy("shard").applyInPandas(pack_shard, PIECE)
+    dealt = _with_shards(rest, n_shards, max(1, shard_documents // SHARD_SAMPLE), rarity, mean_length)
+    packed = dealt.groupBy("shard").applyInPandas(pack_shard, PIECE)
     return _full_windows(tokens, window).unionByName(packed)
 
 

@@ -251,6 +251,24 @@ def test_windows_take_copies_of_a_document_once(spark):
     assert sum(n > 1 for n in times) <= 3
 
 
+def test_related_documents_meet_in_a_shard(spark):
+    rng = random.Random(9)
+    topics = [["".join(rng.choices("aeinorstlm", k=6)) for _ in range(40)] for _ in range(8)]
+    made = [" ".join(rng.choices(topics[i % 8], k=20)) for i in range(400)]
+    pieces = packing.pack_documents(frame(spark, made), tokenizer_json(None, packing.TOKENIZER_FILE), window=256,
+                                    shard_documents=50).toPandas()
+    share = pieces.assign(topic=pieces["doc_id"] % 8).groupby("sequence_id")["topic"].agg(lambda x: x.value_counts(True).iloc[0])
+    assert share.mean() > 0.8
+
+
+def test_shards_split_large_groups_of_equal_texts():
+    texts = [np.arange(50)] * 3000 + [np.arange(i, i + 50) for i in range(1000)]
+    places = np.random.default_rng(5).integers(-2 ** 63, 2 ** 63 - 1, len(texts))
+    points = packing.content_points(texts, places, np.ones(1050), 50.0)
+    sizes = np.bincount(packing.leaf_numbers(points, packing.split_tree(points[::4], 20)), minlength=20)
+    assert sizes.max() < 2 * len(texts) / 20
+
+
 def test_license_templates_match_brute_force(spark):
     lines = [t for _, t in licenses.TEMPLATES]
     rng = random.Random(2)
