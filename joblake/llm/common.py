@@ -79,13 +79,14 @@ def tokenizer_json(path: str | None, name: str) -> str:
 
 
 _SPACE = r" \t\n\r\x0b\x0c"
-_LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+#: Without U+0130, whose small form is a letter and a separate dot.
+_LETTER = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 _MARK = r"!-@\[-`{-~"  # ASCII marks and digits
 #: Parts of a text, each with the white space before it: letters, marks and the letters after them, the rest.
 _PART = re.compile(f"[{_SPACE}]*+(?:[{_LETTER}]++(?![^\\x00-\\x7f])|[{_MARK}]++[{_LETTER}]*+(?![^\\x00-\\x7f])"
                    f"|[^{_SPACE}]++)|[{_SPACE}]++")
-#: White space and control characters on whose meaning pattern engines differ.
-_RARE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f\u3000\ufeff]")
+#: Control characters, which join the marks beside them, and white space on whose meaning pattern engines differ.
+_RARE = re.compile("[\x00-\x08\x0e-\x1f\x7f-\x9f\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f\u3000\ufeff]")
 _PLAIN_WORD = re.compile(f" [{_LETTER}]+")
 _SECTION_CHARS = 1 << 20
 _GROUP_CHARS = 1 << 18
@@ -111,8 +112,8 @@ class TextEncoder:
 
     The tokenizers split a text into words and marks before they merge letters, so a text has the ids
     of its parts one after another. Parts end only where every such split has a boundary. Texts with
-    rare kinds of white space or with special tokens go to the tokenizer whole. Where the tokenizer ignores case and kinds of white space,
-    so do the remembered words.
+    control characters, rare kinds of white space or special tokens go to the tokenizer whole. Where the tokenizer ignores case and
+    kinds of white space, so do the remembered words.
     """
 
     def __init__(self, tokenizer_text: str):
@@ -160,7 +161,7 @@ class TextEncoder:
             found.append(own)
             if not text:
                 continue
-            if _RARE_SPACE.search(text) or self.added and self.added.search(text):
+            if _RARE.search(text) or self.added and self.added.search(text):
                 own.append(self._ids([text])[0])
                 continue
             if self.folds and (text.isascii() or not _ACCENT.search(text)):

@@ -4,9 +4,10 @@ Two generative models of hashed words and word pairs are counted: one over texts
 one over all texts. A document's importance is the ratio of its probabilities under the two. Adding Gumbel noise to the
 logarithm of the importance and keeping the k largest draws k documents without replacement, in proportion to importance.
 
-k is the labelled documents' share of good ones, applied to all documents, unless given. Noise comes from a hash of
-doc_id, so reruns agree. A null or empty text has no importance either way (logarithm 0). Equal keys are drawn in
-the order of doc_id; rows that repeat a doc_id share its noise. Without labels nothing is selected.
+k is the labelled documents' share of good ones, applied to all documents, unless given; exactly k rows are drawn. Noise comes from a
+hash of doc_id, so reruns agree. Texts without words, null ones too, have no importance (logarithm 0) and are drawn only when no others
+are left. Equal keys are drawn in the order of doc_id, a null one last; rows that repeat a doc_id share its noise, and of those alike in
+both any may come first. Without labels nothing is selected.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.llm.common import documents, in_fold, prepare_workers, text_slices
@@ -65,34 +66,46 @@ def count_buckets(texts: DataFrame) -> np.ndarray:
 
 
 def with_log_importance(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(doc_id, log_weight): the sum of the weights of a text's buckets."""
+    """(doc_id, log_weight, n): the sum of the weights of a text's buckets, and their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             of, bucket = _hashed(part.column("text"))
             sums = np.bincount(of, weights[bucket.astype(np.int64)], part.num_rows)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sums, pa.float64())], ["doc_id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sums, pa.float64()),
+                                              pa.array(np.bincount(of, minlength=part.num_rows), pa.int64())], ["doc_id", "log_weight", "n"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, log_weight double")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, log_weight double, n bigint")
 
 
-def kth_largest(rows: DataFrame, value: str, k: int, bins: int = 1024) -> float:
-    """The k-th largest value of a column, by counting in ever finer bins; no row leaves its task."""
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    while True:
+def kth_largest(rows: DataFrame, value: str, k: int, bins: int = 1024) -> tuple[float, int]:
+    """(the k-th largest value of a column, how many are larger), by counting in ever finer bins; no row leaves its task."""
+    (low, high), larger = rows.agg(F.min(value), F.max(value)).first(), 0
+    while low < high:
         width = (high - low) / bins
-        if not low < low + width < high:
-            return low
-        at = F.least(F.floor((F.col(value) - low) / width), F.lit(bins - 1)).cast("int")
+        at = F.least(F.floor((F.col(value).cast("double") - float(low)) / width), F.lit(bins - 1)).cast("int") if low < low + width < high else \
+            (F.col(value) > low).cast("int")  # neighbouring numbers
         inside = rows.where(F.col(value).between(low, high)).groupBy(at.alias("bin")).agg(
             F.count("*").alias("n"), F.min(value).alias("a"), F.max(value).alias("b"))
         for _, n, a, b in sorted(inside.collect(), reverse=True):
-            if k <= n:
+            if k <= larger + n:
                 low, high = a, b
                 break
-            k -= n
-        if low == high or k == 1:
-            return high
+            larger += n
+    return low, larger
+
+
+def draw_largest(rows: DataFrame, values: list[str], k: int) -> Column:
+    """Whether a row is among the k largest by the first value, of equal ones by the next, and so on."""
+    chosen, tied = F.lit(False), F.lit(True)
+    for value in values:
+        if k <= 0:
+            return chosen
+        least, larger = kth_largest(rows.where(tied), value, k)
+        chosen |= tied & (F.col(value) > least)
+        tied &= F.col(value) == least
+        k -= larger
+    return chosen | tied
 
 
 def select_documents(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
@@ -107,13 +120,12 @@ def select_documents(docs: DataFrame, labels: DataFrame, k: int | None = None) -
     raw = count_buckets(docs)
     weights = np.log((target + SMOOTHING) / (raw * (target.sum() / max(raw.sum(), 1)) + SMOOTHING))
     noise = -F.log(-F.log((F.xxhash64("doc_id", F.lit("draw")) / 2.0 ** 64 + 0.5) * (1 - 2e-12) + 1e-12))
-    rows = materialize(with_log_importance(docs, weights).withColumn("draw", F.col("log_weight") + noise))
+    order = {"has_words": (F.col("n") > 0).cast("int"), "draw": F.col("log_weight") + noise,
+             "early": F.coalesce(F.bitwise_not("doc_id"), F.lit(-2 ** 63)), "row": F.monotonically_increasing_id()}
+    rows = materialize(with_log_importance(docs, weights).withColumns(order))
     n = rows.count()
     k = min(n, round(n * n_good / n_known) if n_known else 0) if k is None else min(k, n)
-    if k == 0:
-        return rows.select("doc_id", held_out.alias("held_out"), "log_weight", "draw", F.lit(False).alias("selected"))
-    least = kth_largest(rows, "draw", k)
-    return rows.select("doc_id", held_out.alias("held_out"), "log_weight", "draw", (F.col("draw") >= least).alias("selected"))
+    return rows.select("doc_id", held_out.alias("held_out"), "log_weight", "draw", draw_largest(rows, list(order), k).alias("selected"))
 
 
 def select_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ of the template's distinct words. Line breaks and marks don't count, so notices
 words scattered over a long text are no notice.
 
 The search is an exact set-similarity join. Texts are cut into overlapping blocks that hold every such run whole. A template's
-words are ordered by how many texts of the corpus have them, the rarest first; a run with enough of them has one of the first
-few (prefix filter), so only blocks with such a word are joined with the template. Blocks with enough of its words are then
-compared run by run. All steps are DataFrame expressions.
+words, and those of a block that any template has, are ordered by how many texts of the corpus have them, the rarest first. A run with
+enough of a template's words has one of its first few (prefix filter), so only blocks with such a word are joined with the template. The
+block must have enough words for it at all (length filter), and enough from that word on (positional filter). What is left is compared
+run by run. All steps are DataFrame expressions.
 
 A null text has no words and no labels. Rows alike in doc_id and text share their result; an empty table gives an
 empty result.
@@ -62,7 +63,7 @@ def n_words(text: Column) -> Column:
 def with_phrases(docs: DataFrame) -> DataFrame:
     """Adds n_words, n_base, first_word, last_word and base_names (an array of labels) to `docs`."""
     text, any_ = F.coalesce("text", F.lit("")), _places(PHRASES)
-    first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(f"(?i){any_}")) - 1)
+    first = F.regexp_extract(text, f"(?is)^(.*?){any_}", 1)
     last = F.regexp_extract(text, f"(?is)^(.*){any_}", 1)
     names = [F.when(F.regexp_like(text, F.lit(f"(?i){_places([p])}")), F.lit(label)) for p, label in PHRASES.items()]
     longest, lower = {max(p.split(), key=len) for p in PHRASES}, F.lower(text)
@@ -93,6 +94,7 @@ def template_matches(docs: DataFrame, templates=TEMPLATES, min_containment: floa
     ordered = [sorted(notice, key=lambda w: (times.get(w, 0), w)) for _, notice, _ in notices]
     index = [(label, notice, run, least, word) for (label, _, run), notice, least in zip(notices, ordered, needed)
              for word in notice[:len(notice) - least + 1]]
+    by_rarity = F.array(*map(F.lit, sorted(known, key=lambda w: (times.get(w, 0), w))))
     rare = F.array(*map(F.lit, sorted({word for *_, word in index})))
     index = docs.sparkSession.createDataFrame(index, "label string, notice array<string>, run int, needed int, word string")
 
@@ -100,8 +102,11 @@ def template_matches(docs: DataFrame, templates=TEMPLATES, min_containment: floa
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(longest))
     blocks = texts.select("doc_id", "text_hash", F.explode(F.transform(
         starts, lambda at: F.slice("words", at + 1, 2 * longest - 1))).alias("block"))
+    blocks = blocks.withColumn("known", F.array_intersect(by_rarity, "block")).where(F.size("known") >= min(needed))
+    from_word = F.size("known") - F.array_position("known", F.col("word")) + 1
     shared = F.array_intersect("notice", "block")
-    pairs = blocks.select("*", F.explode(F.array_intersect(rare, "block")).alias("word")).join(F.broadcast(index), "word").where(
+    pairs = blocks.select("*", F.explode(F.array_intersect(rare, "known")).alias("word")).join(F.broadcast(index), "word").where(
+        from_word >= F.col("needed")).where(
         (F.size(shared) >= F.col("needed")) & (F.get(shared, F.lit(0)) == F.col("word")))  # each pair once
     runs = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("run") + 1, F.lit(1)))
     best = F.array_max(F.transform(runs, lambda at: F.size(F.array_intersect("notice", F.slice("block", at, F.col("run"))))))

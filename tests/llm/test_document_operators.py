@@ -1,6 +1,7 @@
 """The corpus operators against brute force and exact round trips, on small documents made up for the tests."""
 
 import random
+import re
 import textwrap
 import zlib
 
@@ -188,6 +189,21 @@ def test_encoder_gives_the_tokenizers_ids(texts, name):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", [token_files.TOKENIZER_FILE, packing.TOKENIZER_FILE])
+def test_encoder_gives_the_tokenizers_ids_in_all_scripts(name):
+    """Random strings of letters, marks, accents, control characters and spaces, side by side."""
+    encoder, plain = TextEncoder(tokenizer_json(None, name)), Tokenizer.from_str(tokenizer_json(None, name))
+    rng = random.Random(10)
+    ranges = [(32, 127), (0, 160), (0xC0, 0x250), (0x300, 0x370), (0x370, 0x530), (0x5D0, 0x700), (0x900, 0xA00), (0xE00, 0xE80),
+              (0x1E00, 0x2070), (0x3040, 0x3100), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0xFF00, 0xFF60), (0x1F600, 0x1F640)]
+    texts = ["Merhaba İstanbul", "x (İ)", "a,\x7fb", "end.\x1b[0m", *(f"{a}{chr(c)}{b}" for c in range(0x250) for a, b in ("  ", "a(", ").", "'B"))]
+    for _ in range(4000):
+        some = rng.sample(ranges, 3)
+        texts.append("".join(rng.choice(" aB.") if rng.random() < 0.5 else chr(rng.randrange(*rng.choice(some))) for _ in range(rng.randint(1, 25))))
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_come_back(bits, tmp_path):
     from pyarrow import fs
@@ -290,6 +306,20 @@ def test_license_templates_match_brute_force(spark):
     assert found[len(texts) - 2].base_labels == "apache" and found[len(texts) - 1].n_base == 0
 
 
+def test_license_phrases_are_counted_as_in_plain_python(spark):
+    rng = random.Random(16)
+    parts = ["😀", "😀😀", "MIT", "License", "mit-license", "CC", "BY", "é", "GNU General\nPublic  License", "Apache", "license", "x1", "İ", "mit licenses"]
+    texts = ["😀😀😀 MIT License x", *(rng.choice([" ", ", ", "\n"]).join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(300))]
+    found = rows_by_id(licenses.scan_licenses(frame(spark, texts)))
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = {k: label for phrase, label in licenses.PHRASES.items() for k in range(len(words))
+                  if words[k:k + len(phrase.split())] == phrase.split()}
+        r = found[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), min(places, default=None), max(places, default=None))
+        assert r.base_labels == ",".join(sorted(set(places.values())))
+
+
 @pytest.mark.parametrize("width", [20, 40, 72])
 def test_wrapped_license_notices_are_found(spark, width):
     filler = "some other words stand here " * 30

@@ -3,6 +3,9 @@
 import itertools
 import math
 import os
+import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -85,7 +88,42 @@ def test_held_out_quality(tables):
 def test_kth_largest(spark, k):
     values = [math.tan(i) for i in range(490)] + [5.0] * 10
     rows = spark.createDataFrame([(v,) for v in values], "v double")
-    assert importance.kth_largest(rows, "v", k, bins=7) == sorted(values, reverse=True)[k - 1]
+    least = sorted(values, reverse=True)[k - 1]
+    assert importance.kth_largest(rows, "v", k, bins=7) == (least, sum(v > least for v in values))
+
+
+def plain_buckets(text):
+    hashes, found = [zlib.crc32(w) for w in (text or "").encode().split()], []
+    for a, b in zip(hashes, hashes[1:]):
+        mixed = ((a * int(importance._PAIR) + b) * int(importance._PAIR)) % 2 ** 64
+        found.append((mixed >> 32) % importance.BUCKETS)
+    return found + [h % importance.BUCKETS for h in hashes]
+
+
+@pytest.mark.parametrize("k", [1, 40, 101, 104, None])
+def test_selection_matches_a_plain_calculation(spark, k):
+    rng = random.Random(17)
+    words = ["".join(rng.choices("aeinorst", k=rng.randint(1, 6))) for _ in range(90)]
+    texts = [None, "", " \n", *(" ".join(rng.choices(words[i % 3 * 20:], k=rng.randint(1, 60))) for i in range(100)), "", "Same text.", "Same text."]
+    rows = [(i, t, None, 0.0) for i, t in enumerate(texts)]
+    rows[-2:] = [(500, "Same text.", None, 0.0)] * 2
+    quality = {i: int(i % 3 == 0) for i in range(3, 60)}
+    found = importance.select_documents(spark.createDataFrame(rows, DOCS).repartition(4),
+                                        spark.createDataFrame(list(quality.items()), "doc_id bigint, quality int"), k).collect()
+    known = {i: q for i, q in quality.items() if zlib.crc32(str(i).encode()) % importance.FOLDS != importance.HELD_OUT_FOLD}
+    raw, target = Counter(), Counter()
+    for i, text, *_ in rows:
+        raw.update(plain_buckets(text))
+        target.update(plain_buckets(text) if known.get(i) == 1 else [])
+    ratio = sum(target.values()) / sum(raw.values())
+    for r in found:
+        text = next(t for i, t, *_ in rows if i == r.doc_id)
+        want = sum(math.log((target[b] + importance.SMOOTHING) / (raw[b] * ratio + importance.SMOOTHING)) for b in plain_buckets(text))
+        assert r.log_weight == pytest.approx(want, abs=1e-9)
+    k = round(len(rows) * sum(known.values()) / len(known)) if k is None else k
+    real = {i: bool((t or "").split()) for i, t, *_ in rows}
+    order = sorted(found, key=lambda r: (not real[r.doc_id], -r.draw, r.doc_id))
+    assert sorted(r.doc_id for r in found if r.selected) == sorted(r.doc_id for r in order[:k])
 
 
 def test_importance_of_odd_rows(spark):
