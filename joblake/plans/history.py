@@ -16,8 +16,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from joblake.operators.cities import CheckedSeed
+from joblake.operators.dedup import keep_latest_per_url
 from joblake.plans.raw_reports import with_fields
+from joblake.plans.silver import SILVER_JOBS_SQL, build_silver
 from joblake.sources import tables
+from joblake.sources.merged_table import MergedTable
 
 TRACKED = ("titre", "entreprise", "ville", "type_contrat", "description")
 
@@ -132,69 +136,39 @@ POSTING_HISTORY_SCD2_SQL = _history_sql()
 
 # ---- incremental silver -------------------------------------------------------------------------
 
-SILVER_BUCKETS = 64
 UPSERT_COLUMNS = ("url", "job_id", "scraped_at", "titre", "ville", "region", "type_contrat", "is_tech_job")
 
 
-def url_bucket(url: Column, buckets: int = SILVER_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(buckets)).cast("int")
+def silver_table(root: str) -> MergedTable:
+    """Stored silver: the current row of each url, by silver's own order."""
+    return MergedTable(f"{root}/silver_jobs", "url", keep_latest_per_url)
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Replaces only the buckets present in `df` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_before: str) -> DataFrame:
+    """Builds silver from rows loaded before `start_before` once, and adds the rows loaded since the last run.
 
-
-def merge_into_silver(stored_path: str, incoming: DataFrame, buckets: int = SILVER_BUCKETS,
-                      touched: list[int] | None = None) -> None:
-    """Merges standardized rows (any number per url) into the stored silver table.
-
-    Each incoming row competes with the stored one under silver's order (latest
-    scrape, NULL first, then lowest id); only the url-hash buckets the rows touch are
-    read and rewritten. Merging the same rows again changes nothing.
+    A run parses and writes newly loaded rows only. The load time reached is stored with the table, and the largest id at that
+    instant, as more rows may be loaded in it later.
     """
-    from joblake.operators.dedup import keep_latest_per_url
-
-    spark = incoming.sparkSession
-    if "bucket" not in incoming.columns:
-        incoming = incoming.withColumn("bucket", url_bucket(F.col("url"), buckets))
-    if touched is None:
-        # At most `buckets` values: the touched buckets prune the stored table at planning time.
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if touched:
-        stored = spark.read.schema(incoming.schema).parquet(stored_path).where(F.col("bucket").isin(touched))
-        _write_buckets(keep_latest_per_url(stored.unionByName(incoming)), stored_path)
-
-
-def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_before: str,
-                       buckets: int = SILVER_BUCKETS) -> DataFrame:
-    """Builds silver from rows loaded before `start_before` once, and merges the rows loaded since the last run.
+    spark, table = raw.sparkSession, silver_table(root)
+    aliases = aliases if isinstance(aliases, CheckedSeed) else CheckedSeed(aliases)
+    loaded = F.unix_micros("loaded_at")
 
-    The largest load time merged so far is stored beside the table after each merge. The next run starts from
-    that time itself, as more rows may have been loaded in the same instant; merging a row again changes nothing.
-    """
-    from joblake.operators.cities import CheckedSeed
-    from joblake.plans.silver import build_silver, record_rows, standardize
+    def add(rows: DataFrame) -> None:
+        newest = rows.agg(F.max(F.struct(loaded.alias("loaded"), "id")).alias("last")).select("last.*").first()
+        if newest.loaded is not None:
+            upto = rows.where((loaded < newest.loaded) | (loaded == newest.loaded) & (F.col("id") <= newest.id))
+            table.add(build_silver(upto, aliases), newest.asDict())
 
-    spark = raw.sparkSession
-    aliases = aliases if isinstance(aliases, CheckedSeed) else CheckedSeed(aliases)
-    table, state = f"{root}/silver_jobs", f"{root}/_state"
-    cutoff = F.lit(start_before).cast("timestamp")
-    first = build_silver(raw.where(F.col("loaded_at") < cutoff), aliases)
-    if not tables.path_exists(spark, state):
-        _write_buckets(first.withColumn("bucket", url_bucket(F.col("url"), buckets)), table)
-        spark.range(1).select(cutoff.alias("merged_through")).write.mode("overwrite").parquet(state)
-    done = spark.read.parquet(state).agg(F.max("merged_through")).scalar()
-    later = raw.where(F.col("loaded_at") >= done)
-    newest = later.agg(F.max("loaded_at").alias("merged_through")).where("merged_through IS NOT NULL")
-    newest = tables.materialize(newest)
-    if not newest.isEmpty():
-        until = newest.select("merged_through").scalar()
-        rows = record_rows(later.where(F.col("loaded_at") <= until)).where(F.col("url").isNotNull())
-        merge_into_silver(table, tables.materialize(standardize(rows, aliases)), buckets)
-        newest.write.mode("append").parquet(state)
-    return spark.read.schema(first.schema).parquet(table)  # given, as a table without rows has no file to tell it
+    if table.reached(spark) is None:
+        add(raw.where(F.col("loaded_at") < F.lit(start_before).cast("timestamp")))
+    done = table.reached(spark)
+    if done is None:
+        add(raw)
+    else:
+        since = F.timestamp_micros(F.lit(done["loaded"]))
+        add(raw.where((F.col("loaded_at") >= since) & ((F.col("loaded_at") > since) | (F.col("id") > done["id"]))))
+    return table.read(spark) if table.reached(spark) else build_silver(raw, aliases)
 
 
 def silver_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,9 +178,4 @@ def silver_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataF
     return out.select(*UPSERT_COLUMNS)
 
 
-def _upsert_sql() -> str:
-    from joblake.plans.silver import SILVER_JOBS_SQL
-    return f"SELECT {', '.join(UPSERT_COLUMNS)} FROM ({SILVER_JOBS_SQL})"
-
-
-SILVER_INCREMENTAL_UPSERT_SQL = _upsert_sql()
+SILVER_INCREMENTAL_UPSERT_SQL = f"SELECT {', '.join(UPSERT_COLUMNS)} FROM ({SILVER_JOBS_SQL})"
