@@ -141,7 +141,7 @@ UPSERT_COLUMNS = ("url", "job_id", "scraped_at", "titre", "ville", "region", "ty
 
 def silver_table(root: str) -> MergedTable:
     """Stored silver: the current row of each url, by silver's own order."""
-    return MergedTable(f"{root}/silver_jobs", "url", keep_latest_per_url)
+    return MergedTable(f"{root}/silver_jobs", ("url",), keep_latest_per_url)
 
 
 def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_before: str) -> DataFrame:
