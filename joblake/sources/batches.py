@@ -1,23 +1,28 @@
 """Landed JSON batch files: reading, validating and unnesting offers.
 
 A batch file is one JSON document `{"meta": {...}, "offres": [offer, ...]}`. Files
-arrive either as a folder (read whole-file with `wholetext`) or as rows of
-(file_name, body); both go through the same parser. A body of any size is validated as
+arrive either as a folder (read whole-file with `wholetext`, or as streams where files may be larger than memory) or as rows of
+(file_name, body); all go through the same parser. A body of any size is validated as
 a whole and cut into its offers' original texts; offers are unnested with their array position,
 which records the order the collector wrote them in.
 """
 
 from __future__ import annotations
 
+import io
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from joblake import defaults as D
 from joblake.session import ship_package
@@ -45,19 +50,19 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str = D.BATCH_FI
                      F.col("value").alias("body"))
 
 
-PARSED_COLUMNS = "is_json boolean, keyword string, offres array<struct<text: string, unique_keys: string>>"
+PARSED_COLUMNS = "is_json boolean, keyword string, offres array<struct<text: string, plain: string>>"
 
 
 def _parse_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from joblake.functions.batch_json import split_batch
 
-    kind = pa.list_(pa.struct([("text", pa.string()), ("unique_keys", pa.string())]))
+    kind = pa.list_(pa.struct([("text", pa.string()), ("plain", pa.string())]))
     for batch in batches:
         for i in range(batch.num_rows):  # one file at a time, as a body may be large
             row = batch.slice(i, 1)
             body = row.column("body")[0].as_py() if row.column("is_batch")[0].as_py() else None
             is_json, keyword, offers = split_batch(body) if body is not None else (False, None, None)
-            offers = offers and [{"text": t, "unique_keys": u} for t, u in offers]
+            offers = offers and [offer._asdict() for offer in offers]
             yield pa.RecordBatch.from_arrays(
                 [*(row.column(c) for c in ("file_name", "landed_at", "is_batch")), pa.array([is_json]),
                  pa.array([keyword], pa.string()), pa.array([offers], kind)],
@@ -103,12 +108,16 @@ def unnest_offers(readable: DataFrame) -> DataFrame:
     `record_text` is the offer exactly as the file has it; `record` is its parsed form, for reading single keys.
     """
     rows = readable.select("file_name", "landed_at", "keyword", F.posexplode("offres").alias("pos", "offer"))
-    rows = rows.withColumn("record", F.try_parse_json(F.coalesce("offer.unique_keys", "offer.text")))
-    return rows.select("file_name", "landed_at", F.col("pos").cast("int").alias("pos"), "keyword",
+    return _with_record(rows.select("file_name", "landed_at", F.col("pos").cast("int").alias("pos"), "keyword", "offer.*"))
+
+
+def _with_record(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("record", F.try_parse_json(F.coalesce("plain", "text")))
+    return rows.select(*[c for c in rows.columns if c not in ("text", "plain", "record")],
                        offer_text(F.col("record"), "url").alias("url"),
                        offer_text(F.col("record"), "titre").alias("titre"),
                        offer_text(F.col("record"), "scraped_at").alias("scraped_at_text"),
-                       "record", F.col("offer.text").alias("record_text"))
+                       "record", F.col("text").alias("record_text"))
 
 
 def read_offer_batches(files: DataFrame) -> DataFrame:
@@ -116,6 +125,64 @@ def read_offer_batches(files: DataFrame) -> DataFrame:
     return unnest_offers(readable_batches(parse_batch_files(files)))
 
 
+def stream_landed_offers(spark: SparkSession, folder: str, glob: str = D.BATCH_FILE_GLOB, held_chars: int = 1 << 26) -> DataFrame:
+    """Offers of a landing folder whose files may be larger than memory, as `unnest_offers` gives them.
+
+    Each file also has a row without `pos`, which tells whether it is JSON and how many offers it has. Offers of a file are
+    passed on once its end has been seen to be valid: those of up to `held_chars` are held until then, larger files are read
+    a second time.
+    """
+    ship_package(spark)
+    fields = "pos int, keyword string, text string, plain string, is_json boolean, n_offers bigint"
+    schema = to_arrow_schema(StructType.fromDDL(f"file_name string, landed_at timestamp, {fields}"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for file in batch.to_pylist():
+                rows, size = [], 0
+                for row in _file_rows(lambda: system.open_input_file(f"{root}/{file['file_name']}"), held_chars):
+                    rows.append(file | row)
+                    size += len(row.get("text", ""))
+                    if size >= 1 << 22:
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("modificationTime").alias("landed_at"))
+    return _with_record(listed.mapInArrow(run, f"file_name string, landed_at timestamp, {fields}"))
+
+
+def _file_rows(open_file: Callable[[], BinaryIO], held_chars: int) -> Iterator[dict]:
+    """A batch file's status, then its offers."""
+    from joblake.functions.batch_json import BatchReader
+
+    def reader(stream: BinaryIO) -> BatchReader:
+        text = io.TextIOWrapper(stream, "utf-8", "replace", newline="")
+        return BatchReader(iter(lambda: text.read(1 << 20), ""))
+
+    counts, held, size = Counter(), [], 0
+    with open_file() as stream:
+        first = reader(stream)
+        try:
+            for number, offer in first.offers():
+                counts[number] += 1
+                size += len(offer.text)
+                if size <= held_chars:
+                    held.append((number, offer))
+                else:
+                    held.clear()
+        except ValueError:
+            yield {"is_json": False, "n_offers": 0}
+            return
+    yield {"is_json": True, "keyword": first.keyword, "n_offers": counts[first.n_lists]}
+    with open_file() as stream:
+        offers = reader(stream).offers() if size > held_chars else held
+        own = (offer for number, offer in offers if number == first.n_lists)
+        yield from ({"pos": pos, "keyword": first.keyword} | offer._asdict() for pos, offer in enumerate(own))
+
+
 def write_quarantine(df: DataFrame, path: str) -> str:
     """Lists rejected items (with their reason) in a quarantine table that loads skip."""
     df.write.mode("overwrite").parquet(path)

@@ -2,19 +2,23 @@
 
 import datetime as dt
 import json
+import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from joblake.functions.batch_json import split_batch
+from joblake.functions.batch_json import BatchReader, split_batch
 from joblake.functions.text import ascii_digits
 from joblake.operators.graph import connected_components
 from joblake.plans import batches, dashboards, history, silver, silver_reports
 from joblake.plans.daily import daily_run
 from joblake.plans.similarity import company_norm
 from joblake.sources import tables
-from joblake.sources.batches import malformed_batches, parse_batch_files, read_landing_folder, read_offer_batches
+from joblake.sources.batches import (
+    malformed_batches, parse_batch_files, read_landing_folder, read_offer_batches, readable_batches, stream_landed_offers, unnest_offers,
+)
 from joblake.streaming import landing
 
 NAME = "offres_tech_n_data_20260101_06{:02}.json"
@@ -41,6 +45,84 @@ def test_offers_keep_their_text(body, keyword, offers):
     assert split_batch(body) == (True, keyword, offers)
 
 
+def random_value(rng, depth=0):
+    """JSON text with odd white space, long numbers and repeated keys."""
+    gap = rng.choice(["", " ", "\n\t"])
+    kind = rng.randrange(9 if depth < 4 else 5)
+    if kind < 5:
+        return gap + rng.choice(["1", "-0.5e+3", "9" * 400, '"é\\n\\u00e9\\\\"', '"' + "x" * rng.randrange(30) + '"', "true", "null", '"]}"']) + gap
+    inner = [random_value(rng, depth + 1) for _ in range(rng.randrange(4))]
+    return f"{gap}[{','.join(inner)}]{gap}" if kind < 7 else gap + "{" + ",".join(f'"{rng.choice("abc")}"{gap}:{v}' for v in inner) + "}"
+
+
+def in_chunks(text, size):
+    return (text[i:i + size] for i in range(0, len(text), size))
+
+
+def test_files_are_read_alike_in_chunks_of_any_size():
+    rng = random.Random(6)
+    for _ in range(300):
+        offers = [random_value(rng).strip() for _ in range(rng.randrange(5))]
+        body = '{"meta": {"keyword": "k"}, "offres": [' + ", ".join(offers) + "]}"
+        if rng.random() < 0.4:  # damaged somewhere
+            at = rng.randrange(len(body))
+            body = body[:at] + rng.choice(["", "}", '"', ",", "1", "\x01"]) + body[at + 1:]
+        try:
+            json.loads(body, parse_int=str, parse_constant=lambda _: int(""))
+            valid = True
+        except ValueError:
+            valid = False
+        whole = split_batch(body)
+        assert whole[0] == valid, body
+        for size in (1, 3, 17):
+            reader = BatchReader(in_chunks(body, size))
+            try:
+                found = [offer.text for number, offer in reader.offers()]
+                assert valid and found == [o.text for o in whole[2] or []]
+            except ValueError:
+                assert not valid
+
+
+@pytest.mark.parametrize("value", ["7" * 5000, "[" * 30_000 + "]" * 30_000, "1." + "0" * 5000, '{"a": 1, "a": 2}'])
+def test_offers_with_huge_values_are_kept(spark, value):
+    offer = f'{{"url": "u", "titre": 5, "extra": {value}}}'
+    (row,) = read_offer_batches(files(spark, [f'{{"offres": [{offer}]}}'])).collect()
+    assert (row.url, row.titre, row.record_text) == ("u", "5", offer)
+
+
+def test_a_file_larger_than_memory_is_read_in_pieces():
+    offer = '{"url": "u", "description": "' + "x" * 10_000 + '"}'
+
+    def chunks():
+        yield '{"offres": [' + offer
+        yield from (", " + offer for _ in range(20_000))  # 200 MB
+        yield "]}"
+
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in BatchReader(chunks()).offers()) == 20_001
+        assert tracemalloc.get_traced_memory()[1] < 4 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_landed_files_are_streamed_as_they_are_read_whole(spark, sf0001, scratch):
+    made = [(r.file_name, r.body) for r in tables.batch_files(spark, sf0001).limit(60).collect()]
+    made += [(NAME.format(1), '{"offres": [{"url": "gone"}], "meta": {"keyword": "é"}, "offres": [{"url": "a"}, {"url": "b"}]}'),
+             ("offres_tech_n_développeur_20260101_0600.json", '{"offres": [{"url": "c"}, {"url": '), (NAME.format(2), '{"offres": []}')]
+    for name, body in made:
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as out:
+            out.write(body)
+    columns = ["file_name", "pos", "keyword", "url", "titre", "scraped_at_text", "record_text"]
+    for held in (1 << 26, 0):  # kept in memory until the end is seen, or read twice
+        found = stream_landed_offers(spark, f"file://{scratch}", held_chars=held)
+        want = parse_batch_files(read_landing_folder(spark, scratch))
+        assert sorted(map(str, unnest_offers(readable_batches(want)).select(*columns).collect())) == \
+            sorted(map(str, found.where("pos IS NOT NULL").select(*columns).collect()))
+        status = found.where("pos IS NULL").select("file_name", "is_json", "n_offers").collect()
+        assert sorted(map(tuple, status)) == sorted((r.file_name, r.is_json, len(r.offres or [])) for r in want.collect())
+
+
 def test_offers_are_read_unchanged(spark):
     offer = '{"url":"u1", "prix": 12345678901234567890.12345678901234567890, "b":2.50,\t"a":1e2, "url":"u2"}'
     parsed = files(spark, [f'{{"offres":[{offer}]}}', '{"offres":[]} x'])
