@@ -8,6 +8,9 @@ per-file offset table (one row per file) instead of a global sort.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +67,18 @@ def record_json(df: DataFrame) -> Column:
     return F.col("record_text") if "record_text" in df.columns else F.to_json("record")
 
 
-def write_merged_snapshot(merged: DataFrame, summary: DataFrame, folder: str) -> None:
-    """Replaces the merged snapshot (whole records, one JSON object per line) and its summary."""
-    (merged.select("file_name", "pos", record_json(merged).alias("record"))
-     .write.mode("overwrite").parquet(f"{folder}/offres"))
-    summary.write.mode("overwrite").json(f"{folder}/meta")
+def write_merged_snapshot(merged: DataFrame, summary_of: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """Replaces the merged snapshot (whole records) and its summary in one step; returns the snapshot read back.
+
+    `summary_of` makes the summary from the stored snapshot, so the offers aren't merged again for it.
+    """
+    spark, version = merged.sparkSession, uuid.uuid4().hex[:12]
+    columns = ["url", "file_name", "pos", "titre", "scraped_at_text"]
+    merged.select(*columns, record_json(merged).alias("record")).write.parquet(f"{root}/{version}/offres")
+    stored = spark.read.parquet(f"{root}/{version}/offres")
+    summary_of(stored).write.json(f"{root}/{version}/meta")
+    tables.publish(spark, root, version)
+    return stored
 
 
 def validate_batch_files(parsed: DataFrame) -> DataFrame:
@@ -242,11 +252,10 @@ def read_offer_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_batch_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges all landed offers, replaces the snapshot and its summary, returns the kept offers."""
     parsed = _parsed(spark, tables_dir)
-    run = tables.new_run_dir(spark, "merge")
-    write_quarantine(malformed_batches(parsed), f"{run}/quarantine")
+    write_quarantine(malformed_batches(parsed), tables.new_run_dir(spark, "quarantine") + "/malformed_files")
     merged = merge_offers(unnest_offers(readable_batches(parsed)))
-    write_merged_snapshot(merged, merge_summary(merge_file_report(parsed, merged)), f"{run}/snapshot")
-    return merged.select("url", "file_name", "pos", "titre", "scraped_at_text")
+    stored = write_merged_snapshot(merged, lambda kept: merge_summary(merge_file_report(parsed, kept)), tables.layer_dir(spark, "merged_offers"))
+    return stored.drop("record")
 
 
 def merge_file_report_job(spark, tables_dir):

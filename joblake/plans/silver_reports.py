@@ -165,21 +165,36 @@ def reviewer_agreement(labels: DataFrame) -> DataFrame:
 LAYERS = ("bronze", "silver", "gold_jobs", "gold_skills")
 
 
-def refresh_layers(raw: DataFrame, aliases: DataFrame, root: str) -> DataFrame:
+def write_layers(raw: DataFrame, aliases: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Builds silver and gold in a new folder; each table is stored and read back before the next uses it."""
+    from joblake.plans.silver import build_silver
+
+    silver = write_table(build_silver(raw, aliases), f"{folder}/silver")
+    return {"silver": silver, "gold_jobs": write_table(build_gold_jobs(silver), f"{folder}/gold_jobs"),
+            "gold_skills": write_table(build_gold_skills(silver), f"{folder}/gold_skills")}
+
+
+class LayerError(RuntimeError):
+    """Rebuilt layers fail a check."""
+
+
+def refresh_layers(raw: DataFrame, aliases: DataFrame, root: str, checks_folder: str | None = None) -> DataFrame:
     """Rebuilds silver and gold as the next version under `root` and returns each layer's row count.
 
-    Each table is stored and read back before the next uses it. All of them become current together once the last is
-    written, so a refresh that fails leaves the previous tables in place. Bronze is a view.
+    All tables become current together once the last is written, so a refresh that fails leaves the previous tables in place.
+    With `checks_folder` the invariants' results are stored there first, and must hold. Bronze is a view.
     """
-    from joblake.plans.silver import bronze_view, build_silver
+    from joblake.plans.silver import bronze_view
+
     spark, version = raw.sparkSession, uuid.uuid4().hex[:12]
     bronze = bronze_view(raw)
     bronze.createOrReplaceTempView("bronze_jobs")
-    silver = write_table(build_silver(raw, aliases), f"{root}/{version}/silver")
-    gold_jobs = write_table(build_gold_jobs(silver), f"{root}/{version}/gold_jobs")
-    gold_skills = write_table(build_gold_skills(silver), f"{root}/{version}/gold_skills")
-    counts = spark.createDataFrame(list(zip(LAYERS, [t.count() for t in (bronze, silver, gold_jobs, gold_skills)])),
-                                   "layer string, row_count bigint")
+    layers = write_layers(raw, aliases, f"{root}/{version}")
+    if checks_folder:
+        checks = write_table(check_layer_invariants(**layers), checks_folder)
+        if failed := sorted(r.check_name for r in checks.where("NOT passed").collect()):
+            raise LayerError(f"the rebuilt layers fail {', '.join(failed)}")
+    counts = spark.createDataFrame([(name, t.count()) for name, t in {"bronze": bronze, **layers}.items()], "layer string, row_count bigint")
     counts.write.parquet(f"{root}/{version}/counts")
     tables.publish(spark, root, version)
     return spark.read.parquet(f"{root}/{version}/counts")

@@ -103,21 +103,27 @@ def has_key(record: Column, key: str) -> Column:
 
 
 def unnest_offers(readable: DataFrame) -> DataFrame:
-    """One row per offer: file_name, landed_at, pos, keyword, url, titre, scraped_at_text, record, record_text.
+    """One row per offer: file_name, landed_at, pos, keyword, url, titre, scraped_at_text, record, record_text, record_plain.
 
-    `record_text` is the offer exactly as the file has it; `record` is its parsed form, for reading single keys.
+    `record_text` is the offer exactly as the file has it; `record` is its parsed form, for reading single keys. `record_plain` is
+    text from which that form is made where the original can't be parsed.
     """
     rows = readable.select("file_name", "landed_at", "keyword", F.posexplode("offres").alias("pos", "offer"))
     return _with_record(rows.select("file_name", "landed_at", F.col("pos").cast("int").alias("pos"), "keyword", "offer.*"))
 
 
+def parsed_record(text: str = "record_text", plain: str = "record_plain") -> Column:
+    """The offer in parsed form, for reading single keys."""
+    return F.try_parse_json(F.coalesce(plain, text))
+
+
 def _with_record(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumn("record", F.try_parse_json(F.coalesce("plain", "text")))
+    rows = rows.withColumn("record", parsed_record("text", "plain"))
     return rows.select(*[c for c in rows.columns if c not in ("text", "plain", "record")],
                        offer_text(F.col("record"), "url").alias("url"),
                        offer_text(F.col("record"), "titre").alias("titre"),
                        offer_text(F.col("record"), "scraped_at").alias("scraped_at_text"),
-                       "record", F.col("text").alias("record_text"))
+                       "record", F.col("text").alias("record_text"), F.col("plain").alias("record_plain"))
 
 
 def read_offer_batches(files: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from joblake.functions.batch_json import BatchReader, split_batch
 from joblake.functions.text import ascii_digits
 from joblake.operators.graph import connected_components
-from joblake.plans import batches, dashboards, history, silver, silver_reports
-from joblake.plans.daily import daily_run
+from joblake.plans import batches, dashboards, history, merged_offers, silver, silver_reports
+from joblake.plans.daily import daily_run, warehouse_run
 from joblake.plans.similarity import company_norm
 from joblake.sources import tables
 from joblake.sources.batches import (
@@ -235,6 +235,33 @@ def test_the_daily_run_lands_files_and_reports_on_each_step(spark, sf0001, scrat
     assert read("malformed_files").count() == malformed_batches(parse_batch_files(tables.batch_files(spark, sf0001))).count()
 
 
+def test_the_warehouse_run_keeps_the_last_good_tables(spark, sf0001, scratch, monkeypatch):
+    raw_path, layers = f"{scratch}/raw", f"{scratch}/layers"
+    tables.raw_jobs(spark, sf0001).write.parquet(raw_path)
+    given = [t(spark, sf0001) for t in (tables.listing_pages, tables.detail_pages, tables.batch_files, tables.city_aliases)]
+    first = warehouse_run(*given, raw_path, f"{scratch}/run1", layers).collect()
+    assert {r.url for r in silver.silver_from_tables(spark, sf0001).collect()} <= {r.url for r in first}
+    assert any(r.from_run for r in first) and len({r.url for r in first}) == len(first)
+    loaded, stored = spark.read.parquet(raw_path).count(), tables.current_version(spark, layers)
+
+    with monkeypatch.context() as patch:  # a snapshot with a repeated url isn't loaded
+        real = merged_offers.snapshot_offers
+        patch.setattr(merged_offers, "snapshot_offers", lambda *x: real(*x).unionByName(real(*x).limit(1)))
+        with pytest.raises(merged_offers.SnapshotError):
+            warehouse_run(*given, raw_path, f"{scratch}/run2", layers)
+    assert spark.read.parquet(raw_path).count() == loaded
+
+    with monkeypatch.context() as patch:  # tables that fail a check don't become current
+        build = silver_reports.build_gold_jobs
+        patch.setattr(silver_reports, "build_gold_jobs", lambda rows: build(rows).where("job_id % 2 = 0"))
+        with pytest.raises(silver_reports.LayerError, match="gold_jobs_matches_silver"):
+            warehouse_run(*given, raw_path, f"{scratch}/run3", layers)
+    assert tables.current_version(spark, layers) == stored
+    again = warehouse_run(*given, raw_path, f"{scratch}/run4", layers).collect()
+    assert not any(r.from_run for r in again)
+    assert sorted((r.url, r.titre, r.skills) for r in again) == sorted((r.url, r.titre, r.skills) for r in first)
+
+
 def test_reconcile_finds_missing_and_stale_offers(spark):
     def offer(url, hour):
         return json.dumps({"url": url, "scraped_at": f"2026-03-01T{hour:02}:00:00"})
