@@ -144,30 +144,33 @@ def silver_table(root: str) -> MergedTable:
     return MergedTable(f"{root}/silver_jobs", ("url",), keep_latest_per_url)
 
 
+def loaded_since(raw: DataFrame, done: dict | None) -> tuple[DataFrame, dict] | None:
+    """Rows loaded after the point `done`, and the point they reach; None if there are none.
+
+    A point is a load time and the largest id at that instant, as more rows may be loaded in it later.
+    """
+    if done:
+        since = F.timestamp_micros(F.lit(done["loaded"]))
+        raw = raw.where((F.col("loaded_at") >= since) & ((F.col("loaded_at") > since) | (F.col("id") > done["id"])))
+    loaded = F.unix_micros("loaded_at")
+    newest = raw.agg(F.max(F.struct(loaded.alias("loaded"), "id")).alias("last")).select("last.*").first()
+    if newest.loaded is None:
+        return None
+    upto = raw.where((loaded < newest.loaded) | (loaded == newest.loaded) & (F.col("id") <= newest.id))
+    return upto, newest.asDict()
+
+
 def incremental_silver(raw: DataFrame, aliases: DataFrame, root: str, start_before: str) -> DataFrame:
     """Builds silver from rows loaded before `start_before` once, and adds the rows loaded since the last run.
 
-    A run parses and writes newly loaded rows only. The load time reached is stored with the table, and the largest id at that
-    instant, as more rows may be loaded in it later.
+    A run parses and writes newly loaded rows only. The point reached is stored with the table.
     """
     spark, table = raw.sparkSession, silver_table(root)
     aliases = aliases if isinstance(aliases, CheckedSeed) else CheckedSeed(aliases)
-    loaded = F.unix_micros("loaded_at")
-
-    def add(rows: DataFrame) -> None:
-        newest = rows.agg(F.max(F.struct(loaded.alias("loaded"), "id")).alias("last")).select("last.*").first()
-        if newest.loaded is not None:
-            upto = rows.where((loaded < newest.loaded) | (loaded == newest.loaded) & (F.col("id") <= newest.id))
-            table.add(build_silver(upto, aliases), newest.asDict())
-
-    if table.reached(spark) is None:
-        add(raw.where(F.col("loaded_at") < F.lit(start_before).cast("timestamp")))
-    done = table.reached(spark)
-    if done is None:
-        add(raw)
-    else:
-        since = F.timestamp_micros(F.lit(done["loaded"]))
-        add(raw.where((F.col("loaded_at") >= since) & ((F.col("loaded_at") > since) | (F.col("id") > done["id"]))))
+    if table.reached(spark) is None and (found := loaded_since(raw.where(F.col("loaded_at") < F.lit(start_before).cast("timestamp")), None)):
+        table.add(build_silver(found[0], aliases), found[1])
+    if found := loaded_since(raw, table.reached(spark)):
+        table.add(build_silver(found[0], aliases), found[1])
     return table.read(spark) if table.reached(spark) else build_silver(raw, aliases)
 
 
