@@ -7,10 +7,12 @@ memory doesn't depend on how long the texts of a batch are together.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -48,6 +50,21 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the machine. Python workers outlive their tasks, and the next stage's need it."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # other C libraries than glibc have no such function
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `max_bytes` of text (at least one row each)."""
@@ -58,6 +75,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    release_memory()
 
 
 def join_checked(left: DataFrame, right: DataFrame, on: list[str], how: str = "left") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from joblake.llm.common import documents, join_checked, prepare_workers
+from joblake.llm.common import documents, join_checked, prepare_workers, unused_name
 from joblake.sources.tables import materialize
 
 PRIMES = (2_147_483_647, 2_147_483_629)
@@ -80,10 +80,10 @@ def _unequal_groups(docs: DataFrame, groups: DataFrame, fingerprinted) -> DataFr
     """
     texts = join_checked(fingerprinted(docs.select(F.coalesce("text", F.lit("")).alias("text"))),
                          groups, ["print", "length"], "inner")
-    places = F.sequence(F.lit(0), F.floor(F.length("text") / COMPARED_CHARS))
-    chunk = F.expr(f"substring(text, int(place * {COMPARED_CHARS} + 1), {COMPARED_CHARS})")
-    return texts.withColumn("place", F.explode(places)).groupBy("print", "length", "place").agg(
-        F.min(chunk).alias("a"), F.max(chunk).alias("b")).where("a != b").select("print", "length").distinct()
+    chunks = texts.select("print", "length", F.posexplode(F.regexp_extract_all(
+        "text", F.lit(f"(?s).{{1,{COMPARED_CHARS}}}"), F.lit(0))).alias("place", "chunk"))
+    return chunks.groupBy("print", "length", "place").agg(
+        F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a != b").select("print", "length").distinct()
 
 
 def mark_duplicates(docs: DataFrame, fingerprint_of=fingerprint_once) -> DataFrame:
@@ -126,12 +126,13 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     gone = materialize(marked.groupBy("doc_id", "text_sha256").agg(
         F.count_if("kept").alias("kept"), F.count("*").alias("n")).where("kept < n"))
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    gone = gone.select(F.concat(key, F.lit(" "), "text_sha256").alias("__key"), "kept")
-    keyed = docs.withColumn("__key", F.concat(key, F.lit(" "), own))
-    rest = join_checked(keyed, gone.select("__key"), ["__key"], "left_anti")
-    repeated = gone.where("kept > 0").select("__key")
+    name = unused_name(docs, "key")
+    gone = gone.select(F.concat(key, F.lit(" "), "text_sha256").alias(name), "kept")
+    keyed = docs.withColumn(name, F.concat(key, F.lit(" "), own))
+    rest = join_checked(keyed, gone.select(name), [name], "left_anti")
+    repeated = gone.where("kept > 0").select(name)
     if not repeated.isEmpty():  # rows alike in doc_id and text
-        rest = rest.unionByName(join_checked(keyed, repeated, ["__key"], "left_semi").dropDuplicates(["__key"]))
+        rest = rest.unionByName(join_checked(keyed, repeated, [name], "left_semi").dropDuplicates([name]))
     return rest.select(docs.columns)
 
 

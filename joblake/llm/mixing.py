@@ -21,13 +21,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joblake.llm.common import documents, join_checked, prepare_workers
+from joblake.llm.common import documents, join_checked, prepare_workers, unused_name
 from joblake.sources.tables import materialize
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
 TOLERANCE = 1e-4
-MAX_STEPS = 60
 
 
 def n_words(text: Column) -> Column:
@@ -61,9 +60,7 @@ def _solve_tilts(cells: DataFrame, sizes: dict[str, int], targets: dict[str, flo
     open_ = {s for s, t in targets.items() if 0 < t < max_copies * sizes[s] * (1 - TOLERANCE)}
     tilts = {s: (0.0 if s in open_ else math.inf) for s in targets}
     low, high = dict.fromkeys(open_, -math.inf), dict.fromkeys(open_, math.inf)
-    for _ in range(MAX_STEPS):
-        if not open_:
-            break
+    while open_:
         now = spark.createDataFrame([(s, tilts[s]) for s in sorted(open_)], "source_key string, tilt double")
         power = F.col("tilt") * F.col("size")
         words = F.col("n") * F.col("size") * F.exp(F.least(power, F.lit(cap)))
@@ -79,6 +76,8 @@ def _solve_tilts(cells: DataFrame, sizes: dict[str, int], targets: dict[str, flo
             if not low[s] < step < high[s]:  # outside the known bounds: halve them, or double the tilt
                 a, b = low[s], high[s]
                 step = (a + b) / 2 if math.isfinite(a + b) else 2 * tilts[s] or math.copysign(1.0, -miss) / sizes[s]
+            if step in (low[s], high[s]):  # neighbouring numbers: as near as it gets
+                open_.discard(s)
             tilts[s] = step
     return tilts
 
@@ -133,13 +132,14 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, ma
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of `docs`.
 
-    Rows that repeat a doc_id are each taken as often as the most taken of them.
+    Rows that repeat a doc_id, or have none, are each taken as often as the most taken of them.
     """
-    copies = materialize(mix_documents(docs, weights, max_copies).groupBy("doc_id").agg(F.max("copies").alias("__copies")))
-    few = copies.where("__copies != 1 or doc_id is null")
-    taken = join_checked(docs, few, ["doc_id"]).withColumn("__copies", F.coalesce("__copies", F.lit(1)))
-    return taken.withColumn("__copy", F.explode(F.expr("sequence(1, greatest(int(__copies), 1))"))).where(
-        "__copies > 0").select(docs.columns)
+    copies, copy, key = (unused_name(docs, name) for name in ("copies", "copy", "key"))
+    doc_key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(key)
+    mix = materialize(mix_documents(docs, weights, max_copies).groupBy(doc_key).agg(F.max("copies").alias(copies)))
+    taken = join_checked(docs.select("*", doc_key), mix.where(F.col(copies) != 1), [key]).withColumn(
+        copies, F.coalesce(copies, F.lit(1)).cast("int"))
+    return taken.where(F.col(copies) > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)
 
 
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

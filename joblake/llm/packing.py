@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from joblake.llm.common import documents, prepare_workers, text_encoder, text_slices, tokenizer_json
+from joblake.llm.common import documents, prepare_workers, release_memory, text_encoder, text_slices, tokenizer_json
 from joblake.sources.tables import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -278,6 +278,7 @@ def pack_documents(docs: DataFrame, tokenizer_text: str, end_id: int = END_ID, w
             for doc, a, b in sequence:
                 out.append((doc, a, _FIRST_SHARD_SEQUENCE + (key[0] << 32) + i, offset, texts[doc][a:b].astype("<u4").tobytes()))
                 offset += b - a
+        release_memory()
         doc, a, sequence_id, offset, ids = zip(*out)
         own = rows.iloc[list(doc)]
         return pd.DataFrame({"doc_id": own["doc_id"].array, "start": own["start"].array + np.array(a),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType, StructField, StructType
 
-from joblake.llm.common import documents, join_checked, prepare_workers
+from joblake.llm.common import documents, join_checked, prepare_workers, unused_name
 from joblake.sources.tables import materialize
 
 MIN_WORDS = 50
@@ -125,7 +125,8 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """
     counted = with_counts(docs.select(F.col("source").alias("host"), "text")).select("host", "rule_counts.*")
     bad = materialize(host_verdicts(_failures(counted)).where("host_rejected").select(F.col("host").alias("source")))
-    passed = with_counts(docs, "__rules").where(~_failed("__rules.")).drop("__rules")
+    rules = unused_name(docs, "rules")
+    passed = with_counts(docs, rules).where(~_failed(f"{rules}.")).drop(rules)
     return join_checked(passed, bad, ["source"], "left_anti").select(docs.columns)
 
 

@@ -28,7 +28,6 @@ from joblake.sources.tables import materialize, read_table
 #: About so many labelled documents are learned from.
 TRAIN_DOCUMENTS = 20_000
 MIN_STEM, MAX_STEM = 4, 12
-MAX_TERMS = 5_000
 FOLDS, HELD_OUT_FOLD = 5, 0
 
 #: Letters of other scripts that look like Latin ones, and what they look like.
@@ -146,12 +145,12 @@ def learn_terms(labelled: DataFrame) -> tuple[dict[str, float], list[str]]:
 
     telling = terms.where(surprise(t, share) + surprise(c, 1 - share) > math.log(n_terms) + 1)
     odds = F.log((t + 0.5) / (n_toxic + 1)) - F.log((c + 0.5) / (n_clean + 1))
-    toxic = telling.where(t > 4 * c).orderBy(F.desc(t - c), "term").limit(MAX_TERMS)
+    toxic = telling.where(t > 4 * c)
     weights = _most_telling({r[0]: (r[1], r[2]) for r in toxic.select("term", odds, "t").collect()})
     stem = F.expr(f"exists(sequence({MIN_STEM + 1}, length(term) - 1), n -> array_contains(stems, substring(term, 1, n)))")
     clean = telling.where((c > t) & (F.length("term") > MIN_STEM + 1)).withColumn(
         "stems", F.array(*map(F.lit, weights)).cast("array<string>")).where(stem)
-    return weights, [r[0] for r in clean.orderBy(F.desc("c"), "term").select("term").limit(MAX_TERMS).collect()]
+    return weights, [r[0] for r in clean.select("term").orderBy("term").collect()]
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:

@@ -352,5 +352,27 @@ def test_filters_return_the_columns_of_documents(spark, texts, operator):
     assert operator(docs).schema.names == docs.schema.names
 
 
+@pytest.mark.parametrize("operator", [
+    quality_rules.keep_good_documents, exact_dedup.drop_duplicates, simhash.keep_one_of_each_group, mixing.mixed_documents])
+def test_columns_may_have_any_name(spark, texts, operator):
+    docs = frame(spark, texts).withColumns({name: F.lit(name) for name in ("key", "rules", "copies", "copy", "component", "Key_")})
+    found, plain = operator(docs), operator(frame(spark, texts))
+    assert found.columns == docs.columns and found.count() == plain.count()
+    assert {r["key"] for r in found.select("key").distinct().collect()} <= {"key"}
+
+
+def test_documents_without_an_id_are_mixed_too(spark):
+    docs = frame(spark, ["one two three four"] * 40, [None] * 20 + [*range(20)])
+    mixed, most = mixing.mixed_documents(docs), mixing.mix_documents(docs).where("doc_id IS NULL").agg(F.max("copies")).first()[0]
+    assert mixed.where("doc_id IS NULL").count() == 20 * most
+
+
+def test_very_long_texts_are_compared_by_chunk(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COMPARED_CHARS", 7)
+    texts = ["é\n" * 50, "é\n" * 50, "é\n" * 49 + "é ", "", None, "x" * 14, "x" * 13 + "y"]
+    found = rows_by_id(exact_dedup.mark_duplicates(frame(spark, texts), weak))
+    assert [found[i].keep_id for i in range(7)] == [1, 1, 2, 4, 4, 5, 6]
+
+
 def test_fingerprint_type_is_one_number():
     assert isinstance(exact_dedup.fingerprint.returnType, LongType)
