@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from joblake import defaults as D
 from joblake.operators.skills import skill_hits
-from joblake.plans.gold import GOLD_JOBS_SQL, GOLD_SKILLS_SQL, build_gold_jobs, build_gold_skills
+from joblake.plans.gold import GOLD_JOBS_SQL, GOLD_SKILLS_SQL, build_gold_jobs
 from joblake.plans.silver import SILVER_COLUMNS, SILVER_JOBS_SQL, silver_from_tables
 from joblake.sources import tables
 
@@ -280,9 +280,14 @@ def field_fill_rates(silver: DataFrame) -> DataFrame:
 
 # ---- jobs over a tables folder -------------------------------------------------------------
 
-def _gold(spark: SparkSession, tables_dir: str):
-    silver = tables.materialize(silver_from_tables(spark, tables_dir))
-    return build_gold_jobs(silver), build_gold_skills(silver)
+def _matched(spark: SparkSession, tables_dir: str, *columns: str, mode: str = "substring", stored: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(postings, postings by skill) with the given columns of silver.
+
+    A report that reads them more than once has them `stored`: only these columns and the skills found, not the teasers.
+    """
+    rows = silver_from_tables(spark, tables_dir).select(*columns, skill_hits(F.col("description"), mode=mode).alias("hits"))
+    rows = tables.materialize(rows) if stored else rows
+    return rows.drop("hits"), rows.select(*columns, F.explode("hits").alias("competence"))
 
 
 def _gold_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,14 +297,14 @@ def _gold_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_skills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most requested skills (flagship report)."""
-    jobs, skills = _gold(spark, tables_dir)
+    jobs, skills = _matched(spark, tables_dir)
     return top_skills(skills, jobs, 20)
 
 
 def top_skills_token_mode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 skills when a skill must stand as its own token."""
-    silver = tables.materialize(silver_from_tables(spark, tables_dir))
-    return top_skills(build_gold_skills(silver, mode="token"), build_gold_jobs(silver), 20)
+    jobs, skills = _matched(spark, tables_dir, mode="token")
+    return top_skills(skills, jobs, 20)
 
 
 def top_cities_job(spark, tables_dir):
@@ -315,7 +320,7 @@ def education_mix_job(spark, tables_dir):
 
 
 def top_skills_by_region_job(spark, tables_dir):
-    _, skills = _gold(spark, tables_dir)
+    _, skills = _matched(spark, tables_dir, "region", stored=False)
     return top_skills_by_region(skills, 5)
 
 
@@ -324,12 +329,12 @@ def monthly_trend_job(spark, tables_dir):
 
 
 def skills_monthly_trend_job(spark, tables_dir):
-    jobs, skills = _gold(spark, tables_dir)
-    return skills_monthly_trend(skills, jobs)
+    jobs, skills = _matched(spark, tables_dir, "date_publication")
+    return skills_monthly_trend(skills, jobs.withColumn("mois_publication", F.trunc("date_publication", "month")))
 
 
 def weekly_skill_growth_job(spark, tables_dir):
-    _, skills = _gold(spark, tables_dir)
+    _, skills = _matched(spark, tables_dir, "date_publication")
     return weekly_skill_growth(skills)
 
 
@@ -343,7 +348,7 @@ def skill_cooccurrence_job(spark, tables_dir):
 
 
 def skills_by_city_job(spark, tables_dir):
-    _, skills = _gold(spark, tables_dir)
+    _, skills = _matched(spark, tables_dir, "ville", "is_tech_job", stored=False)
     return skills_by_city(skills)
 
 
@@ -372,7 +377,7 @@ def rolling_7day_postings_job(spark, tables_dir):
 
 
 def kpi_overview_job(spark, tables_dir):
-    jobs, skills = _gold(spark, tables_dir)
+    jobs, skills = _matched(spark, tables_dir, "ville", "is_tech_job")
     return kpi_overview(tables.raw_jobs(spark, tables_dir), jobs, skills)
 
 

@@ -55,8 +55,7 @@ def gold_from_tables(spark: SparkSession, tables_dir: str):
 
 def build_gold_jobs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds gold jobs, replaces the stored table and reads it back."""
-    gold_jobs, _ = gold_from_tables(spark, tables_dir)
-    return tables.replace_table(gold_jobs, tables.layer_dir(spark, "gold_jobs"))
+    return tables.replace_table(build_gold_jobs(silver_from_tables(spark, tables_dir)), tables.layer_dir(spark, "gold_jobs"))
 
 
 def build_gold_skills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
