@@ -6,8 +6,8 @@ word's characters gives that sum. The piece probabilities are learned by expecta
 maximisation: each round spreads a word's count over the pieces of all its segmentations. A
 text's words are independent, so its languages are compared by the sums of their words' logarithms.
 
-Words are runs of letters, lower-cased; runs of over MAX_RUN letters are cut after each MAX_RUN, so no piece crosses
-there. A null text, or one without letters, is `und` with score 0, as is every text when no labelled
+Words are runs of letters, lower-cased, and are scored whole however long they are. Only for learning are runs of over
+LEARN_RUN letters cut after each LEARN_RUN, so that a pass back over a word needs little memory. A null text, or one without letters, is `und` with score 0, as is every text when no labelled
 documents exist. Equally likely languages: the first by code point. Repeated rows each get a result.
 """
 
@@ -29,8 +29,9 @@ PIECES_FILE = "piece_bpe_32k.model"
 #: About so many labelled documents are learned from in each language.
 TRAIN_DOCUMENTS = 1000
 ROUNDS = 4
-MAX_RUN = 32
-MAX_PIECE = 12
+LEARN_RUN = 32
+#: Positions of a word whose pieces are looked up at once.
+STRETCH = 4096
 UNKNOWN = 1e-7  # probability of a letter that is no piece
 FOLDS, HELD_OUT_FOLD = 3, 1
 _START = "▁"  # how the vocabulary marks the start of a word
@@ -44,7 +45,7 @@ def vocabulary(folder: str | None = None) -> list[str]:
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECES_FILE)
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.vocab_size())}
-    return sorted(p for p in pieces if p.removeprefix(_START).isalpha() and len(p) <= MAX_PIECE)
+    return sorted(p for p in pieces if p.removeprefix(_START).isalpha())
 
 
 def _code_points(texts: list[str], length: int) -> np.ndarray:
@@ -66,26 +67,27 @@ class Pieces:
                 hashes = hashes * _BASE + chars[:, at]
             order = np.argsort(hashes)
             self.tables[length] = hashes[order], np.array(ids)[order]
+        self.longest = max(self.tables, default=1)
         self.unknown = len(pieces)  # a letter that is no piece
         self.none = self.unknown + 1
 
-    def in_words(self, chars: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """By start and end: the piece there in each word of a matrix of characters, or `none`."""
-        found, width = {}, chars.shape[1]
-        for start in range(width):
-            hashes = np.zeros(len(chars), dtype=np.uint64)
-            for length in range(1, min(MAX_PIECE, width - start) + 1):
-                hashes = hashes * _BASE + chars[:, start + length - 1]
-                missing = self.unknown if length == 1 else self.none
+    def in_words(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(start, end, piece there in each word of a matrix of characters, or `none`), by start; places without any are left out."""
+        width = chars.shape[1]
+        for first in range(0, width, STRETCH):
+            end = min(first + STRETCH, width)
+            hashes, found = np.zeros((len(chars), end - first), dtype=np.uint64), []
+            for length in range(1, min(self.longest, width - first) + 1):
+                starts = min(end, width - length + 1) - first
+                hashes = hashes[:, :starts] * _BASE + chars[:, first + length - 1:first + length - 1 + starts]
+                pieces = np.full(hashes.shape, self.unknown if length == 1 else self.none)
                 if length in self.tables:
                     keys, ids = self.tables[length]
                     at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-                    piece = np.where(keys[at] == hashes, ids[at], missing)
-                    if length == 1 or (piece != self.none).any():
-                        found[start, start + length] = piece
-                elif length == 1:
-                    found[start, start + 1] = np.full(len(chars), missing)
-        return found
+                    pieces = np.where(keys[at] == hashes, ids[at], pieces)
+                found += [(int(i), length, pieces[:, i]) for i in np.flatnonzero((pieces != self.none).any(axis=0))]
+            for i, length, piece in sorted(found, key=lambda f: f[:2]):
+                yield first + i, first + i + length, piece
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,19 +98,21 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, _code_points([_START + words[i] for i in at.tolist()], n + 1)
 
 
-def _forward(found: dict, rates: np.ndarray, rows: int, width: int) -> list[np.ndarray]:
-    """Probability of each word's first 0, 1, ... characters; rates: by piece and language."""
-    sums = [np.ones((rows, rates.shape[1]))] + [np.zeros((rows, rates.shape[1])) for _ in range(width)]
-    for (start, end), piece in sorted(found.items()):
-        sums[end] += sums[start] * rates[piece]
-    return sums
-
-
 def word_log_likelihoods(words: list[str], pieces: Pieces, rates: np.ndarray) -> np.ndarray:
-    """By word and language: the logarithm of the sum over all segmentations."""
-    out = np.empty((len(words), rates.shape[1]))
+    """By word and language: the logarithm of the sum over all segmentations; rates: by piece and language.
+
+    Only sums that pieces still reach are kept. They are divided by the current one from time to time, as long words are very unlikely.
+    """
+    out = np.zeros((len(words), rates.shape[1]))
     for at, chars in _by_length(words):
-        out[at] = np.log(_forward(pieces.in_words(chars), rates, len(at), chars.shape[1])[-1])
+        sums, scaled = {0: np.ones((len(at), rates.shape[1]))}, 0
+        for start, end, piece in pieces.in_words(chars):
+            if start - scaled == LEARN_RUN:
+                out[at] += np.log(sums[start])
+                sums, scaled = {i: x / sums[start] for i, x in sums.items() if i >= start}, start
+            gain = sums[start] * rates[piece]
+            sums[end] = sums[end] + gain if end in sums else gain
+        out[at] += np.log(sums[chars.shape[1]])
     return out
 
 
@@ -116,29 +120,34 @@ def expected_counts(words: list[str], times: np.ndarray, pieces: Pieces, rates:
     """How often each piece is used, over all segmentations of the words by their probability; one language."""
     counts = np.zeros(len(rates))
     for at, chars in _by_length(words):
-        found, width = pieces.in_words(chars), chars.shape[1]
-        before = _forward(found, rates[:, None], len(at), width)
+        found, width = list(pieces.in_words(chars)), chars.shape[1]
+        before = [np.ones(len(at))] + [np.zeros(len(at)) for _ in range(width)]
+        for start, end, piece in found:
+            before[end] += before[start] * rates[piece]
         after = [np.zeros(len(at)) for _ in range(width)] + [np.ones(len(at))]
-        for (start, end), piece in sorted(found.items(), reverse=True):
+        for start, end, piece in reversed(found):
             after[start] += rates[piece] * after[end]
-        share = times[at] / before[-1][:, 0]
-        for (start, end), piece in found.items():
-            used = before[start][:, 0] * rates[piece] * after[end] * share
+        share = times[at] / before[-1]
+        for start, end, piece in found:
+            used = before[start] * rates[piece] * after[end] * share
             counts += np.bincount(piece, used, len(rates))
     return counts
 
 
 def _letter_runs(text: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """(number of the text, word) of each run of letters, lower-cased, in parts of at most MAX_RUN."""
+    """(number of the text, word) of each run of letters, lower-cased."""
     runs = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(text, "").cast(pa.large_string())), r"\PL+")
     words, of = pc.list_flatten(runs), pc.list_parent_indices(runs).to_numpy()
-    size = pc.utf8_length(words).to_numpy()
-    if (size > MAX_RUN).any():
-        parts = [[w[i:i + MAX_RUN] for i in range(0, len(w), MAX_RUN)] or [""] for w in words.to_pylist()]
-        of = np.repeat(of, [len(p) for p in parts])
-        words = pa.array([x for p in parts for x in p], pa.large_string())
-        size = pc.utf8_length(words).to_numpy()
-    return of[size > 0], words.filter(pa.array(size > 0))
+    some = pc.not_equal(words, "")
+    return of[some.to_numpy(zero_copy_only=False)], words.filter(some)
+
+
+def _cut(of: np.ndarray, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The same runs in parts of at most LEARN_RUN letters."""
+    if not pc.any(pc.greater(pc.utf8_length(words), LEARN_RUN)).as_py():
+        return of, words
+    parts = [[w[i:i + LEARN_RUN] for i in range(0, len(w), LEARN_RUN)] for w in words.to_pylist()]
+    return np.repeat(of, [len(p) for p in parts]), pa.array([x for p in parts for x in p], pa.large_string())
 
 
 def _spread(rates: np.ndarray) -> np.ndarray:
@@ -164,7 +173,7 @@ def learn(labelled: DataFrame, vocab: list[str], documents_each: int = TRAIN_DOC
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            of, words = _letter_runs(part.column("text"))
+            of, words = _cut(*_letter_runs(part.column("text")))
             table = pa.table({"lang": part.column("lang").take(pa.array(of)), "word": words.cast(pa.string())})
             yield from table.group_by(["lang", "word"]).aggregate([([], "count_all")]).rename_columns(
                 ["lang", "word", "n"]).to_batches()

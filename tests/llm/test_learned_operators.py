@@ -37,6 +37,21 @@ def test_word_likelihood_sums_all_segmentations():
         assert got == pytest.approx(math.log(total))
 
 
+def test_long_words_are_scored_whole():
+    vocab = ["a", "ab", "b", "ba", "▁a", "abababababababababab"]
+    pieces, rates = language.Pieces(vocab), language._spread(np.array([[5.0, 1], [3, 1], [4, 9], [2, 1], [1, 2], [7, 1]]))
+    for word in ("ab" * 45, "xab" * 3000, "é" * 500):
+        text = "▁" + word
+        for lang in range(2):
+            chance = {p: math.log(r) for p, r in zip(vocab, rates[:, lang])}
+            sums = [0.0]
+            for end in range(1, len(text) + 1):
+                ways = [sums[end - n] + chance.get(text[end - n:end], math.log(language.UNKNOWN) if n == 1 else -math.inf)
+                        for n in range(1, min(end, 20) + 1)]
+                sums.append(max(ways) + math.log(sum(math.exp(w - max(ways)) for w in ways)))
+            assert language.word_log_likelihoods([word], pieces, rates)[0, lang] == pytest.approx(sums[-1])
+
+
 def test_held_out_languages(tables):
     docs, _ = tables
     found = language.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
