@@ -2,14 +2,14 @@
 
 New files are picked up oldest first (by modification time, which is when they
 landed). Every job keeps its progress in a checkpoint folder, so a restart resumes
-where it stopped. Sinks are replay-safe: `foreachBatch` writes go to one folder per
-micro-batch id (a replayed micro-batch overwrites its own output instead of
-appending twice), and the first-seen stream uses the exactly-once file sink.
+where it stopped. Sinks are replay-safe: the ingest writes one folder per micro-batch id (a replayed
+micro-batch overwrites its own output instead of appending twice), counts are stored by key, so adding them again
+changes nothing, and the first-seen stream uses the exactly-once file sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joblake import defaults as D
@@ -19,6 +19,7 @@ from joblake.plans import batches
 from joblake.sources.batches import (
     malformed_batches, offer_text, parse_batch_files, readable_batches, unnest_offers, write_quarantine,
 )
+from joblake.sources.merged_table import MergedTable
 from joblake.sources.tables import is_written, move_into_table, path_exists
 
 
@@ -34,9 +35,9 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
                      F.col("value").alias("body"))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Processes everything available now, then stops; progress is kept in `checkpoint`."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
+    q = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -114,28 +115,42 @@ def ingest_incremental(spark: SparkSession, folder: str, raw_path: str, state_di
         rows.unpersist()
         parsed.unpersist()
 
-    _run(landing_stream(spark, folder, max_files_per_trigger), handle, f"{state_dir}/checkpoint")
+    run_available(landing_stream(spark, folder, max_files_per_trigger), handle, f"{state_dir}/checkpoint")
     out = _read_batches(spark, log_root)
     if out is None:
         return spark.createDataFrame([], "file_name string, pos int, url string, scraped_at timestamp, source string")
     return out.select("file_name", "pos", "url", "scraped_at", "source")
 
 
-# ---- running skill counts -------------------------------------------------------------------
+# ---- running counts -------------------------------------------------------------------
+
+def _count_table(state_dir: str, *key: str) -> MergedTable:
+    """The latest count of each key. Triggers add the counts they changed, which are folded together from time to time."""
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.max(F.struct("batch_id", "offers")).alias("last")).select(*key, "last.*")
+
+    return MergedTable(f"{state_dir}/counts", key, latest)
+
+
+def _keep_counts(counts: DataFrame, table: MergedTable, state_dir: str) -> None:
+    """Runs a streaming count and stores what each trigger changes."""
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        table.add(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), {"batch": batch_id})
+
+    run_available(counts, handle, f"{state_dir}/checkpoint", "update")
+
 
 def stream_skill_counts(spark: SparkSession, folder: str, state_dir: str,
                         max_files_per_trigger: int | None = None, vocabulary=D.SKILLS) -> DataFrame:
     """Per skill: matching offers (repeats included) and distinct non-empty urls, kept up to date.
 
     A stateful streaming aggregation keeps a count per (skill, url) in the state
-    store; each trigger writes the keys it changed, keyed by batch id. The report
-    takes each key's latest count. Malformed files are listed in `state_dir/quarantine_files`.
+    store; each trigger stores the counts it changed. Malformed files are listed in `state_dir/quarantine_files`.
     """
     def set_aside(landed: DataFrame, batch_id: int) -> None:
         write_quarantine(malformed_batches(parse_batch_files(landed)), _batch_dir(f"{state_dir}/quarantine_files", batch_id))
 
-    _run(landing_stream(spark, folder, max_files_per_trigger), set_aside, f"{state_dir}/quarantine_checkpoint")
-    sink = f"{state_dir}/sink"
+    run_available(landing_stream(spark, folder, max_files_per_trigger), set_aside, f"{state_dir}/quarantine_checkpoint")
     files = landing_stream(spark, folder, max_files_per_trigger)
     parsed = readable_batches(parse_batch_files(files))
     offers = unnest_offers(parsed).select(
@@ -144,28 +159,11 @@ def stream_skill_counts(spark: SparkSession, folder: str, state_dir: str,
     matches = offers.select("url", F.explode(skill_hits(F.col("description"), vocabulary)).alias("competence"))
     counts = matches.groupBy("competence", "url").agg(F.count(F.lit(1)).alias("offers"))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return skill_counts_report(spark, sink)
-
-
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
-
-
-def skill_counts_report(spark: SparkSession, sink: str) -> DataFrame:
-    rows = _read_batches(spark, sink)
-    if rows is None:
+    table = _count_table(state_dir, "competence", "url")
+    _keep_counts(counts, table, state_dir)
+    if table.reached(spark) is None:
         return spark.createDataFrame([], "competence string, offers bigint, urls bigint")
-    cur = latest_per_key(rows, ["competence", "url"])
-    return cur.groupBy("competence").agg(
+    return table.read(spark).groupBy("competence").agg(
         F.sum("offers").cast("bigint").alias("offers"),
         F.count_distinct(F.when(F.col("url") != "", F.col("url"))).alias("urls"))
 
@@ -177,9 +175,8 @@ def stream_daily_offer_counts(spark: SparkSession, folder: str, state_dir: str,
     """Offers per (keyword, UTC scrape day), with distinct urls and files; late files update old days.
 
     No watermark: an offer is never dropped for arriving late, so the state keeps one
-    count per (keyword, day, url, file). Each trigger writes the changed keys.
+    count per (keyword, day, url, file). Each trigger stores the counts it changed.
     """
-    sink = f"{state_dir}/sink"
     files = landing_stream(spark, folder, max_files_per_trigger)
     parsed = readable_batches(parse_batch_files(files))
     offers = unnest_offers(parsed).select(
@@ -187,19 +184,11 @@ def stream_daily_offer_counts(spark: SparkSession, folder: str, state_dir: str,
     dated = offers.where(F.col("ts").isNotNull()).withColumn("scrape_date", utc_day("ts"))
     counts = dated.groupBy("keyword", "scrape_date", "url", "file_name").agg(F.count(F.lit(1)).alias("offers"))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    rows = _read_batches(spark, sink)
-    if rows is None:
+    table = _count_table(state_dir, "keyword", "scrape_date", "url", "file_name")
+    _keep_counts(counts, table, state_dir)
+    if table.reached(spark) is None:
         return spark.createDataFrame([], "keyword string, scrape_date date, offers bigint, urls bigint, files bigint")
-    cur = latest_per_key(rows, ["keyword", "scrape_date", "url", "file_name"])
-    return cur.groupBy("keyword", "scrape_date").agg(
+    return table.read(spark).groupBy("keyword", "scrape_date").agg(
         F.sum("offers").cast("bigint").alias("offers"),
         F.count_distinct(F.when(F.col("url") != "", F.col("url"))).alias("urls"),
         F.count_distinct("file_name").alias("files"))
