@@ -132,14 +132,14 @@ def skill_cooccurrence(silver: DataFrame, vocabulary=D.SKILLS) -> DataFrame:
 def skills_by_contract(silver: DataFrame, vocabulary=D.SKILLS) -> DataFrame:
     """Postings per (contract type, skill of the teaser) and the skill's share of that contract's postings.
 
-    Skills are matched on the silver rows that carry the contract type, so the skill
-    table needs no join back to the postings.
+    Each posting counts once for every skill and once without one, so a contract's total comes from the same pass.
     """
-    rows = silver.where(F.col("description").isNotNull()).select(
-        "type_contrat", F.explode(skill_hits(F.col("description"), vocabulary)).alias("competence"))
+    skills = F.coalesce(skill_hits(F.col("description"), vocabulary), F.array().cast("array<string>"))
+    rows = silver.where(F.col("type_contrat").isNotNull()).select(
+        "type_contrat", F.explode(F.concat(F.array(F.lit(None).cast("string")), skills)).alias("competence"))
     counts = rows.groupBy("type_contrat", "competence").agg(F.count(F.lit(1)).alias("postings"))
-    per_contract = silver.groupBy("type_contrat").agg(F.count(F.lit(1)).alias("contract_postings"))
-    return counts.join(per_contract, "type_contrat").select(
+    total = F.max(F.when(F.col("competence").isNull(), F.col("postings"))).over(Window.partitionBy("type_contrat"))
+    return counts.withColumn("contract_postings", total).where(F.col("competence").isNotNull()).select(
         "type_contrat", "competence", "postings", pct(F.col("postings"), F.col("contract_postings")).alias("share"))
 
 
@@ -199,13 +199,17 @@ def openings_by_sector(gold_jobs: DataFrame) -> DataFrame:
 
 
 def company_hiring_leaderboard(gold_jobs: DataFrame, k: int = 50) -> DataFrame:
-    """The k employers with the most postings, case-insensitively grouped."""
+    """The k employers with the most postings, case-insensitively grouped.
+
+    Postings are read once, into stored counts by spelling and city.
+    """
     named = gold_jobs.where(F.col("entreprise").isNotNull() & (F.col("entreprise") != "")).withColumn(
         "company_key", F.lower("entreprise"))
-    stats = named.groupBy("company_key").agg(
-        F.count(F.lit(1)).alias("postings"), count_if(F.col("is_tech_job")).alias("tech_postings"),
-        F.count_distinct("ville").alias("cities"))
-    spellings = named.groupBy("company_key", "entreprise").agg(F.count(F.lit(1)).alias("n"))
+    counts = tables.materialize(named.groupBy("company_key", "entreprise", "ville").agg(
+        F.count(F.lit(1)).alias("n"), count_if(F.col("is_tech_job")).alias("n_tech")))
+    stats = counts.groupBy("company_key").agg(
+        F.sum("n").alias("postings"), F.sum("n_tech").alias("tech_postings"), F.count_distinct("ville").alias("cities"))
+    spellings = counts.groupBy("company_key", "entreprise").agg(F.sum("n").alias("n"))
     display = rank_within(spellings, ["company_key"], [F.col("n").desc(), F.col("entreprise").asc()], "__r").where(
         "__r = 1").select("company_key", F.col("entreprise").alias("display_name"))
     top = top_k(stats, [F.col("postings").desc(), F.col("company_key").asc()], k)
@@ -213,10 +217,13 @@ def company_hiring_leaderboard(gold_jobs: DataFrame, k: int = 50) -> DataFrame:
         "rank", "company_key", "display_name", "postings", "tech_postings", "cities")
 
 
-def day_calendar(first: Column, last: Column, source: DataFrame) -> DataFrame:
-    """One row per day between two scalar dates computed over `source`."""
-    bounds = source.agg(first.alias("lo"), last.alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
+def fill_days(per_day: DataFrame) -> DataFrame:
+    """`per_day` (one row a day, and counts) with the days missing in between, whose counts are 0."""
+    following = F.lead("day").over(Window.orderBy("day"))
+    spans = per_day.withColumn("until", F.coalesce(F.date_sub(following, 1), F.col("day")))
+    days = spans.select("*", F.posexplode(F.sequence("day", "until")).alias("later", "date"))
+    return days.select(F.col("date").alias("day"), *(F.when(F.col("later") == 0, F.col(c)).otherwise(0).alias(c)
+                                                     for c in per_day.columns if c != "day"))
 
 
 def open_postings_by_day(gold_jobs: DataFrame) -> DataFrame:
@@ -229,18 +236,17 @@ def open_postings_by_day(gold_jobs: DataFrame) -> DataFrame:
     valid = gold_jobs.where(F.col("date_publication").isNotNull() & F.col("date_limite").isNotNull()
                             & (F.col("date_limite") >= F.col("date_publication")))
     tech = F.when(F.col("is_tech_job"), 1).otherwise(0)
-    deltas = valid.select(F.col("date_publication").alias("day"), F.lit(1).alias("d_open"),
-                          tech.alias("d_tech"), F.lit(1).alias("pub")).unionByName(
-        valid.select(F.date_add("date_limite", 1).alias("day"), F.lit(-1).alias("d_open"),
-                     (-tech).alias("d_tech"), F.lit(0).alias("pub")))
-    per_day = deltas.groupBy("day").agg(F.sum("d_open").alias("d_open"), F.sum("d_tech").alias("d_tech"),
-                                        F.sum("pub").alias("published"))
-    cal = day_calendar(F.min("date_publication"), F.max("date_limite"), valid)
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    out = cal.join(per_day, "day", "left").fillna(0, ["d_open", "d_tech", "published"])
-    return out.select("day", F.sum("d_open").over(w).cast("bigint").alias("open_postings"),
-                      F.sum("d_tech").over(w).cast("bigint").alias("open_tech_postings"),
-                      F.col("published").cast("bigint").alias("published"))
+    changes = F.array(
+        F.struct(F.col("date_publication").alias("day"), F.lit(1).alias("d_open"), tech.alias("d_tech"), F.lit(1).alias("pub")),
+        F.struct(F.date_add("date_limite", 1).alias("day"), F.lit(-1).alias("d_open"), (-tech).alias("d_tech"), F.lit(0).alias("pub")))
+    per_day = valid.select(F.inline(changes)).groupBy("day").agg(
+        F.sum("d_open").alias("d_open"), F.sum("d_tech").alias("d_tech"), F.sum("pub").alias("published"))
+    w = Window.orderBy("day")
+    out = fill_days(per_day).withColumn("following", F.lead("day").over(w))
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    # The last change is the day after the last deadline, which isn't part of the calendar.
+    return out.select("day", F.sum("d_open").over(upto).alias("open_postings"), F.sum("d_tech").over(upto).alias("open_tech_postings"),
+                      "published", "following").where(F.col("following").isNotNull()).drop("following")
 
 
 def rolling_7day_postings(gold_jobs: DataFrame) -> DataFrame:
@@ -248,10 +254,8 @@ def rolling_7day_postings(gold_jobs: DataFrame) -> DataFrame:
     dated = gold_jobs.where(F.col("date_publication").isNotNull())
     per_day = dated.groupBy(F.col("date_publication").alias("day")).agg(
         F.count(F.lit(1)).alias("published"), count_if(F.col("is_tech_job")).alias("tech_published"))
-    cal = day_calendar(F.min("date_publication"), F.max("date_publication"), dated)
-    out = cal.join(per_day, "day", "left").fillna(0, ["published", "tech_published"])
     w = Window.orderBy("day").rowsBetween(-6, 0)
-    return out.select("day", "published", "tech_published", F.sum("published").over(w).alias("rolling_7d"))
+    return fill_days(per_day).select("day", "published", "tech_published", F.sum("published").over(w).alias("rolling_7d"))
 
 
 def kpi_overview(raw: DataFrame, gold_jobs: DataFrame, gold_skills: DataFrame) -> DataFrame:

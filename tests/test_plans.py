@@ -35,12 +35,17 @@ def test_top_skills_limits_before_ranking(spark, sf0001):
 
 
 def test_skill_reports_read_the_raw_table_once(spark, sf0001):
-    for job in (dashboards.top_skills_by_region_job, dashboards.skills_by_city_job):
+    for job in (dashboards.top_skills_by_region_job, dashboards.skills_by_city_job, dashboards.skills_by_contract_job):
         assert plan(job(spark, sf0001)).count("raw_jobs.parquet") == 1
     stored, _ = dashboards._matched(spark, sf0001, "ville")
     assert stored.columns == ["ville"]
 
 
+def test_calendar_reports_read_the_raw_table_once(spark, sf0001):
+    for job in (dashboards.open_postings_by_day_job, dashboards.rolling_7day_postings_job):
+        assert plan(job(spark, sf0001)).count("raw_jobs.parquet") == 1
+
+
 def test_records_are_parsed_once(spark, sf0001):
     from joblake.plans import raw_reports as rr
 
