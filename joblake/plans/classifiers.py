@@ -93,8 +93,10 @@ def train_tech_classifier(silver: DataFrame, labels: DataFrame, model_dir: str)
     lr = LogisticRegression(maxIter=100, regParam=0.1, standardization=False)
     model = Pipeline(stages=_features() + [lr]).fit(train)
     scored = model.transform(docs).withColumn("p_tech", vector_to_array("probability")[1])
-    scored = scored.select("url", "p_tech", (F.col("p_tech") >= 0.5).alias("is_tech_pred"), "held_out",
-                           "label_tech", "is_tech_job").persist()
+    scored = tables.materialize(scored.select("url", "p_tech", (F.col("p_tech") >= 0.5).alias("is_tech_pred"), "held_out",
+                                              "label_tech", "is_tech_job"))
+    train.unpersist()
+    docs.unpersist()
     test = scored.where(F.col("held_out") & F.col("label_tech").isNotNull())
     metrics = spark.createDataFrame(
         [("heldout_accuracy", _accuracy(test, "is_tech_pred", "label_tech")),
@@ -119,9 +121,10 @@ def train_family_classifier(silver: DataFrame, labels: DataFrame, model_dir: str
     fitted = Pipeline(stages=_features() + [lr, names]).fit(indexer.transform(train))
     scored = fitted.transform(docs)
     scored = scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
-    scored = scored.select("url", "job_family_pred", "confidence", "held_out").persist()
-    labelled = docs.select("url", F.col("family").alias("true_family"))
-    test = scored.join(labelled, "url").where(F.col("held_out") & F.col("true_family").isNotNull())
+    scored = tables.materialize(scored.select("url", "job_family_pred", "confidence", "held_out", F.col("family").alias("true_family")))
+    train.unpersist()
+    docs.unpersist()
+    test = scored.where(F.col("held_out") & F.col("true_family").isNotNull())
     per_class = test.groupBy(F.col("true_family").alias("metric")).agg(
         F.avg((F.col("job_family_pred") == F.col("true_family")).cast("double")).alias("value"))
     tech = test.select((F.col("job_family_pred") != "non_tech").alias("pred"), (F.col("true_family") != "non_tech").alias("label"))
