@@ -1,5 +1,6 @@
 """Streaming jobs over a landing folder written here, checked against the batch reading."""
 
+import json
 import os
 
 import pytest
@@ -81,3 +82,65 @@ def test_stream_counts_match_batch(spark, sf001, scratch, landed):
     best = valid.groupBy("url").agg(F.min(F.struct("landed_at", "file_name", "pos")).alias("m"))
     got = {r.url: (r.first_file, r.first_pos) for r in first.collect()}
     assert got == {r.url: (r.m.file_name, r.m.pos) for r in best.collect()}
+
+
+def jobs_started(spark):
+    """The number of the next Spark job."""
+    spark.sparkContext.setJobGroup("count", "count")
+    spark.sparkContext.parallelize([1], 1).count()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup("count"))
+
+
+def land_small_files(folder, numbers):
+    """Made-up batch files with one new offer and one that all files share."""
+    os.makedirs(folder, exist_ok=True)
+    for i in numbers:
+        path = os.path.join(folder, f"offres_tech_web_k_{i:03}.json")
+        offers = [{"url": u, "titre": f"t{i}", "description": "java", "scraped_at": "2026-03-01T06:00:00"} for u in ("shared", f"u{i}")]
+        with open(path, "w", encoding="utf-8") as fh:
+            json.dump({"meta": {"keyword": "k"}, "offres": offers}, fh)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def run_small(name, spark, scratch):
+    folder, state = f"{scratch}/landed", f"{scratch}/state"
+    if name == "ingest_incremental":
+        return landing.ingest_incremental(spark, folder, f"{scratch}/raw", state, 1)
+    return getattr(landing, name)(spark, folder, state, 1)
+
+
+def jobs_of_six_triggers(name, spark, sf0001, scratch):
+    tables.raw_jobs(spark, sf0001).write.parquet(f"{scratch}/raw")
+    land_small_files(f"{scratch}/landed", range(2))
+    run_small(name, spark, scratch)
+    before = jobs_started(spark)
+    land_small_files(f"{scratch}/landed", range(2, 8))
+    found = run_small(name, spark, scratch)
+    return jobs_started(spark) - before, found
+
+
+def test_ingest_runs_few_jobs_a_trigger(spark, sf0001, scratch):
+    jobs, found = jobs_of_six_triggers("ingest_incremental", spark, sf0001, scratch)
+    assert found.count() == 16
+    assert jobs <= 6 * 8
+
+
+def test_daily_counts_run_few_jobs_a_trigger(spark, sf0001, scratch):
+    jobs, found = jobs_of_six_triggers("stream_daily_offer_counts", spark, sf0001, scratch)
+    assert [(r.offers, r.urls, r.files) for r in found.collect()] == [(16, 9, 8)]
+    assert jobs <= 6 * 2
+
+
+def test_first_seen_keeps_no_more_state_partitions_than_cores(spark, sf0001, scratch):
+    _, found = jobs_of_six_triggers("stream_first_seen_postings", spark, sf0001, scratch)
+    assert sorted((r.url, r.titre) for r in found.collect()) == [("shared", "t0")] + [(f"u{i}", f"t{i}") for i in range(8)]
+    parts = [p for p in os.listdir(f"{scratch}/state/checkpoint/state/0") if p.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_skill_counts_run_few_jobs_a_trigger(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "FOLD_COUNT", 3)
+    jobs, found = jobs_of_six_triggers("stream_skill_counts", spark, sf0001, scratch)
+    assert {(r.competence, r.offers, r.urls) for r in found.collect()} >= {("java", 16, 9)}
+    assert landing.CountLog._spans(8) == [(0, 3), (3, 6), (6, 7), (7, 8)]
+    assert jobs <= 6 * 5
