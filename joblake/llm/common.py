@@ -7,12 +7,10 @@ memory doesn't depend on how long the texts of a batch are together.
 
 from __future__ import annotations
 
-import ctypes
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -21,26 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.session import ship_package
+from joblake.session import prepare_workers, release_memory
 from joblake.sources.tables import read_table
 
 SLICE_BYTES = 4 << 20
-BATCH_ROWS = 1000
 #: Rows up to which the smaller side of a join is sent to every executor.
 MAX_BROADCAST_ROWS = 200_000
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Makes the package importable on executors and lets at most BATCH_ROWS rows travel to Python at once.
-
-    The session's default of 10,000 rows a batch suits short rows; texts of that many documents can fill an executor.
-    """
-    ship_package(spark)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
-        spark.conf.set(key, str(BATCH_ROWS))
-
-
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
@@ -50,13 +36,6 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def release_memory() -> None:
-    """Gives freed memory back to the machine. Python workers outlive their tasks, and the next stage's need it."""
-    pa.default_memory_pool().release_unused()
-    with suppress(AttributeError, OSError):  # other C libraries than glibc have no such function
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `df` has it."""
     taken = {c.lower() for c in df.columns}
