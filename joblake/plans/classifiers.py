@@ -23,6 +23,8 @@ from joblake.sources import tables
 
 FAMILIES = ("data", "developpement", "infrastructure", "support", "gestion_projet_it", "non_tech")
 HELD_OUT_PERCENT = 20
+#: Labelled postings up to which a partition is filled before training uses more partitions than there are cores.
+TRAINING_ROWS = 50_000
 
 
 def held_out(url: Column, percent: int = HELD_OUT_PERCENT) -> Column:
@@ -77,6 +79,16 @@ def family_labels(labels: DataFrame) -> DataFrame:
         "k = 1").select("url", "family")
 
 
+def gather_training_rows(labelled: DataFrame) -> DataFrame:
+    """The same rows, stored in few partitions.
+
+    Training reads all partitions over a hundred times. Few postings have labels, so spread as the postings are, each partition
+    would cost a task for next to no rows.
+    """
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    return labelled.coalesce(max(cores, labelled.count() // TRAINING_ROWS)).persist()
+
+
 def _accuracy(df: DataFrame, pred: str, label: str) -> float | None:
     row = df.agg(F.avg((F.col(pred) == F.col(label)).cast("double"))).first()
     return row[0] if row else None
@@ -88,8 +100,8 @@ def train_tech_classifier(silver: DataFrame, labels: DataFrame, model_dir: str)
     docs = posting_text(silver.select("url", "titre", "description", "secteur", "is_tech_job"))
     docs = docs.join(majority_label(labels), "url", "left").withColumn("held_out", held_out(F.col("url")))
     docs = docs.persist()
-    train = docs.where(F.col("label_tech").isNotNull() & ~F.col("held_out")).withColumn(
-        "label", F.col("label_tech").cast("double")).persist()
+    train = gather_training_rows(docs.where(F.col("label_tech").isNotNull() & ~F.col("held_out")).withColumn(
+        "label", F.col("label_tech").cast("double")))
     lr = LogisticRegression(maxIter=100, regParam=0.1, standardization=False)
     model = Pipeline(stages=_features() + [lr]).fit(train)
     scored = model.transform(docs).withColumn("p_tech", vector_to_array("probability")[1])

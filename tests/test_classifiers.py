@@ -39,3 +39,11 @@ def test_job_families(spark, folder, silver, scratch):
     assert metrics["heldout_rows"] >= 50
     assert metrics["heldout_accuracy"] >= 0.75 and metrics["heldout_accuracy_tech_or_not"] >= 0.9
     assert len(classifiers.load_model(scratch).stages[-2].coefficientMatrix.toArray()) == len(classifiers.FAMILIES)
+
+
+def test_training_rows_fill_few_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = classifiers.gather_training_rows(spark.range(0, 100, 1, 50 * cores))
+    assert rows.rdd.getNumPartitions() <= cores
+    assert sorted(r.id for r in rows.collect()) == list(range(100))
+    rows.unpersist()
