@@ -126,7 +126,7 @@ def train_family_classifier(silver: DataFrame, labels: DataFrame, model_dir: str
     docs = posting_text(silver.select("url", "titre", "description", "secteur"))
     docs = docs.join(family_labels(labels), "url", "left").withColumn("held_out", held_out(F.col("url")))
     docs = docs.persist()
-    train = docs.where(F.col("family").isNotNull() & ~F.col("held_out")).persist()
+    train = gather_training_rows(docs.where(F.col("family").isNotNull() & ~F.col("held_out")))
     indexer = StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     lr = LogisticRegression(maxIter=100, regParam=0.1, family="multinomial", standardization=False)
     names = IndexToString(inputCol="prediction", outputCol="job_family_pred", labels=indexer.labels)
