@@ -144,3 +144,9 @@ def test_skill_counts_run_few_jobs_a_trigger(spark, sf0001, scratch, monkeypatch
     assert {(r.competence, r.offers, r.urls) for r in found.collect()} >= {("java", 16, 9)}
     assert landing.CountLog._spans(8) == [(0, 3), (3, 6), (6, 7), (7, 8)]
     assert jobs <= 6 * 5
+
+
+@pytest.mark.parametrize("name", ["stream_daily_offer_counts"])
+def test_counts_run_one_job_a_trigger(spark, sf0001, scratch, name):
+    jobs, _ = jobs_of_six_triggers(name, spark, sf0001, scratch)
+    assert jobs < 6 * 1.5
