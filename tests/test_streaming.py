@@ -150,3 +150,21 @@ def test_skill_counts_run_few_jobs_a_trigger(spark, sf0001, scratch, monkeypatch
 def test_counts_run_one_job_a_trigger(spark, sf0001, scratch, name):
     jobs, _ = jobs_of_six_triggers(name, spark, sf0001, scratch)
     assert jobs < 6 * 1.5
+
+
+@pytest.mark.parametrize("name", ["stream_skill_counts", "ingest_incremental"])
+def test_malformed_files_are_listed_once_and_others_read(spark, sf0001, scratch, name):
+    tables.raw_jobs(spark, sf0001).write.parquet(f"{scratch}/raw")
+    land_small_files(f"{scratch}/landed", range(4))
+    for i in (0, 2):
+        with open(f"{scratch}/landed/offres_tech_web_k_{i:03}.json", "w", encoding="utf-8") as fh:
+            fh.write('{"offres": [')  # cut off on purpose for the test
+    for _ in range(2):
+        found = run_small(name, spark, scratch)
+    listed = spark.read.parquet(f"{scratch}/state/quarantine_files")
+    assert sorted((r.file_name, r.reason) for r in listed.collect()) == [
+        (f"offres_tech_web_k_{i:03}.json", "malformed JSON") for i in (0, 2)]
+    if name == "ingest_incremental":
+        assert sorted(r.url for r in found.collect()) == ["shared", "shared", "u1", "u3"]
+    else:
+        assert ("Java", 4, 3) in {tuple(r) for r in found.collect()}
