@@ -146,7 +146,7 @@ def test_skill_counts_run_few_jobs_a_trigger(spark, sf0001, scratch, monkeypatch
     assert jobs <= 6 * 5
 
 
-@pytest.mark.parametrize("name", ["stream_daily_offer_counts"])
+@pytest.mark.parametrize("name", ["stream_skill_counts", "stream_daily_offer_counts"])
 def test_counts_run_one_job_a_trigger(spark, sf0001, scratch, name):
     jobs, _ = jobs_of_six_triggers(name, spark, sf0001, scratch)
     assert jobs < 6 * 1.5
