@@ -141,7 +141,7 @@ def test_first_seen_keeps_no_more_state_partitions_than_cores(spark, sf0001, scr
 def test_skill_counts_run_few_jobs_a_trigger(spark, sf0001, scratch, monkeypatch):
     monkeypatch.setattr(landing, "FOLD_COUNT", 3)
     jobs, found = jobs_of_six_triggers("stream_skill_counts", spark, sf0001, scratch)
-    assert {(r.competence, r.offers, r.urls) for r in found.collect()} >= {("java", 16, 9)}
+    assert {(r.competence, r.offers, r.urls) for r in found.collect()} >= {("Java", 16, 9)}
     assert landing.CountLog._spans(8) == [(0, 3), (3, 6), (6, 7), (7, 8)]
     assert jobs <= 6 * 5
 
