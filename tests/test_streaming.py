@@ -138,6 +138,23 @@ def test_first_seen_keeps_no_more_state_partitions_than_cores(spark, sf0001, scr
     assert 0 < len(parts) <= spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("name", ["stream_first_seen_postings"])
+def test_local_checkpoints_get_the_simple_file_manager_unless_one_is_named(spark, scratch, name):
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    spark.conf.unset(key)
+    land_small_files(f"{scratch}/landed", range(2))
+    run_small(name, spark, scratch)
+    assert spark.conf.get(key) == landing.LOCAL_FILE_MANAGER
+    named = landing.LOCAL_FILE_MANAGER.replace("FileSystemBased", "FileContextBased")
+    spark.conf.set(key, named)
+    try:
+        land_small_files(f"{scratch}/landed", range(2, 4))
+        assert run_small(name, spark, scratch).count() > 0
+        assert spark.conf.get(key) == named
+    finally:
+        spark.conf.unset(key)
+
+
 def test_skill_counts_run_few_jobs_a_trigger(spark, sf0001, scratch, monkeypatch):
     monkeypatch.setattr(landing, "FOLD_COUNT", 3)
     jobs, found = jobs_of_six_triggers("stream_skill_counts", spark, sf0001, scratch)
