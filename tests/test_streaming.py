@@ -138,7 +138,7 @@ def test_first_seen_keeps_no_more_state_partitions_than_cores(spark, sf0001, scr
     assert 0 < len(parts) <= spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("name", ["stream_first_seen_postings"])
+@pytest.mark.parametrize("name", ["stream_first_seen_postings", "stream_skill_counts"])
 def test_local_checkpoints_get_the_simple_file_manager_unless_one_is_named(spark, scratch, name):
     key = "spark.sql.streaming.checkpointFileManagerClass"
     spark.conf.unset(key)
