@@ -1,8 +1,16 @@
 """Physical plan checks: Python only where HTML is parsed, broadcast city join, partial top-1, pruned scans."""
 
+import pytest
+
 from joblake.plans import dashboards, gold, raw_reports, silver
 
 
+@pytest.fixture(autouse=True, scope="module")
+def nothing_cached(spark):
+    """Tables that other modules have cached would stand in these plans in place of the files."""
+    spark.catalog.clearCache()
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
