@@ -169,6 +169,22 @@ def test_counts_run_one_job_a_trigger(spark, sf0001, scratch, name):
     assert jobs < 6 * 1.5
 
 
+def test_malformed_files_add_no_jobs_to_the_triggers_of_skill_counts(spark, scratch):
+    def jobs(numbers):
+        land_small_files(f"{scratch}/landed", numbers)
+        for i in numbers:
+            with open(f"{scratch}/landed/offres_tech_web_k_{i:03}.json", "w", encoding="utf-8") as fh:
+                fh.write('{"offres": [')  # cut off on purpose for the test
+        before = jobs_started(spark)
+        run_small("stream_skill_counts", spark, scratch)
+        return jobs_started(spark) - before
+
+    jobs(range(1))
+    few, many = jobs(range(1, 3)), jobs(range(3, 11))
+    assert many - few == 6
+    assert spark.read.parquet(f"{scratch}/state/quarantine_files").count() == 11
+
+
 @pytest.mark.parametrize("name", ["stream_skill_counts", "ingest_incremental"])
 def test_malformed_files_are_listed_once_and_others_read(spark, sf0001, scratch, name):
     tables.raw_jobs(spark, sf0001).write.parquet(f"{scratch}/raw")
